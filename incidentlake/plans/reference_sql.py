@@ -229,3 +229,338 @@ FROM (
 ) k CROSS JOIN (SELECT count(*) AS total FROM merged) t
 """
 )
+
+_MEMBER_ROWS = """
+mr AS (
+  SELECT member_id, count(*) AS raw_rows, count(*) FILTER (WHERE crime_id IS NOT NULL AND crime_id NOT IN ({t})) AS keyed_rows
+  FROM (SELECT member_id, crime_id FROM street_records UNION ALL SELECT member_id, crime_id FROM outcome_records) r
+  GROUP BY member_id
+)
+""".replace("{t}", _TOKENS)
+
+STAGED_FILE_MANIFEST_SQL = _with(
+    """
+SELECT cur.member_path, cur.kind, cur.folder AS source_month, cur.file_name, cur.archive_id, cur.member_id,
+       coalesce(mr.raw_rows, 0) AS raw_rows,
+       CASE WHEN coalesce(mr.keyed_rows, 0) >= 2 THEN mr.keyed_rows ELSE 0 END AS kept_rows,
+       cur.versions
+FROM cur LEFT JOIN mr USING (member_id)
+""",
+    _MEMBER_ROWS,
+)
+
+SKIPPED_FILES_REPORT_SQL = _with(
+    """
+SELECT * FROM (
+  SELECT m.member_id, m.archive_id, m.member_path,
+         CASE WHEN NOT coalesce(v.accepted, false) THEN 'archive_rejected'
+              WHEN m.folder IS NULL THEN 'outside_month_folder'
+              WHEN NOT suffix(m.file_name, '.csv') THEN 'not_csv'
+              WHEN r.rn <> 1 THEN 'replaced'
+              WHEN coalesce(mr.keyed_rows, 0) < 2 THEN 'too_few_rows'
+         END AS reason,
+         coalesce(mr.raw_rows, 0) AS rows
+  FROM m LEFT JOIN validated v USING (archive_id)
+         LEFT JOIN ranked r USING (member_id)
+         LEFT JOIN mr USING (member_id)
+) x WHERE reason IS NOT NULL
+""",
+    _MEMBER_ROWS,
+)
+
+
+def _is_tok(c: str) -> str:
+    return f"(CASE WHEN {c} IS NOT NULL AND {c} IN ({_TOKENS}) THEN 1 ELSE 0 END)"
+
+
+def _miss(c: str) -> str:
+    return f"({c} IS NULL OR {c} IN ({_TOKENS}))"
+
+
+_STREET_COLS = ("crime_id, month, reported_by, falls_within, longitude, latitude, location, lsoa_code, "
+                "lsoa_name, crime_type, last_outcome_category, context")
+_OUTCOME_COLS = ("crime_id, month, reported_by, falls_within, longitude, latitude, location, lsoa_code, "
+                 "lsoa_name, outcome_type")
+
+
+def _profile(table: str, cols: str, street: bool) -> str:
+    toks = " + ".join(_is_tok(c.strip()) for c in cols.split(","))
+    nocoord = f"count(*) FILTER (WHERE {_miss('longitude')} OR {_miss('latitude')})" if street else "0"
+    return f"""
+  SELECT member_id, count(*) AS raw_rows,
+         count(*) FILTER (WHERE {_miss('crime_id')}) AS keyless_rows,
+         {nocoord} AS no_coordinates,
+         sum({toks}) AS token_fields,
+         count(*) - (SELECT count(*) FROM (SELECT DISTINCT {cols} FROM {table} t2
+                                           WHERE t2.member_id = t.member_id)) AS repeated_rows
+  FROM {table} t WHERE member_id IN (SELECT member_id FROM cur) GROUP BY member_id
+"""
+
+
+FILE_QUALITY_REPORT_SQL = _with(
+    """
+SELECT cur.member_id, cur.member_path, cur.kind,
+       coalesce(p.raw_rows, 0) AS raw_rows, coalesce(p.keyless_rows, 0) AS keyless_rows,
+       coalesce(p.no_coordinates, 0) AS no_coordinates, coalesce(p.token_fields, 0) AS token_fields,
+       coalesce(p.repeated_rows, 0) AS repeated_rows
+FROM cur LEFT JOIN prof p ON p.member_id = cur.member_id
+""",
+    "prof AS (" + _profile("street_records", _STREET_COLS, True)
+    + " UNION ALL " + _profile("outcome_records", _OUTCOME_COLS, False) + ")",
+)
+
+REDELIVERY_DIFF_SQL = _with(
+    f"""
+SELECT member_path, crime_id,
+       CASE WHEN lines_before = 0 THEN 'added' WHEN lines_after = 0 THEN 'removed' ELSE 'changed' END AS change,
+       lines_before, lines_after
+FROM (
+  SELECT member_path, crime_id, sum(b) AS lines_before, sum(a) AS lines_after, bool_or(a <> b) AS differs
+  FROM (
+    SELECT vv.member_path, {_STREET_COLS},
+           count(*) FILTER (WHERE vv.rn = 2) AS b, count(*) FILTER (WHERE vv.rn = 1) AS a
+    FROM street_records s JOIN vv USING (member_id)
+    GROUP BY ALL
+  ) l GROUP BY member_path, crime_id
+) x WHERE differs
+""",
+    "vv AS (SELECT member_id, member_path, rn FROM ranked WHERE kind = 'street' AND versions >= 2 AND rn <= 2)",
+)
+
+AUDIT_ROW_COUNTS_SQL = _with(
+    """
+SELECT 'places' AS stage, count(*) AS rows FROM places
+UNION ALL SELECT 'outcomes', count(*) FROM outcomes
+UNION ALL SELECT 'joined', count(*) FROM joined
+UNION ALL SELECT 'merged', count(*) FROM merged
+"""
+)
+
+CHECK_PERCENT_SUM_SQL = _with(
+    f"""
+SELECT n.kpi, coalesce(s.groups, 0) AS groups, coalesce(s.sum_cases, 0) AS sum_cases, s.percent_sum,
+       coalesce(s.percent_sum BETWEEN 99.5 AND 100.5, false) AS reference_passed,
+       coalesce(abs(s.percent_sum - 100) <= greatest(0.5, 0.005 * s.groups), true)
+         AND coalesce(s.sum_cases, 0) = (SELECT count(*) FROM merged) AS passed
+FROM (VALUES ('crime_types_count'), ('crime_types_by_disctrict_count'), ('outcome_by_disctrict_count'),
+             ('occurences_by_district'), ('outcomes_count')) n(kpi)
+LEFT JOIN (SELECT kpi, count(*) AS groups, sum(cases) AS sum_cases, sum(percent) AS percent_sum
+           FROM allk GROUP BY kpi) s USING (kpi)
+""",
+    """allk AS (
+  SELECT kpi, cases, CAST((20000 * cases + total) // (2 * total) AS DOUBLE) / 100 AS percent
+  FROM (
+    SELECT 'crime_types_count' AS kpi, count(*) AS cases FROM merged GROUP BY crimeType
+    UNION ALL SELECT 'crime_types_by_disctrict_count', count(*) FROM merged GROUP BY crimeType, districtName
+    UNION ALL SELECT 'outcome_by_disctrict_count', count(*) FROM merged GROUP BY lastOutcome, districtName
+    UNION ALL SELECT 'occurences_by_district', count(*) FROM merged GROUP BY districtName
+    UNION ALL SELECT 'outcomes_count', count(*) FROM merged GROUP BY lastOutcome
+  ) k CROSS JOIN (SELECT count(*) AS total FROM merged) t
+)""",
+)
+
+DISTRICT_INCIDENTS_SQL = _with("SELECT * FROM merged WHERE districtName = 'Greyhaven Metropolitan Police'")
+
+OUTCOME_SHARE_WITHIN_DISTRICT_SQL = _with(
+    f"""
+SELECT districtName, lastOutcome, cases, district_cases, {_pct('cases', 'district_cases')} AS percent
+FROM (SELECT districtName, lastOutcome, count(*) AS cases,
+             sum(count(*)) OVER (PARTITION BY districtName) AS district_cases
+      FROM merged GROUP BY districtName, lastOutcome) g
+"""
+)
+
+TOP_CRIME_TYPES_PER_DISTRICT_SQL = _with(
+    """
+SELECT districtName, rank, crimeType, cases FROM (
+  SELECT districtName, crimeType, count(*) AS cases,
+         CAST(row_number() OVER (PARTITION BY districtName ORDER BY count(*) DESC, crimeType ASC) AS INTEGER) AS rank
+  FROM merged WHERE crimeType IS NOT NULL GROUP BY districtName, crimeType
+) x WHERE rank <= 3
+"""
+)
+
+OUTCOME_TYPE_COUNTS_SQL = _with("SELECT outcome_type, count(*) AS counted FROM outcomes GROUP BY ALL")
+LAST_OUTCOME_CATEGORY_COUNTS_SQL = _with(
+    "SELECT last_outcome_category, count(*) AS counted FROM places GROUP BY ALL"
+)
+
+_MULTIPLICITY = """
+mult AS (
+  SELECT p.crime_id, p.place_rows * greatest(coalesce(q.outcome_rows, 0), 1) AS counted,
+         p.place_rows, coalesce(q.outcome_rows, 0) AS outcome_rows
+  FROM (SELECT crime_id, count(*) AS place_rows FROM places GROUP BY ALL) p
+  LEFT JOIN (SELECT crime_id, count(*) AS outcome_rows FROM outcomes GROUP BY ALL) q USING (crime_id)
+)
+"""
+
+CRIME_ID_MULTIPLICITY_SQL = _with("SELECT * FROM mult", _MULTIPLICITY)
+TOP_CRIME_IDS_BY_ROWS_SQL = _with(
+    """
+SELECT CAST(row_number() OVER (ORDER BY counted DESC, crime_id ASC) AS INTEGER) AS rank,
+       crime_id, counted, place_rows, outcome_rows
+FROM mult ORDER BY counted DESC, crime_id ASC LIMIT 20
+""",
+    _MULTIPLICITY,
+)
+
+DUPLICATE_PLACE_ROWS_SQL = _with(
+    """
+SELECT crime_id, month, reported_by, longitude, latitude, crime_type, last_outcome_category, count(*) AS count
+FROM places GROUP BY ALL HAVING count(*) > 1
+"""
+)
+
+DUPLICATE_JOINED_ROWS_SQL = _with("SELECT *, count(*) AS count FROM joined GROUP BY ALL HAVING count(*) > 1")
+
+MISSING_VALUE_COUNTS_SQL = _with(
+    """
+SELECT 'places' AS "table", c AS "column", m AS missing, (SELECT count(*) FROM places) AS rows FROM (
+  SELECT 'crime_id' AS c, count(*) FILTER (WHERE crime_id IS NULL) AS m FROM places
+  UNION ALL SELECT 'month', count(*) FILTER (WHERE month IS NULL) FROM places
+  UNION ALL SELECT 'reported_by', count(*) FILTER (WHERE reported_by IS NULL) FROM places
+  UNION ALL SELECT 'longitude', count(*) FILTER (WHERE longitude IS NULL) FROM places
+  UNION ALL SELECT 'latitude', count(*) FILTER (WHERE latitude IS NULL) FROM places
+  UNION ALL SELECT 'crime_type', count(*) FILTER (WHERE crime_type IS NULL) FROM places
+  UNION ALL SELECT 'last_outcome_category', count(*) FILTER (WHERE last_outcome_category IS NULL) FROM places
+) p
+UNION ALL
+SELECT 'outcomes', c, m, (SELECT count(*) FROM outcomes) FROM (
+  SELECT 'crime_id' AS c, count(*) FILTER (WHERE crime_id IS NULL) AS m FROM outcomes
+  UNION ALL SELECT 'outcome_type', count(*) FILTER (WHERE outcome_type IS NULL) FROM outcomes
+) o
+"""
+)
+
+INCIDENT_LOOKUP_SQL = _with(
+    """
+SELECT * FROM merged WHERE crimeId = (
+  SELECT crimeId FROM merged GROUP BY crimeId ORDER BY count(*) DESC, crimeId ASC LIMIT 1)
+"""
+)
+
+SAMPLE_MERGED_SQL = _with(
+    """
+SELECT * FROM merged
+WHERE CAST(('0x' || substr(md5('140:' || crimeId), 1, 8)) AS UBIGINT) < 0.3 * 4294967296
+"""
+)
+
+INVALID_MONTH_VALUES_SQL = _with(
+    """
+SELECT month, count(*) AS rows, coalesce(regexp_full_match(month, '[0-3]{4}-[0-9]{2}'), false) AS valid,
+       count(*) FILTER (WHERE month IS DISTINCT FROM source_month) AS off_folder
+FROM places GROUP BY month
+"""
+)
+
+ORPHAN_OUTCOMES_SQL = _with(
+    """
+SELECT crime_id, count(*) AS rows, count(DISTINCT outcome_type) AS outcome_types,
+       min(source_month) AS first_month, max(source_month) AS last_month
+FROM outcomes WHERE crime_id NOT IN (SELECT crime_id FROM places) GROUP BY crime_id
+"""
+)
+
+INCIDENTS_WITHOUT_OUTCOME_SQL = _with(
+    """
+SELECT crime_id, count(*) AS place_rows, count(DISTINCT reported_by) AS districts
+FROM places WHERE crime_id NOT IN (SELECT crime_id FROM outcomes) GROUP BY crime_id
+"""
+)
+
+INCIDENTS_WITH_MULTIPLE_OUTCOMES_SQL = _with(
+    """
+SELECT crime_id, count(DISTINCT outcome_type) AS outcome_types,
+       list_sort(list(DISTINCT outcome_type) FILTER (WHERE outcome_type IS NOT NULL)) AS outcomes,
+       count(*) AS outcome_rows
+FROM outcomes WHERE crime_id IN (SELECT crime_id FROM places)
+GROUP BY crime_id HAVING count(DISTINCT outcome_type) >= 2
+"""
+)
+
+LATEST_OUTCOME_PER_INCIDENT_SQL = _with(
+    """
+SELECT crime_id, latest_month,
+       min(outcome_type) FILTER (WHERE source_month = latest_month) AS outcome_type,
+       count(DISTINCT outcome_type) FILTER (WHERE source_month = latest_month) AS tied,
+       count(*) AS outcome_rows
+FROM (SELECT *, max(source_month) OVER (PARTITION BY crime_id) AS latest_month FROM outcomes
+      WHERE outcome_type IS NOT NULL AND crime_id IN (SELECT crime_id FROM places)) q
+GROUP BY crime_id, latest_month
+"""
+)
+
+OUTCOME_LAG_DISTRIBUTION_SQL = _with(
+    """
+SELECT CAST((CAST(substr(q.source_month, 1, 4) AS INTEGER) * 12 + CAST(substr(q.source_month, 6, 2) AS INTEGER))
+          - (CAST(substr(i.m, 1, 4) AS INTEGER) * 12 + CAST(substr(i.m, 6, 2) AS INTEGER)) AS INTEGER) AS lag_months,
+       count(*) AS outcomes
+FROM outcomes q JOIN (
+  SELECT crime_id, min(month) AS m FROM places WHERE regexp_full_match(month, '[0-9]{4}-(0[1-9]|1[0-2])')
+  GROUP BY crime_id) i USING (crime_id)
+GROUP BY 1
+"""
+)
+
+REPEATED_INCIDENT_MONTHS_SQL = _with(
+    """
+SELECT crime_id, count(DISTINCT month) AS months, min(month) AS first_month, max(month) AS last_month,
+       count(*) AS rows
+FROM places GROUP BY crime_id HAVING count(DISTINCT month) >= 2
+"""
+)
+
+SUSPECT_COORDINATES_SQL = _with(
+    """
+SELECT reported_by AS districtName, count(*) AS rows,
+       count(*) FILTER (WHERE longitude IS NULL OR latitude IS NULL) AS missing_coordinates,
+       count(*) FILTER (WHERE longitude = 0) AS zero_longitude,
+       count(*) FILTER (WHERE latitude = 0) AS zero_latitude
+FROM places GROUP BY reported_by
+"""
+)
+
+CATEGORY_SPELLING_VARIANTS_SQL = _with(
+    """
+SELECT "column", normal_form, variant, rows FROM (
+  SELECT "column", variant, count(*) AS rows,
+         lower(regexp_replace(variant, '^\\s+|\\s+$', '', 'g')) AS normal_form
+  FROM (SELECT 'crime_type' AS "column", crime_type AS variant FROM places
+        UNION ALL SELECT 'last_outcome_category', last_outcome_category FROM places
+        UNION ALL SELECT 'outcome_type', outcome_type FROM outcomes) v
+  WHERE variant IS NOT NULL GROUP BY ALL
+) x
+QUALIFY count(*) OVER (PARTITION BY "column", normal_form) >= 2
+"""
+)
+
+DISTRICT_MONTH_COVERAGE_SQL = _with(
+    """
+SELECT reported_by AS districtName, min(source_month) AS first_month, max(source_month) AS last_month,
+       count(DISTINCT source_month) AS months_present,
+       (CAST(substr(max(source_month), 1, 4) AS INTEGER) * 12 + CAST(substr(max(source_month), 6, 2) AS INTEGER))
+       - (CAST(substr(min(source_month), 1, 4) AS INTEGER) * 12 + CAST(substr(min(source_month), 6, 2) AS INTEGER))
+       + 1 - count(DISTINCT source_month) AS months_missing,
+       count(*) AS rows
+FROM places GROUP BY reported_by
+"""
+)
+
+MONTHLY_CRIME_TYPE_COUNTS_SQL = _with(
+    "SELECT month, crime_type, count(*) AS rows, count(DISTINCT crime_id) AS incidents FROM places GROUP BY ALL"
+)
+
+GEO_GRID_COUNTS_SQL = _with(
+    """
+SELECT CAST(floor(CAST(CAST(longitude AS VARCHAR) AS DECIMAL(30, 15)) * 100) AS BIGINT) AS cell_x,
+       CAST(floor(CAST(CAST(latitude AS VARCHAR) AS DECIMAL(30, 15)) * 100) AS BIGINT) AS cell_y,
+       count(*) AS rows, count(DISTINCT crime_id) AS incidents
+FROM places WHERE longitude IS NOT NULL AND latitude IS NOT NULL GROUP BY 1, 2
+"""
+)
+
+DISTINCT_INCIDENTS_BY_DISTRICT_SQL = _with(
+    "SELECT reported_by AS districtName, count(DISTINCT crime_id) AS incidents, count(*) AS rows "
+    "FROM places GROUP BY reported_by"
+)
