@@ -193,14 +193,19 @@ def data_file_versions(deliveries: Deliveries, **checks) -> DataFrame:
     )
 
 
-def current_data_files(deliveries: Deliveries, kind: str | None = None, **checks) -> DataFrame:
+def current_data_files(deliveries: Deliveries, kind: str | None = None, accepted: DataFrame | None = None,
+                       **checks) -> DataFrame:
     """The winning version of every data file path of the accepted archives.
 
     Columns: member_path, member_id, archive_id, kind, source_month (the folder
     name), file_name, versions. ``kind`` limits the result to 'street' or
-    'outcomes' files.
+    'outcomes' files. ``accepted`` (archive_id, received_at) replaces the
+    validation when the verdicts are already known, e.g. read back from a
+    stored validation report.
     """
-    files = data_files(deliveries.members).join(accepted_archives(deliveries, **checks), "archive_id")
+    if accepted is None:
+        accepted = accepted_archives(deliveries, **checks)
+    files = data_files(deliveries.members).join(accepted.select("archive_id", "received_at"), "archive_id")
     if kind is not None:
         files = files.where(F.col("kind") == kind)
     latest = files.groupBy("member_path").agg(

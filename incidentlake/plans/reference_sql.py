@@ -564,3 +564,8 @@ DISTINCT_INCIDENTS_BY_DISTRICT_SQL = _with(
     "SELECT reported_by AS districtName, count(DISTINCT crime_id) AS incidents, count(*) AS rows "
     "FROM places GROUP BY reported_by"
 )
+
+STREAM_MONTHLY_DISTRICT_COUNTS_SQL = _with(
+    "SELECT month, reported_by AS districtName, count(*) AS rows, count(DISTINCT crime_id) AS incidents "
+    "FROM places GROUP BY month, reported_by"
+)

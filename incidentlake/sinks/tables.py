@@ -47,12 +47,17 @@ def write_staged(df: DataFrame, path: str, dynamic: bool = False) -> None:
 
 
 def read_staged_places(spark: SparkSession, path: str) -> DataFrame:
-    """Staged places with the source month restored from the folder names."""
-    return spark.read.schema(STAGED_PLACES_SCHEMA).parquet(path)
+    """Staged places with the source month restored from the folder names.
+
+    Rows without a crime id are placeholders of emptied months (see
+    ``incidentlake.plans.incremental``) and are dropped.
+    """
+    return spark.read.schema(STAGED_PLACES_SCHEMA).parquet(path).where(F.col("crime_id").isNotNull())
 
 
 def read_staged_outcomes(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(STAGED_OUTCOMES_SCHEMA).parquet(path)
+    """Staged outcomes with their source month; placeholders dropped."""
+    return spark.read.schema(STAGED_OUTCOMES_SCHEMA).parquet(path).where(F.col("crime_id").isNotNull())
 
 
 def write_merged(df: DataFrame, path: str) -> None:
