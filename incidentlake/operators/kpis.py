@@ -21,7 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from incidentlake.functions.stats import percent_half_up
+from incidentlake.functions.stats import keyed_sample, percent_half_up
+from incidentlake.operators.merge import merge_incidents
 from incidentlake.schemas import KPI_KEY_COLUMNS, KPI_KEYS
 
 
@@ -148,3 +149,25 @@ def check_percent_sum(kpis: DataFrame, merged_rows) -> DataFrame:
         rounded_ok.alias("reference_passed"),
         (drift_ok & (sum_cases == total.cast("long"))).alias("passed"),
     )
+
+
+def sample_fraction(rows: int, target_rows: int) -> float:
+    """The keyed-sample fraction that keeps about ``target_rows`` of ``rows``, at most 1."""
+    return 1.0 if rows <= target_rows else target_rows / float(rows)
+
+
+def estimate_shares(places: DataFrame, outcomes: DataFrame, key: str, fraction: float, seed: int = 17) -> DataFrame:
+    """Estimated cases and percent per ``key`` of the merged rows, from a keyed sample.
+
+    Both staged tables are cut to the same hash sample of crime ids before the
+    join, so the sample of merged rows is exactly the merged rows of the sampled
+    incidents: whole incidents, independent of district and month. cases is
+    scaled back by the fraction; percent is the share within the sample.
+    """
+    if fraction < 1.0:
+        places = places.where(keyed_sample("crime_id", fraction, seed))
+        outcomes = outcomes.where(keyed_sample("crime_id", fraction, seed))
+    shares = count_and_share(merge_incidents(places, outcomes), [key])
+    return shares.select(
+        key, F.round(F.col("cases") / F.lit(fraction)).cast("long").alias("cases"), "percent"
+    )

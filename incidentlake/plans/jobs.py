@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incidentlake.operators import hotspots as hs
 from incidentlake.operators import incidents as inc
+from incidentlake.operators import models as md
 from incidentlake.operators import kpis as kp
 from incidentlake.operators import manifest as mf
 from incidentlake.operators import profiling as pr
@@ -184,6 +186,21 @@ def kpi_delta_after_redelivery_job(spark: SparkSession, store_dir: str) -> DataF
     return rd.compare_shares(before, after, "crimeType")
 
 
+# Rows of staged places an estimate of the shares is computed from.
+ESTIMATE_TARGET_ROWS = 200_000
+
+
+def approx_crime_type_shares_job(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Estimated crime-type shares from a keyed sample of about 200,000 staged rows.
+
+    The sample fraction comes from the raw street row count, which Parquet
+    answers from file metadata; below the target the estimate uses all rows.
+    """
+    s = Stages.load(spark, store_dir)
+    fraction = kp.sample_fraction(s.deliveries.street_records.count(), ESTIMATE_TARGET_ROWS)
+    return kp.estimate_shares(s.places, s.outcomes, "crimeType", fraction)
+
+
 # Profiling -----------------------------------------------------------------
 
 
@@ -320,3 +337,19 @@ def distinct_incidents_by_district_job(spark: SparkSession, store_dir: str) -> D
 def approx_distinct_incidents_by_district_job(spark: SparkSession, store_dir: str) -> DataFrame:
     """Sketch estimate of distinct incidents per district."""
     return tr.approx_distinct_incidents_by_district(Stages.load(spark, store_dir).places)
+
+
+# Models --------------------------------------------------------------------
+
+
+def hotspot_clusters_job(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Five hotspots per district by k-means over the staged incident coordinates."""
+    return hs.hotspot_clusters(Stages.load(spark, store_dir).places)
+
+
+def charge_likelihood_model_job(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Predicted and observed charge rates per crime type, district and calendar month."""
+    s = Stages.load(spark, store_dir)
+    examples = md.incident_examples(s.places, s.outcomes).cache()
+    model = md.fit_charge_model(examples)
+    return md.charge_likelihood(model, examples)
