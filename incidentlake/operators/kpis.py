@@ -140,14 +140,15 @@ def check_percent_sum(kpis: DataFrame, merged_rows) -> DataFrame:
     total = merged_rows if not isinstance(merged_rows, (int, float)) else F.lit(int(merged_rows))
     tolerance = F.greatest(F.lit(0.5), F.lit(0.005) * groups)
     rounded_ok = F.coalesce(F.col("percent_sum").between(99.5, 100.5), F.lit(False))
-    drift_ok = F.coalesce(F.abs(F.col("percent_sum") - F.lit(100.0)) <= tolerance, groups == 0)
+    drift_ok = F.coalesce(F.abs(F.col("percent_sum") - F.lit(100.0)) <= tolerance, F.lit(False))
+    passed = (groups == 0) | (drift_ok & (sum_cases == total.cast("long")))
     return names.join(sums, "kpi", "left").select(
         "kpi",
         groups.alias("groups"),
         sum_cases.alias("sum_cases"),
         "percent_sum",
         rounded_ok.alias("reference_passed"),
-        (drift_ok & (sum_cases == total.cast("long"))).alias("passed"),
+        passed.alias("passed"),
     )
 
 

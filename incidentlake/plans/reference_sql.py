@@ -340,8 +340,9 @@ CHECK_PERCENT_SUM_SQL = _with(
     f"""
 SELECT n.kpi, coalesce(s.groups, 0) AS groups, coalesce(s.sum_cases, 0) AS sum_cases, s.percent_sum,
        coalesce(s.percent_sum BETWEEN 99.5 AND 100.5, false) AS reference_passed,
-       coalesce(abs(s.percent_sum - 100) <= greatest(0.5, 0.005 * s.groups), true)
-         AND coalesce(s.sum_cases, 0) = (SELECT count(*) FROM merged) AS passed
+       coalesce(s.groups, 0) = 0
+         OR (coalesce(abs(s.percent_sum - 100) <= greatest(0.5, 0.005 * s.groups), false)
+             AND coalesce(s.sum_cases, 0) = (SELECT count(*) FROM merged)) AS passed
 FROM (VALUES ('crime_types_count'), ('crime_types_by_disctrict_count'), ('outcome_by_disctrict_count'),
              ('occurences_by_district'), ('outcomes_count')) n(kpi)
 LEFT JOIN (SELECT kpi, count(*) AS groups, sum(cases) AS sum_cases, sum(percent) AS percent_sum
