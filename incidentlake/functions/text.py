@@ -22,22 +22,34 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_list(values) -> str:
+    return ", ".join("'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'" for v in values)
+
+
+def _in_tokens(c: str | Column, tokens) -> Column:
+    """``c IN (tokens)`` built as one SQL expression when ``c`` is a column name.
+
+    A single expression string costs one call into the JVM, where a Python
+    ``isin`` makes one per token; it matters for plans built from many of them.
+    """
+    if isinstance(c, str):
+        return F.expr(f"`{c}` IN ({_sql_list(tokens)})")
+    return c.isin(list(tokens))
+
+
 def is_missing(c: str | Column, tokens=MISSING_TOKENS) -> Column:
     """True when the field is NULL or exactly one of the missing-value tokens."""
-    c = _col(c)
-    return c.isNull() | c.isin(list(tokens))
+    return _col(c).isNull() | F.coalesce(_in_tokens(c, tokens), F.lit(False))
 
 
 def is_token(c: str | Column, tokens=MISSING_TOKENS) -> Column:
     """True when the field is present but holds a missing-value token."""
-    c = _col(c)
-    return c.isNotNull() & c.isin(list(tokens))
+    return F.coalesce(_in_tokens(c, tokens), F.lit(False))
 
 
 def null_if_missing(c: str | Column, tokens=MISSING_TOKENS) -> Column:
     """The field text, or NULL when it is missing. Other text is kept unchanged."""
-    c = _col(c)
-    return F.when(~c.isin(list(tokens)), c)
+    return F.when(~_in_tokens(c, tokens), _col(c))
 
 
 def to_coordinate(c: str | Column) -> Column:

@@ -78,14 +78,16 @@ def keyed_row_counts(records: DataFrame) -> DataFrame:
 
 
 def staged_files(deliveries: Deliveries, kind: str, min_rows: int = MIN_KEYED_ROWS,
-                 accepted: DataFrame | None = None) -> DataFrame:
+                 accepted: DataFrame | None = None, current: DataFrame | None = None) -> DataFrame:
     """Current data files of ``kind`` that keep at least ``min_rows`` keyed rows.
 
     Columns: member_id, source_month. ``accepted`` is as in
-    ``current_data_files``.
+    ``current_data_files``; ``current`` is its result when already built.
     """
     records = deliveries.street_records if kind == STREET_KIND else deliveries.outcome_records
-    files = current_data_files(deliveries, kind, accepted).select("member_id", "source_month")
+    if current is None:
+        current = current_data_files(deliveries, kind, accepted)
+    files = current.where(F.col("kind") == kind).select("member_id", "source_month")
     counts = keyed_row_counts(records.join(files.select("member_id"), "member_id", "left_semi"))
     kept = counts.where(F.col("keyed_rows") >= min_rows).select("member_id")
     return files.join(kept, "member_id", "left_semi")
@@ -104,25 +106,25 @@ def clean_places(rows: DataFrame) -> DataFrame:
 
 
 def staged_places(deliveries: Deliveries, min_rows: int = MIN_KEYED_ROWS,
-                  accepted: DataFrame | None = None) -> DataFrame:
+                  accepted: DataFrame | None = None, current: DataFrame | None = None) -> DataFrame:
     """Cleaned incident rows of the current street files, one per kept line.
 
     Columns: crime_id, month, reported_by, longitude, latitude, crime_type,
     last_outcome_category, source_month. Repeated lines are kept.
     """
-    files = staged_files(deliveries, STREET_KIND, min_rows, accepted)
+    files = staged_files(deliveries, STREET_KIND, min_rows, accepted, current)
     rows = deliveries.street_records.select("member_id", *PLACE_COLUMNS).join(files, "member_id")
     cleaned = clean_places(rows.drop("member_id"))
     return cleaned.where(F.col("crime_id").isNotNull()).select(*PLACE_COLUMNS, "source_month")
 
 
 def staged_outcomes(deliveries: Deliveries, min_rows: int = MIN_KEYED_ROWS,
-                    accepted: DataFrame | None = None) -> DataFrame:
+                    accepted: DataFrame | None = None, current: DataFrame | None = None) -> DataFrame:
     """Cleaned outcome rows of the current outcomes files: crime_id, outcome_type, source_month.
 
     Repeated lines are kept, and so are outcomes whose incident is unknown.
     """
-    files = staged_files(deliveries, OUTCOMES_KIND, min_rows, accepted)
+    files = staged_files(deliveries, OUTCOMES_KIND, min_rows, accepted, current)
     rows = deliveries.outcome_records.select("member_id", "crime_id", "outcome_type").join(files, "member_id")
     return rows.select(
         null_if_missing("crime_id").alias("crime_id"),

@@ -19,14 +19,14 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlake.operators.cleaning import staged_outcomes, staged_places
+from incidentlake.operators.cleaning import fill_sentinels, staged_outcomes, staged_places
 from incidentlake.operators.kpis import all_kpis, check_percent_sum
-from incidentlake.operators.manifest import validate_archives
-from incidentlake.operators.merge import merge_incidents, stage_row_counts
-from incidentlake.schemas import MIN_KEYED_ROWS
+from incidentlake.operators.manifest import current_data_files, validate_archives
+from incidentlake.operators.merge import joined_tuple_counts, project_merged
+from incidentlake.schemas import MERGED_COLUMNS, MIN_KEYED_ROWS, PLACE_COLUMNS
 from incidentlake.session import new_run_dir
 from incidentlake.sinks import files
 from incidentlake.sinks.tables import (
@@ -67,9 +67,10 @@ def ingest(spark: SparkSession, store_dir: str, out: str, kinds=("street", "outc
            min_rows: int = MIN_KEYED_ROWS) -> DataFrame:
     """Validate every archive and stage the current data files (C1).
 
-    Writes the validation report first, then staged places and outcomes,
-    replacing the previous staged data as a whole: the staged tables always
-    reflect every delivery in the store. Returns the validation report.
+    Writes the validation report first; the staging then reads the verdicts
+    back from it instead of validating again. Staged places and outcomes
+    replace the previous staged data as a whole, so they always reflect every
+    delivery in the store. Returns the validation report.
     """
     p = paths(out)
     deliveries = load_deliveries(spark, store_dir)
@@ -78,37 +79,69 @@ def ingest(spark: SparkSession, store_dir: str, out: str, kinds=("street", "outc
     for row in report.where(~F.col("accepted")).limit(1000).collect():
         log.warning("archive %s rejected: size_ok=%s folders_ok=%s headers_ok=%s",
                     row.archive_id, row.size_ok, row.folders_ok, row.headers_ok)
+    accepted = deliveries.archives.join(report.where("accepted").select("archive_id"), "archive_id", "left_semi")
+    current = current_data_files(deliveries, accepted=accepted)
     if "street" in kinds:
-        write_staged(staged_places(deliveries, min_rows), p["places"])
+        write_staged(staged_places(deliveries, min_rows, current=current), p["places"])
     if "outcomes" in kinds:
-        write_staged(staged_outcomes(deliveries, min_rows), p["outcomes"])
+        write_staged(staged_outcomes(deliveries, min_rows, current=current), p["outcomes"])
     return report
 
 
 def merge(spark: SparkSession, out: str, sentinels: bool = False, merged_path: str | None = None) -> dict:
     """Join the staged tables, deduplicate, resolve outcomes and write merged (C2).
 
-    Returns the stage row counts, which are also stored under ``audit``.
+    One action: the write of the merged rows. Each distinct joined tuple
+    carries the number of times the join produces it, so an ``Observation`` on
+    that write yields both the joined and the merged row counts. The staged
+    counts come from the stored staged tables. Returns the four stage counts,
+    which are also stored under ``audit``.
     """
     p = paths(out)
     places = read_staged_places(spark, p["places"])
     outcomes = read_staged_outcomes(spark, p["outcomes"])
+    if sentinels:
+        places = fill_sentinels(places.select(*PLACE_COLUMNS))
+        outcomes = fill_sentinels(outcomes.select("crime_id", "outcome_type"))
+    counts = {"places": places.count(), "outcomes": outcomes.count(), "joined": 0, "merged": 0}
+    tuples = joined_tuple_counts(places, outcomes)
     target = merged_path or p["merged"]
-    write_merged(merge_incidents(places, outcomes, sentinels=sentinels), target)
-    counts = stage_row_counts(places, outcomes, read_merged(spark, target))
-    counts.write.mode("overwrite").parquet(p["audit"])
-    result = {r.stage: r.rows for r in spark.read.parquet(p["audit"]).collect()}
-    log.info("merge row counts: %s", result)
-    return result
+    if counts["places"] == 0:
+        # Adaptive execution prunes a plan over empty input together with any
+        # observation on it, so an empty merge is written without one.
+        write_merged(project_merged(tuples, sentinels=sentinels).select(*MERGED_COLUMNS), target)
+    else:
+        observation = Observation("merge_counts")
+        observed_tuples = tuples.observe(
+            observation, F.count(F.lit(1)).alias("merged"), F.sum("count").alias("joined")
+        )
+        write_merged(project_merged(observed_tuples, sentinels=sentinels).select(*MERGED_COLUMNS), target)
+        observed = observation.get
+        counts["joined"] = int(observed.get("joined") or 0)
+        counts["merged"] = int(observed.get("merged") or 0)
+    spark.createDataFrame(list(counts.items()), "stage string, rows long").coalesce(1).write.mode(
+        "overwrite").parquet(p["audit"])
+    log.info("merge row counts: %s", counts)
+    return counts
+
+
+def merged_row_count(spark: SparkSession, out: str, merged_path: str | None = None) -> int:
+    """Rows of the stored merged table: from the audit of its merge, else from file footers."""
+    p = paths(out)
+    if merged_path is None and files.exists(spark, p["audit"]):
+        row = spark.read.parquet(p["audit"]).where(F.col("stage") == "merged").first()
+        if row is not None:
+            return int(row.rows)
+    return read_merged(spark, merged_path or p["merged"]).count()
 
 
 def collect_kpis(spark: SparkSession, out: str, merged_path: str | None = None) -> DataFrame:
     """Compute, check and publish the five statistics from the stored merged table (C3).
 
-    All five come from one grouping-sets aggregate, written once as a candidate
-    in this run's work folder. Every check runs on the candidate before any
-    statistic is written; if one fails, nothing is published and
-    ``StatisticsCheckFailed`` is raised.
+    All five come from one grouping-sets aggregate, one scan of the merged
+    table, written once as a candidate in this run's work folder. Every check
+    runs on the candidate before any statistic is written; if one fails,
+    nothing is published and ``StatisticsCheckFailed`` is raised.
     """
     p = paths(out)
     merged = read_merged(spark, merged_path or p["merged"])
@@ -116,7 +149,7 @@ def collect_kpis(spark: SparkSession, out: str, merged_path: str | None = None)
     all_kpis(merged).write.mode("overwrite").parquet(candidate)
     try:
         kpis = spark.read.parquet(candidate)
-        checks = check_percent_sum(kpis, merged.select(F.count(F.lit(1))).scalar()).collect()
+        checks = check_percent_sum(kpis, merged_row_count(spark, out, merged_path)).collect()
         failed = [r.asDict() for r in checks if not r.passed]
         if failed:
             raise StatisticsCheckFailed(f"statistics not published: {failed}")
