@@ -105,6 +105,23 @@ def clean_places(rows: DataFrame) -> DataFrame:
     return rows.select(*[exprs[c] for c in PLACE_COLUMNS], *extra)
 
 
+def place_rows(deliveries: Deliveries, files: DataFrame) -> DataFrame:
+    """Cleaned rows of the given street files (member_id, source_month), keyed rows only."""
+    rows = deliveries.street_records.select("member_id", *PLACE_COLUMNS).join(files, "member_id")
+    cleaned = clean_places(rows.drop("member_id"))
+    return cleaned.where(F.col("crime_id").isNotNull()).select(*PLACE_COLUMNS, "source_month")
+
+
+def outcome_rows(deliveries: Deliveries, files: DataFrame) -> DataFrame:
+    """Cleaned rows of the given outcomes files (member_id, source_month), keyed rows only."""
+    rows = deliveries.outcome_records.select("member_id", "crime_id", "outcome_type").join(files, "member_id")
+    return rows.select(
+        null_if_missing("crime_id").alias("crime_id"),
+        null_if_missing("outcome_type").alias("outcome_type"),
+        "source_month",
+    ).where(F.col("crime_id").isNotNull())
+
+
 def staged_places(deliveries: Deliveries, min_rows: int = MIN_KEYED_ROWS,
                   accepted: DataFrame | None = None, current: DataFrame | None = None) -> DataFrame:
     """Cleaned incident rows of the current street files, one per kept line.
@@ -112,10 +129,7 @@ def staged_places(deliveries: Deliveries, min_rows: int = MIN_KEYED_ROWS,
     Columns: crime_id, month, reported_by, longitude, latitude, crime_type,
     last_outcome_category, source_month. Repeated lines are kept.
     """
-    files = staged_files(deliveries, STREET_KIND, min_rows, accepted, current)
-    rows = deliveries.street_records.select("member_id", *PLACE_COLUMNS).join(files, "member_id")
-    cleaned = clean_places(rows.drop("member_id"))
-    return cleaned.where(F.col("crime_id").isNotNull()).select(*PLACE_COLUMNS, "source_month")
+    return place_rows(deliveries, staged_files(deliveries, STREET_KIND, min_rows, accepted, current))
 
 
 def staged_outcomes(deliveries: Deliveries, min_rows: int = MIN_KEYED_ROWS,
@@ -124,13 +138,7 @@ def staged_outcomes(deliveries: Deliveries, min_rows: int = MIN_KEYED_ROWS,
 
     Repeated lines are kept, and so are outcomes whose incident is unknown.
     """
-    files = staged_files(deliveries, OUTCOMES_KIND, min_rows, accepted, current)
-    rows = deliveries.outcome_records.select("member_id", "crime_id", "outcome_type").join(files, "member_id")
-    return rows.select(
-        null_if_missing("crime_id").alias("crime_id"),
-        null_if_missing("outcome_type").alias("outcome_type"),
-        "source_month",
-    ).where(F.col("crime_id").isNotNull())
+    return outcome_rows(deliveries, staged_files(deliveries, OUTCOMES_KIND, min_rows, accepted, current))
 
 
 def fill_sentinels(df: DataFrame, strings=None, coordinates=None) -> DataFrame:

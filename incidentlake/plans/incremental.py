@@ -26,10 +26,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlake.operators.cleaning import staged_outcomes, staged_places
-from incidentlake.operators.manifest import data_files, validate_archives
+from incidentlake.operators.cleaning import outcome_rows, place_rows, staged_files
+from incidentlake.operators.manifest import current_data_files, data_files, validate_archives
 from incidentlake.plans.pipeline import paths
-from incidentlake.schemas import MIN_KEYED_ROWS
+from incidentlake.schemas import MIN_KEYED_ROWS, OUTCOMES_KIND, STREET_KIND
 from incidentlake.session import new_run_dir
 from incidentlake.sinks import files
 from incidentlake.sinks.tables import read_staged_places, write_staged
@@ -64,11 +64,11 @@ def _record(spark: SparkSession, out: str, verdicts: DataFrame) -> None:
     ).partitionBy("archive_id").parquet(progress_path(out))
 
 
-def _with_placeholders(rows: DataFrame, months: DataFrame) -> DataFrame:
-    """Add one all-NULL row for every month of ``months`` that has no row."""
-    empty = months.join(rows.select("source_month").distinct(), "source_month", "left_anti")
-    fill = [F.lit(None).cast(t).alias(c) for c, t in rows.dtypes if c != "source_month"]
-    return rows.unionByName(empty.select(*fill, "source_month"))
+def _placeholders(months: DataFrame, kept_files: DataFrame, like: DataFrame) -> DataFrame:
+    """One all-NULL row, shaped like ``like``, for every month without a kept file."""
+    empty = months.join(kept_files.select("source_month"), "source_month", "left_anti")
+    fill = [F.lit(None).cast(t).alias(c) for c, t in like.dtypes if c != "source_month"]
+    return empty.select(*fill, "source_month")
 
 
 def apply_archives(spark: SparkSession, deliveries: Deliveries, out: str, archive_ids: list[int],
@@ -100,13 +100,18 @@ def apply_archives(spark: SparkSession, deliveries: Deliveries, out: str, archiv
         earlier.where("accepted").select("archive_id", "received_at")
         .unionByName(verdicts.where("accepted").select("archive_id", "received_at"))
     )
-    for kind, build, target in (
-        ("street", staged_places, p["places"]),
-        ("outcomes", staged_outcomes, p["outcomes"]),
+    for kind, build_rows, target in (
+        (STREET_KIND, place_rows, p["places"]),
+        (OUTCOMES_KIND, outcome_rows, p["outcomes"]),
     ):
         months = touched.where(F.col("kind") == kind).select(F.col("folder").alias("source_month")).distinct()
-        rows = build(deliveries, min_rows, seen_accepted).join(months, "source_month", "left_semi")
-        write_staged(_with_placeholders(rows, months), target, dynamic=True)
+        # Only the files of the touched months are read: a month's rows depend on its files alone.
+        current = current_data_files(deliveries, kind, accepted=seen_accepted).join(
+            months, "source_month", "left_semi"
+        )
+        kept = staged_files(deliveries, kind, min_rows, current=current)
+        rows = build_rows(deliveries, kept)
+        write_staged(rows.unionByName(_placeholders(months, kept, rows)), target, dynamic=True)
     _record(spark, out, verdicts)
     verdicts.unpersist()
     return verdicts
