@@ -73,13 +73,22 @@ def held_out_auc(model: PipelineModel, examples: DataFrame) -> float:
     return BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(test)
 
 
-def charge_likelihood(model: PipelineModel, examples: DataFrame) -> DataFrame:
+def has_training_data(examples: DataFrame) -> bool:
+    """Whether any resolved incident is available to learn from."""
+    return examples.where(F.col("resolved") & ~F.col("held_out")).limit(1).count() > 0
+
+
+def charge_likelihood(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
     """Predicted and observed charge rates per (crime type, district, calendar month).
 
     Columns: crime_type, district, calendar_month, incidents, resolved,
-    charged, observed_rate (charged / resolved), predicted_probability.
+    charged, observed_rate (charged / resolved), predicted_probability. Without
+    a model (no resolved incident to learn from) the prediction is NULL.
     """
-    scored = model.transform(examples).withColumn("p", vector_to_array("probability")[1])
+    if model is None:
+        scored = examples.withColumn("p", F.lit(None).cast("double"))
+    else:
+        scored = model.transform(examples).withColumn("p", vector_to_array("probability")[1])
     return scored.groupBy(*FEATURES).agg(
         F.count(F.lit(1)).alias("incidents"),
         F.count_if("resolved").alias("resolved"),

@@ -351,5 +351,5 @@ def charge_likelihood_model_job(spark: SparkSession, store_dir: str) -> DataFram
     """Predicted and observed charge rates per crime type, district and calendar month."""
     s = Stages.load(spark, store_dir)
     examples = md.incident_examples(s.places, s.outcomes).cache()
-    model = md.fit_charge_model(examples)
+    model = md.fit_charge_model(examples) if md.has_training_data(examples) else None
     return md.charge_likelihood(model, examples)
