@@ -180,7 +180,10 @@ def top_crime_types_per_district_job(spark: SparkSession, store_dir: str) -> Dat
 def kpi_delta_after_redelivery_job(spark: SparkSession, store_dir: str) -> DataFrame:
     """The crime-type statistic before and after the newest accepted archive."""
     deliveries = load_deliveries(spark, store_dir)
-    newest = rd.newest_accepted_archive(deliveries)
+    # One archive id: fetched once so that both plans filter on a literal.
+    newest = spark.createDataFrame(
+        [(r.archive_id,) for r in rd.newest_accepted_archive(deliveries).collect()], "archive_id bigint"
+    )
     before = kp.count_and_share(Stages(deliveries.without_archives(newest)).merged, ["crimeType"])
     after = kp.count_and_share(Stages(deliveries).merged, ["crimeType"])
     return rd.compare_shares(before, after, "crimeType")

@@ -570,3 +570,37 @@ STREAM_MONTHLY_DISTRICT_COUNTS_SQL = _with(
     "SELECT month, reported_by AS districtName, count(*) AS rows, count(DISTINCT crime_id) AS incidents "
     "FROM places GROUP BY month, reported_by"
 )
+
+
+def _kpi_crime_types_body() -> str:
+    return f"""
+SELECT crimeType, cases, {_pct('cases', 'total')} AS percent
+FROM (SELECT crimeType, count(*) AS cases FROM merged GROUP BY crimeType) g
+CROSS JOIN (SELECT count(*) AS total FROM merged) t
+"""
+
+
+# The crime-type statistic with and without the newest accepted archive. The
+# "before" side shadows the two delivery views with copies lacking that archive.
+KPI_DELTA_AFTER_REDELIVERY_SQL = f"""
+WITH newest AS (
+  WITH {STAGING_CTES.strip()}
+  SELECT archive_id FROM acc ORDER BY received_at DESC, archive_id DESC LIMIT 1
+),
+before AS (
+  WITH archives AS (SELECT * FROM main.archives WHERE archive_id NOT IN (SELECT archive_id FROM newest)),
+       archive_members AS (
+         SELECT * FROM main.archive_members WHERE archive_id NOT IN (SELECT archive_id FROM newest)),
+       {STAGING_CTES.strip()}
+  {_kpi_crime_types_body()}
+),
+after AS (
+  WITH {STAGING_CTES.strip()}
+  {_kpi_crime_types_body()}
+)
+SELECT coalesce(b.crimeType, a.crimeType) AS crimeType,
+       coalesce(b.cases, 0) AS cases_before, coalesce(a.cases, 0) AS cases_after,
+       coalesce(a.cases, 0) - coalesce(b.cases, 0) AS delta,
+       coalesce(b.percent, 0.0) AS percent_before, coalesce(a.percent, 0.0) AS percent_after
+FROM before b FULL OUTER JOIN after a ON b.crimeType IS NOT DISTINCT FROM a.crimeType
+"""

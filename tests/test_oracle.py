@@ -58,6 +58,7 @@ PAIRS = {
     "monthly_crime_type_counts": (J.monthly_crime_type_counts_job, R.MONTHLY_CRIME_TYPE_COUNTS_SQL),
     "geo_grid_counts": (J.geo_grid_counts_job, R.GEO_GRID_COUNTS_SQL),
     "distinct_incidents_by_district": (J.distinct_incidents_by_district_job, R.DISTINCT_INCIDENTS_BY_DISTRICT_SQL),
+    "kpi_delta_after_redelivery": (J.kpi_delta_after_redelivery_job, R.KPI_DELTA_AFTER_REDELIVERY_SQL),
 }
 
 # The tables with nulls, repeated rows and repeated keys get the core chain.
