@@ -46,6 +46,23 @@ def project_merged(joined: DataFrame, sentinels: bool = False) -> DataFrame:
     )
 
 
+def join_outcomes(places: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Every place row paired with each outcome row of its crime id, or alone (8 columns).
+
+    The joined rows before deduplication, as the original merge built them;
+    outcomes without a place drop out. ``merge_incidents`` does not build
+    this fan-out: it deduplicates both sides first.
+    """
+    return places.select(*PLACE_COLUMNS).join(
+        outcomes.select("crime_id", "outcome_type"), "crime_id", "left"
+    ).select(*PLACE_COLUMNS, "outcome_type")
+
+
+def drop_duplicate_rows(df: DataFrame) -> DataFrame:
+    """Distinct rows over all columns; NULLs equal each other and -0.0 equals 0.0."""
+    return df.dropDuplicates()
+
+
 def distinct_joined(places: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Distinct joined 8-tuples of places left-joined to outcomes on crime_id."""
     p = places.select(*PLACE_COLUMNS).distinct()

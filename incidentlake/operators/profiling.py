@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from incidentlake.functions.stats import keyed_sample
+from incidentlake.schemas import COORDINATE_SENTINEL, STRING_SENTINEL
 
 
 def value_counts(df: DataFrame, column: str, name: str = "counted") -> DataFrame:
@@ -31,14 +32,34 @@ def duplicate_rows(df: DataFrame, columns=None, name: str = "count") -> DataFram
     )
 
 
-def missing_counts(df: DataFrame, table: str, columns=None) -> DataFrame:
+def row_count(df: DataFrame) -> DataFrame:
+    """The number of rows as a one-row table (column ``rows``)."""
+    return df.agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _missing(df: DataFrame, c: str, sentinels: bool):
+    col = F.col(c)
+    if not sentinels:
+        return col.isNull()
+    kind = dict(df.dtypes)[c]
+    if kind == "string":
+        return col.isNull() | (col == F.lit(STRING_SENTINEL))
+    if kind in ("double", "float"):
+        # -0.0 equals 0.0, so a real zero coordinate counts too: the placeholder is lossy.
+        return col.isNull() | (col == F.lit(COORDINATE_SENTINEL))
+    return col.isNull()
+
+
+def missing_counts(df: DataFrame, table: str, columns=None, sentinels: bool = False) -> DataFrame:
     """One row per column: (table, column, missing, rows), missing counting NULLs.
 
-    All counts come from one aggregate over ``df``.
+    With ``sentinels`` the placeholder of the column's own type counts as
+    missing too ('null' for text, -0.0 for coordinates); each column is
+    compared only with a value of its type. All counts come from one aggregate.
     """
     columns = list(columns or df.columns)
     aggs = [F.count(F.lit(1)).alias("__rows")]
-    aggs += [F.count_if(F.col(c).isNull()).alias(f"__m{i}") for i, c in enumerate(columns)]
+    aggs += [F.count_if(_missing(df, c, sentinels)).alias(f"__m{i}") for i, c in enumerate(columns)]
     wide = df.agg(*aggs)
     pairs = ", ".join(f"'{c}', __m{i}" for i, c in enumerate(columns))
     return wide.select(

@@ -36,3 +36,27 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/incidentlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cluster_settings(total_cores: int, input_bytes: int) -> dict:
+    """Session settings for a run over ``input_bytes`` of delivery tables.
+
+    Adaptive execution re-plans joins from runtime sizes (a side broadcast only
+    when it proves small), splits skewed join and write partitions, and merges
+    small shuffle partitions; the initial shuffle width targets about 128 MiB
+    per partition and at least three tasks per core, capped at 100,000 so the
+    map side does not keep an index entry per reducer for a million reducers.
+    """
+    target = 128 * 1024 * 1024
+    partitions = min(max(3 * total_cores, input_bytes // target), 100_000)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target),
+        "spark.sql.shuffle.partitions": str(int(partitions)),
+        "spark.sql.files.maxPartitionBytes": str(target),
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+        "spark.sql.session.timeZone": "UTC",
+    }
