@@ -9,7 +9,15 @@ from hypothesis import strategies as st
 
 from helpers import rows_of
 from incidentlake.operators.kpis import all_kpis
-from incidentlake.operators.merge import id_multiplicity, joined_tuple_counts, merge_incidents
+from incidentlake.operators.merge import (
+    drop_duplicate_rows,
+    id_multiplicity,
+    join_outcomes,
+    joined_tuple_counts,
+    merge_incidents,
+    project_merged,
+)
+from incidentlake.operators.profiling import missing_counts
 from incidentlake.schemas import OUTCOMES_SCHEMA, PLACES_SCHEMA
 
 ids = st.sampled_from(["a", "b", "c", "d"])
@@ -40,6 +48,11 @@ def test_early_deduplication_equals_late(spark, places, outcomes):
     counts = id_multiplicity(p, q).collect()
     assert sum(r.counted for r in counts) == len(joined)
     assert sum(r["count"] for r in joined_tuple_counts(p, q).collect()) == len(joined)
+    late = project_merged(drop_duplicate_rows(join_outcomes(p, q)))
+    assert rows_of(tuple(r) for r in late.collect()) == rows_of(want)
+    assert join_outcomes(p, q).count() == len(joined)
+    missing = {r.column: r.missing for r in missing_counts(p, "places").collect()}
+    assert missing["crime_type"] == sum(1 for x in places if x[5] is None)
     kpis = all_kpis(merged).collect()
     for name in {r.kpi for r in kpis}:
         assert sum(r.cases for r in kpis if r.kpi == name) == len(want)
