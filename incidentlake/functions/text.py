@@ -54,6 +54,9 @@ def null_if_missing(c: str | Column, tokens=MISSING_TOKENS) -> Column:
 
 def to_coordinate(c: str | Column) -> Column:
     """Decimal degrees from text; NULL for text that is not a finite number."""
+    if isinstance(c, str):
+        d = f"try_cast(`{c}` AS DOUBLE)"
+        return F.expr(f"CASE WHEN NOT isnan({d}) AND abs({d}) != double('inf') THEN {d} END")
     d = _col(c).try_cast("double")
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
@@ -78,22 +81,37 @@ def is_calendar_month(c: str | Column) -> Column:
 
 def month_index(c: str | Column) -> Column:
     """Months since year 0 for a YYYY-MM text: year * 12 + month - 1."""
+    if isinstance(c, str):
+        return F.expr(f"try_cast(substr(`{c}`, 1, 4) AS INT) * 12 + try_cast(substr(`{c}`, 6, 2) AS INT) - 1")
     c = _col(c)
     return (
         F.substring(c, 1, 4).try_cast("int") * F.lit(12) + F.substring(c, 6, 2).try_cast("int") - F.lit(1)
     )
 
 
+# Member paths. With a column name each of these is one SQL expression, a
+# single call into the JVM when a plan is built.
+
+_FILE_NAME = "substring_index(`{c}`, '/', -1)"
+_FOLDER = (
+    "CASE WHEN instr(`{c}`, '/') > 0 "
+    "THEN substr(`{c}`, 1, length(`{c}`) - length(substring_index(`{c}`, '/', -1)) - 1) END"
+)
+
+
 def file_name_of(path: str | Column) -> Column:
     """The part of a member path after its last '/', or the whole path."""
-    return F.substring_index(_col(path), "/", -1)
+    if isinstance(path, str):
+        return F.expr(_FILE_NAME.format(c=path))
+    return F.substring_index(path, "/", -1)
 
 
 def folder_of(path: str | Column) -> Column:
     """The part of a member path before its last '/', or NULL without one."""
-    p = _col(path)
-    name_len = F.length(file_name_of(p))
-    return F.when(F.instr(p, "/") > 0, p.substr(F.lit(1), F.length(p) - name_len - F.lit(1)))
+    if isinstance(path, str):
+        return F.expr(_FOLDER.format(c=path))
+    name_len = F.length(F.substring_index(path, "/", -1))
+    return F.when(F.instr(path, "/") > 0, path.substr(F.lit(1), F.length(path) - name_len - F.lit(1)))
 
 
 def is_csv_name(file_name: str | Column) -> Column:
@@ -113,6 +131,9 @@ def header_names(header_line: str | Column) -> Column:
 
 def missing_headers(header_line: str | Column, required) -> Column:
     """Required header names absent from the header line, compared exactly."""
+    if isinstance(header_line, str):
+        names = f"coalesce(split(`{header_line}`, ',', -1), cast(array() AS array<string>))"
+        return F.expr(f"array_except(array({_sql_list(required)}), {names})")
     req = F.array(*[F.lit(h) for h in required])
     return F.array_except(req, header_names(header_line))
 
