@@ -142,7 +142,7 @@ def staged_outcomes(deliveries: Deliveries, min_rows: int = MIN_KEYED_ROWS,
 
 
 def fill_sentinels(df: DataFrame, strings=None, coordinates=None) -> DataFrame:
-    """Missing text becomes 'null' and missing coordinates -0.0, the original placeholders."""
+    """Missing text becomes 'null' and missing coordinates -0.0, the legacy placeholders."""
     strings = [c for c in df.columns if c in set(strings or PLACE_STRING_COLUMNS + ("outcome_type",))]
     coordinates = [c for c in df.columns if c in set(coordinates or COORDINATE_COLUMNS)]
     exprs = []

@@ -29,8 +29,7 @@ from incidentlake.schemas import KPI_KEY_COLUMNS, KPI_KEYS
 def order_by_cases(df: DataFrame, keys, measure: str = "cases") -> DataFrame:
     """Sort by the measure descending, then the keys ascending with NULLs last.
 
-    The keys break the ties of the original sort, which made its order
-    unrepeatable.
+    The keys break ties, so the order is the same on every run.
     """
     return df.orderBy(F.col(measure).desc(), *[F.col(k).asc_nulls_last() for k in keys])
 

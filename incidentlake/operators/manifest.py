@@ -1,9 +1,8 @@
 """The file manifest of the deliveries and the checks made before ingest.
 
-The original ingest unpacked each archive, walked its folders and asserted on
-folder names and headers one file at a time. Here the member table is the
-manifest: every rule is a column expression or an aggregate over it, so all
-archives are checked in one distributed pass.
+The member table is the manifest of the deliveries: every rule is a column
+expression or an aggregate over it, so all archives are checked in one
+distributed pass rather than file by file.
 """
 
 from __future__ import annotations

@@ -49,7 +49,7 @@ def project_merged(joined: DataFrame, sentinels: bool = False) -> DataFrame:
 def join_outcomes(places: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Every place row paired with each outcome row of its crime id, or alone (8 columns).
 
-    The joined rows before deduplication, as the original merge built them;
+    The joined rows before deduplication;
     outcomes without a place drop out. ``merge_incidents`` does not build
     this fan-out: it deduplicates both sides first.
     """
@@ -74,8 +74,8 @@ def merge_incidents(places: DataFrame, outcomes: DataFrame, sentinels: bool = Fa
     """The merged table: crimeId, districtName, latitude, longitude, crimeType, lastOutcome.
 
     ``places`` and ``outcomes`` are staged rows. With ``sentinels`` missing text
-    reads 'null' and missing coordinates -0.0 before pairing, as the original
-    output did.
+    reads 'null' and missing coordinates -0.0 before pairing, the legacy
+    output form.
     """
     if sentinels:
         places = fill_sentinels(places.select(*PLACE_COLUMNS))

@@ -113,7 +113,7 @@ def merged_job(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def merged_sentinel_job(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The merged rows in the original placeholder form ('null' text, -0.0 coordinates)."""
+    """The merged rows in the legacy placeholder form ('null' text, -0.0 coordinates)."""
     return Stages.load(spark, store_dir, sentinels=True).merged
 
 

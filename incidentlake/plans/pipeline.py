@@ -65,7 +65,7 @@ def paths(out: str) -> dict:
 
 def ingest(spark: SparkSession, store_dir: str, out: str, kinds=("street", "outcomes"),
            min_rows: int = MIN_KEYED_ROWS) -> DataFrame:
-    """Validate every archive and stage the current data files (C1).
+    """Validate every archive and stage the current data files.
 
     Writes the validation report first; the staging then reads the verdicts
     back from it instead of validating again. Staged places and outcomes
@@ -89,7 +89,7 @@ def ingest(spark: SparkSession, store_dir: str, out: str, kinds=("street", "outc
 
 
 def merge(spark: SparkSession, out: str, sentinels: bool = False, merged_path: str | None = None) -> dict:
-    """Join the staged tables, deduplicate, resolve outcomes and write merged (C2).
+    """Join the staged tables, deduplicate, resolve outcomes and write merged.
 
     One action: the write of the merged rows. Each distinct joined tuple
     carries the number of times the join produces it, so an ``Observation`` on
@@ -136,7 +136,7 @@ def merged_row_count(spark: SparkSession, out: str, merged_path: str | None = No
 
 
 def collect_kpis(spark: SparkSession, out: str, merged_path: str | None = None) -> DataFrame:
-    """Compute, check and publish the five statistics from the stored merged table (C3).
+    """Compute, check and publish the five statistics from the stored merged table.
 
     All five come from one grouping-sets aggregate, one scan of the merged
     table, written once as a candidate in this run's work folder. Every check
@@ -226,7 +226,7 @@ def merge_incidents_job(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def merge_incidents_sentinel_job(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The merged table written in the original placeholder form."""
+    """The merged table written in the legacy placeholder form."""
     out = _staged_and_merged(spark, store_dir, "merge-sentinel", sentinels=True)
     return read_merged(spark, paths(out)["merged"])
 

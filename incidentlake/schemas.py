@@ -17,8 +17,8 @@ FOLDER_MONTH_PATTERN = r"[0-3]{4}-[0-9]{2}"
 # A real calendar month, YYYY-MM with the month 01 to 12.
 CALENDAR_MONTH_PATTERN = r"[0-9]{4}-(0[1-9]|1[0-2])"
 
-# Field texts that count as missing, as the CSV reader of the original ingest
-# treated them (pandas' default NA tokens), plus the empty string.
+# Field texts that count as missing: the empty string and the usual NA tokens
+# of CSV exports (the default NA tokens of pandas).
 MISSING_TOKENS = (
     "",
     "#N/A",
@@ -41,7 +41,7 @@ MISSING_TOKENS = (
     "null",
 )
 
-# Placeholders of the original output: missing text and missing coordinates.
+# Placeholders of the legacy output: missing text and missing coordinates.
 STRING_SENTINEL = "null"
 COORDINATE_SENTINEL = -0.0
 
@@ -188,7 +188,7 @@ MERGED_SCHEMA = T.StructType(
     ]
 )
 
-# The five published statistics: stored name (original spelling kept, since
+# The five published statistics: stored name (its long-standing spelling kept, since
 # consumers look the tables up by it) and the merged columns it groups by.
 KPI_KEYS = {
     "crime_types_count": ("crimeType",),

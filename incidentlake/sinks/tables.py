@@ -6,7 +6,7 @@
 
 Writes rebalance on the partition column first: adaptive execution then sizes
 the write tasks from the data and splits a district or month that holds a large
-share of the rows, instead of the fixed two tasks of the original job. Reads
+share of the rows, instead of a fixed number of write tasks. Reads
 always declare the schema, so partition values such as '007' come back as
 text, not as the number 7.
 """
@@ -42,7 +42,7 @@ def write_partitioned(df: DataFrame, path: str, column: str, dynamic: bool = Fal
 
 
 def write_staged(df: DataFrame, path: str, dynamic: bool = False) -> None:
-    """Staged rows by source month (K1)."""
+    """Staged rows by source month."""
     write_partitioned(df, path, "source_month", dynamic)
 
 
@@ -61,17 +61,17 @@ def read_staged_outcomes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_merged(df: DataFrame, path: str) -> None:
-    """The merged table, one folder per district, replacing the previous table (K2)."""
+    """The merged table, one folder per district, replacing the previous table."""
     write_partitioned(df, path, "districtName")
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    """The stored merged table in its column order, district as text (S7)."""
+    """The stored merged table in its column order, district as text."""
     return spark.read.schema(MERGED_SCHEMA).parquet(path).select(*MERGED_COLUMNS)
 
 
 def write_kpi(df: DataFrame, path: str) -> None:
-    """One statistic as a single file sorted by cases, overwriting (K3).
+    """One statistic as a single file sorted by cases, overwriting.
 
     A statistic has one row per category value, so one writer task suffices.
     """
@@ -113,7 +113,7 @@ def read_kpis(spark: SparkSession, stats_dir: str) -> DataFrame:
 
 
 def export_merged(spark: SparkSession, merged_path: str, out_path: str, files: int = 1) -> DataFrame:
-    """Flatten the partitioned merged table into ``files`` Parquet files (K4).
+    """Flatten the partitioned merged table into ``files`` Parquet files.
 
     The district becomes an ordinary text column. ``files=1`` gives the single
     downloadable file; raise it for large tables, since one file means one
@@ -125,7 +125,7 @@ def export_merged(spark: SparkSession, merged_path: str, out_path: str, files: i
 
 
 def kpi_documents(spark: SparkSession, stats_dir: str) -> DataFrame:
-    """Each stored statistic as the JSON document of the service (K5).
+    """Each stored statistic as the JSON document of the service.
 
     One row per statistic: kpi, document = {"results": [...], "success": true}.
     Records keep their stored order, cases descending and then the keys with

@@ -18,7 +18,7 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "mode": "PE
 
 
 def csv_to_parquet(spark: SparkSession, src: str, dest: str, sampling_ratio: float = 1.0) -> DataFrame:
-    """Convert CSV files to Parquet with column types inferred from the text (S3).
+    """Convert CSV files to Parquet with column types inferred from the text.
 
     Inference reads the input once more before the conversion; a
     ``sampling_ratio`` below 1 infers from a sample of the rows. Returns the

@@ -28,7 +28,7 @@ outcome = st.tuples(ids, text)
 
 
 def naive_merge(places, outcomes):
-    """Join first, then deduplicate the 8-tuples, then project: the original order of steps."""
+    """Join first, then deduplicate the 8-tuples, then project: the naive order of steps."""
     joined = []
     for p in places:
         matches = [o for o in outcomes if o[0] == p[0]]
