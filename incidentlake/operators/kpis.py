@@ -122,8 +122,8 @@ def check_percent_sum(kpis: DataFrame, merged_rows) -> DataFrame:
     """One row per statistic: does it add up before it is published?
 
     groups, sum_cases and percent_sum summarise the table. reference_passed is
-    the original rule, percent_sum rounding to 100, which rejects correct
-    tables with many small groups; passed allows max(0.5, 0.005 x groups) of
+    the strict rule, percent_sum rounding to 100 as a whole number, which
+    rejects correct tables with many small groups; passed allows max(0.5, 0.005 x groups) of
     rounding drift and also requires the cases to add up to ``merged_rows`` (a
     Column or a number). A statistic without rows passes.
     """
