@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from incidentlake.operators.kpis import count_and_share
+from incidentlake.operators.merge import distinct_joined
 
 
 def monthly_crime_type_counts(places: DataFrame) -> DataFrame:
@@ -101,3 +102,19 @@ def suspect_coordinates(places: DataFrame) -> DataFrame:
         F.count_if(F.col("longitude") == 0.0).alias("zero_longitude"),
         F.count_if(F.col("latitude") == 0.0).alias("zero_latitude"),
     )
+
+
+def monthly_crime_type_shares(places: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Share of merged cases per crime type within each incident month.
+
+    The merged rows are counted before their month is dropped: each distinct
+    joined row counts once under its Month text (NULL a month of its own).
+    Columns: month, crimeType, cases, month_cases, percent (of month_cases).
+    The share window runs over the aggregated (month, crime type) rows.
+    """
+    rows = distinct_joined(places, outcomes).select("month", F.col("crime_type").alias("crimeType"))
+    shares = count_and_share(rows, ["month", "crimeType"], within=["month"])
+    return shares.select(
+        "month", "crimeType", "cases",
+        F.sum("cases").over(Window.partitionBy("month")).alias("month_cases"), "percent",
+    )

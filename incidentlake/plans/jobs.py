@@ -327,6 +327,12 @@ def monthly_crime_type_counts_job(spark: SparkSession, store_dir: str) -> DataFr
     return tr.monthly_crime_type_counts(Stages.load(spark, store_dir).places)
 
 
+def kpi_monthly_trend_job(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Share of merged cases per crime type within each incident month."""
+    s = Stages.load(spark, store_dir)
+    return tr.monthly_crime_type_shares(s.places, s.outcomes)
+
+
 def geo_grid_counts_job(spark: SparkSession, store_dir: str) -> DataFrame:
     """Staged rows and distinct incidents per 0.01-degree cell."""
     return tr.geo_grid_counts(Stages.load(spark, store_dir).places)

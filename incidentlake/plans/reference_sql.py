@@ -604,3 +604,13 @@ SELECT coalesce(b.crimeType, a.crimeType) AS crimeType,
        coalesce(b.percent, 0.0) AS percent_before, coalesce(a.percent, 0.0) AS percent_after
 FROM before b FULL OUTER JOIN after a ON b.crimeType IS NOT DISTINCT FROM a.crimeType
 """
+
+
+KPI_MONTHLY_TREND_SQL = _with(
+    f"""
+SELECT month, crimeType, cases, month_cases, {_pct('cases', 'month_cases')} AS percent
+FROM (SELECT month, crime_type AS crimeType, count(*) AS cases,
+             sum(count(*)) OVER (PARTITION BY month) AS month_cases
+      FROM (SELECT DISTINCT * FROM joined) d GROUP BY month, crime_type) g
+"""
+)

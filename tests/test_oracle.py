@@ -59,6 +59,7 @@ PAIRS = {
     "geo_grid_counts": (J.geo_grid_counts_job, R.GEO_GRID_COUNTS_SQL),
     "distinct_incidents_by_district": (J.distinct_incidents_by_district_job, R.DISTINCT_INCIDENTS_BY_DISTRICT_SQL),
     "kpi_delta_after_redelivery": (J.kpi_delta_after_redelivery_job, R.KPI_DELTA_AFTER_REDELIVERY_SQL),
+    "kpi_monthly_trend": (J.kpi_monthly_trend_job, R.KPI_MONTHLY_TREND_SQL),
 }
 
 # The tables with nulls, repeated rows and repeated keys get the core chain.
