@@ -56,13 +56,16 @@ def stage_deliveries_stream(
     checkpoint: str,
     after_archive: Callable[[SparkSession, str, int], None] | None = None,
     available_now: bool = True,
+    after_batch: Callable[[SparkSession, str, int], None] | None = None,
 ):
     """Start the staging stream; returns the StreamingQuery.
 
     ``out`` receives the staged tables (as in ``incidentlake.plans.pipeline``)
     and a ``rejected`` report of archives that failed validation, appended as
     they arrive. ``available_now`` processes what has arrived and stops;
-    otherwise the stream keeps polling for new deliveries.
+    otherwise the stream keeps polling for new deliveries. ``after_archive``
+    runs after each applied archive, ``after_batch`` once per micro-batch
+    (for tables that need to be current per batch, not per archive).
     """
     deliveries = load_deliveries(spark, store_dir)
 
@@ -79,6 +82,8 @@ def stage_deliveries_stream(
             ).option("partitionOverwriteMode", "dynamic").partitionBy("archive_id").parquet(f"{out}/rejected")
             if after_archive is not None:
                 after_archive(spark, out, archive_id)
+        if after_batch is not None and ids:
+            after_batch(spark, out, batch_id)
         log.info("batch %s applied archives %s", batch_id, ids)
 
     writer = (
@@ -92,9 +97,10 @@ def stage_deliveries_stream(
 
 
 def run_until_caught_up(spark: SparkSession, store_dir: str, out: str, checkpoint: str,
-                        after_archive=None) -> None:
+                        after_archive=None, after_batch=None) -> None:
     """Process every delivery that has arrived, then stop."""
-    query = stage_deliveries_stream(spark, store_dir, out, checkpoint, after_archive, available_now=True)
+    query = stage_deliveries_stream(spark, store_dir, out, checkpoint, after_archive, available_now=True,
+                                    after_batch=after_batch)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -103,8 +109,8 @@ def run_until_caught_up(spark: SparkSession, store_dir: str, out: str, checkpoin
 # What depends on the staged tables, refreshed after each archive.
 
 
-def refresh_merged(spark: SparkSession, out: str, archive_id: int) -> None:
-    """Rebuild the merged table from the staged tables.
+def refresh_merged(spark: SparkSession, out: str, batch_id: int) -> None:
+    """Rebuild the merged table from the staged tables, once per micro-batch.
 
     A late outcome can change the rows of an incident staged long before, in
     any district, so the merged table is rebuilt rather than patched.
@@ -121,7 +127,7 @@ def refresh_crime_type_statistic(spark: SparkSession, out: str, archive_id: int)
     ).partitionBy("archive_id").parquet(f"{out}/crime_type_updates")
 
 
-def refresh_monthly_district_counts(spark: SparkSession, out: str, archive_id: int) -> None:
+def refresh_monthly_district_counts(spark: SparkSession, out: str, batch_id: int) -> None:
     """Recount staged rows and incidents per (incident month, district)."""
     places = read_staged_places(spark, paths(out)["places"])
     monthly_district_counts(places).write.mode("overwrite").parquet(f"{out}/monthly_district_counts")
@@ -134,9 +140,9 @@ def monthly_district_counts(places: DataFrame) -> DataFrame:
     )
 
 
-def _stream_run(spark: SparkSession, store_dir: str, name: str, after_archive=None) -> str:
+def _stream_run(spark: SparkSession, store_dir: str, name: str, after_archive=None, after_batch=None) -> str:
     out = new_run_dir(spark, name)
-    run_until_caught_up(spark, store_dir, out, f"{out}/_checkpoint", after_archive)
+    run_until_caught_up(spark, store_dir, out, f"{out}/_checkpoint", after_archive, after_batch)
     return out
 
 
@@ -148,7 +154,7 @@ def stream_ingest_deliveries_job(spark: SparkSession, store_dir: str) -> DataFra
 
 def stream_merge_late_outcomes_job(spark: SparkSession, store_dir: str) -> DataFrame:
     """Keep the merged table current while deliveries stream in; returns the final table."""
-    out = _stream_run(spark, store_dir, "stream-merge", refresh_merged)
+    out = _stream_run(spark, store_dir, "stream-merge", after_batch=refresh_merged)
     return read_merged(spark, paths(out)["merged"])
 
 
@@ -160,5 +166,5 @@ def stream_kpi_crime_types_job(spark: SparkSession, store_dir: str) -> DataFrame
 
 def stream_monthly_district_counts_job(spark: SparkSession, store_dir: str) -> DataFrame:
     """Running counts per incident month and district; returns the final counts."""
-    out = _stream_run(spark, store_dir, "stream-monthly", refresh_monthly_district_counts)
+    out = _stream_run(spark, store_dir, "stream-monthly", after_batch=refresh_monthly_district_counts)
     return spark.read.parquet(f"{out}/monthly_district_counts")

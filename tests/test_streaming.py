@@ -22,14 +22,14 @@ def test_stream_stages_every_delivery_and_restarts_cleanly(spark, sf001, tmp_pat
 
     monkeypatch.setattr(S, "apply_archives", failing)
     with pytest.raises(Exception):
-        S.run_until_caught_up(spark, sf001, out, ckpt, S.refresh_merged)
+        S.run_until_caught_up(spark, sf001, out, ckpt, after_batch=S.refresh_merged)
     monkeypatch.setattr(S, "apply_archives", real)
-    S.run_until_caught_up(spark, sf001, out, ckpt, S.refresh_merged)
+    S.run_until_caught_up(spark, sf001, out, ckpt, after_batch=S.refresh_merged)
     con = duck(sf001)
     assert_same_rows(read_staged_places(spark, paths(out)["places"]), con, R.STAGED_PLACES_SQL)
     assert_same_rows(read_merged(spark, paths(out)["merged"]), con, R.MERGED_SQL)
     # Started again with nothing new, the stream changes nothing.
-    S.run_until_caught_up(spark, sf001, out, ckpt, S.refresh_merged)
+    S.run_until_caught_up(spark, sf001, out, ckpt, after_batch=S.refresh_merged)
     assert_same_rows(read_merged(spark, paths(out)["merged"]), con, R.MERGED_SQL)
 
 
