@@ -129,18 +129,16 @@ def validate_archives(
     member_checks = (
         deliveries.members.select(
             "archive_id",
-            # NULL for members beside the folders, which bool_and then ignores.
-            F.when(folder.isNotNull(), is_folder_month(folder, month_pattern)).alias("folder_ok"),
-            F.when(
-                is_data,
-                F.size(
-                    F.when(
-                        file_kind(name) == OUTCOMES_KIND,
-                        missing_headers("header_line", REQUIRED_OUTCOME_HEADERS),
-                    ).otherwise(missing_headers("header_line", REQUIRED_STREET_HEADERS))
-                )
-                == 0,
-            ).alias("header_ok"),
+            "header_line",
+            folder.alias("folder"),
+            is_data.alias("is_data"),
+            file_kind(name).alias("kind"),
+        )
+        .select(
+            "archive_id",
+            # NULL for members beside the folders or not data files, which bool_and ignores.
+            F.when(F.col("folder").isNotNull(), is_folder_month("folder", month_pattern)).alias("folder_ok"),
+            F.when(F.col("is_data"), F.size(_missing_for_kind()) == 0).alias("header_ok"),
         )
         .groupBy("archive_id")
         .agg(F.bool_and("folder_ok").alias("folders_ok"), F.bool_and("header_ok").alias("headers_ok"))
