@@ -61,10 +61,20 @@ def charge_pipeline(reg_param: float = 0.01) -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
-def fit_charge_model(examples: DataFrame) -> PipelineModel:
-    """Fit on the resolved, not held-out incidents."""
+def fit_charge_model(examples: DataFrame, model_dir: str | None = None) -> PipelineModel:
+    """Fit on the resolved, not held-out incidents.
+
+    With ``model_dir`` the fitted model is saved there and loaded back. The
+    loaded model carries no training summary, and with it no reference to the
+    session that a task would have to serialize: once a session has used an
+    ``Observation``, such a reference makes later jobs on the model fail.
+    """
     train = examples.where(F.col("resolved") & ~F.col("held_out"))
-    return charge_pipeline().fit(train)
+    model = charge_pipeline().fit(train)
+    if model_dir is None:
+        return model
+    model.write().overwrite().save(model_dir)
+    return PipelineModel.load(model_dir)
 
 
 def held_out_auc(model: PipelineModel, examples: DataFrame) -> float:

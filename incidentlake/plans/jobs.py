@@ -24,6 +24,7 @@ from incidentlake.operators.cleaning import read_outcomes, read_places
 from incidentlake.operators.merge import id_multiplicity, joined_tuple_counts, stage_row_counts
 from incidentlake.plans.staging import Stages
 from incidentlake.schemas import PLACE_COLUMNS
+from incidentlake.session import new_run_dir
 from incidentlake.sources.deliveries import load_deliveries
 
 # Parameters of the interactive sample of the merged rows.
@@ -360,5 +361,6 @@ def charge_likelihood_model_job(spark: SparkSession, store_dir: str) -> DataFram
     """Predicted and observed charge rates per crime type, district and calendar month."""
     s = Stages.load(spark, store_dir)
     examples = md.incident_examples(s.places, s.outcomes).cache()
-    model = md.fit_charge_model(examples) if md.has_training_data(examples) else None
+    model_dir = new_run_dir(spark, "charge-model")
+    model = md.fit_charge_model(examples, model_dir) if md.has_training_data(examples) else None
     return md.charge_likelihood(model, examples)

@@ -30,10 +30,10 @@ def _planted(spark, n=3000):
     return (spark.createDataFrame(places, STAGED_PLACES_SCHEMA), spark.createDataFrame(outcomes, OUTCOMES_SCHEMA))
 
 
-def test_charge_model_beats_chance_on_held_out_incidents(spark):
+def test_charge_model_beats_chance_on_held_out_incidents(spark, tmp_path):
     places, outcomes = _planted(spark)
     examples = md.incident_examples(places, outcomes).cache()
-    model = md.fit_charge_model(examples)
+    model = md.fit_charge_model(examples, str(tmp_path / "model"))
     assert md.held_out_auc(model, examples) > 0.8
     rates = {r.crime_type: r.predicted_probability
              for r in md.charge_likelihood(model, examples).groupBy("crime_type").avg("predicted_probability")
@@ -41,6 +41,15 @@ def test_charge_model_beats_chance_on_held_out_incidents(spark):
     assert rates["Drugs"] > rates["Robbery"] > rates["Burglary"]
 
 
+def test_model_job_runs_after_an_observed_merge(spark, sf001, tmp_path):
+    from incidentlake.plans import jobs, pipeline
+
+    out = str(tmp_path / "run")
+    pipeline.ingest(spark, sf001, out)
+    pipeline.merge(spark, out)
+    assert jobs.charge_likelihood_model_job(spark, sf001).count() > 0
+
+
 def test_hotspots_find_planted_clusters(spark):
     rnd = random.Random(3)
     rows = []
