@@ -97,3 +97,23 @@ def test_keyed_hash_is_md5_prefix(spark):
 
 def test_normal_form(spark):
     assert _one(spark, normal_form, "  Vehicle Crime \t") == "vehicle crime"
+
+
+def test_cluster_settings_scale_with_the_input():
+    from incidentlake.session import cluster_settings
+
+    small = cluster_settings(8, 10 * 2**20)
+    large = cluster_settings(8000, 100 * 2**40)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    assert large["spark.sql.shuffle.partitions"] == "100000"
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_missing_counts_with_placeholders(spark):
+    from incidentlake.operators.profiling import missing_counts
+
+    df = spark.createDataFrame([("null", -0.0), ("x", 1.5), (None, None)], "crime_type string, longitude double")
+    plain = {r.column: r.missing for r in missing_counts(df, "places").collect()}
+    legacy = {r.column: r.missing for r in missing_counts(df, "places", sentinels=True).collect()}
+    assert plain == {"crime_type": 1, "longitude": 1}
+    assert legacy == {"crime_type": 2, "longitude": 2}
