@@ -117,10 +117,11 @@ def export_merged(spark: SparkSession, merged_path: str, out_path: str, files: i
 
     The district becomes an ordinary text column. ``files=1`` gives the single
     downloadable file; raise it for large tables, since one file means one
-    writer task.
+    writer task. ``repartition`` rather than ``coalesce`` keeps the scan of
+    the partitioned table parallel; only the write is narrowed.
     """
     merged = read_merged(spark, merged_path)
-    merged.coalesce(files).write.mode("overwrite").parquet(out_path)
+    merged.repartition(files).write.mode("overwrite").parquet(out_path)
     return spark.read.schema(MERGED_SCHEMA).parquet(out_path)
 
 
