@@ -32,7 +32,9 @@ def deal_into_block_pairs(df: DataFrame, keys: list[str], size: str, member: str
         .drop("other")
     )
     by = [*keys, "lo", "hi"]
-    return dealt.repartition(*by).sortWithinPartitions(*by)
+    # A stated number keeps Spark from merging partitions that are small but take long to compare.
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(partitions, *by).sortWithinPartitions(*by)
 
 
 def runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:

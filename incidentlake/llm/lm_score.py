@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from incidentlake.llm.words import sequence_hashes, word_hashes
 
 BACKOFF = 0.4
-BLOCK_CHARACTERS = 24_000_000
+BLOCK_CHARACTERS = 16_000_000
 _ALL_WORDS = 0
 
 
@@ -131,7 +131,8 @@ def lm_scores(documents: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
         F.pmod(F.xxhash64(id_col, text_col), F.lit(n_blocks)).cast("int").alias("block"),
     ).repartition("block")
-    requests = blocks.select("block", "text").mapInArrow(_requests, "key bigint, block int, n bigint")
+    # The whole rows, so that Spark shuffles the documents once for both uses.
+    requests = blocks.mapInArrow(_requests, "key bigint, block int, n bigint")
     answers = requests.repartition("key").mapInArrow(_answers, "block int, key bigint, total bigint")
     id_type = documents.schema[id_col].dataType.simpleString()
     scored = (

@@ -6,14 +6,10 @@ documents are linked when the Jaccard similarity of their sets reaches
 Each set is summarised by 160 registers: the smallest of exponentially
 distributed hash values, kept on an exponential scale in one byte. Registers
 merge by taking the larger and agree more often the more similar two sets are.
-Documents that agree on all registers of some band are compared; the joint
-likelihood of their registers says whether the similarity can reach the
-threshold, and whole texts confirm each link that matters.
-
-Instead of all pairs of a large group, a spanning forest of it is confirmed.
-Where a link of the forest fails, a second pass confirms every remaining
-plausible pair between parts that are still separate, so the components are
-those of the complete link graph.
+Documents that agree on all registers of some band are compared: the joint likelihood
+of their registers says whether the similarity can reach the threshold, and the whole
+shingle sets decide. Documents that are already connected are not compared again, so
+a group gives links that span it, not all of its pairs.
 """
 
 from __future__ import annotations
@@ -33,7 +29,7 @@ from incidentlake.llm.words import chunks, mix, sequence_hashes, word_hashes
 REGISTERS = 160
 BAND_REGISTERS = 5
 SCALE = 1.12  # ratio of neighbouring register steps
-BLOCK = 1024
+BLOCK = 2048
 _HIGHEST = 255
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -74,124 +70,60 @@ def _share_above(x: np.ndarray) -> np.ndarray:
     return -np.log1p(-x * (SCALE - 1) / SCALE) / np.log(SCALE)
 
 
-def likely_similarity(above, below, sizes_a, sizes_b, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Joint likelihood estimate of the Jaccard similarity from register comparisons.
+def plausible(above, below, sizes_a, sizes_b, threshold: float) -> np.ndarray:
+    """Whether the joint likelihood of two sets' registers allows a Jaccard similarity of ``threshold``.
 
     ``above`` and ``below`` count registers where the first set's is larger or
-    smaller. Returns the most likely similarity, and whether the threshold is
-    still plausible: within 12 units of log-likelihood of the best (about five
-    standard errors).
+    smaller. The most likely similarity must reach the threshold, or the
+    threshold's log-likelihood lie within 12 of the best (about five standard errors).
     """
     part_a = sizes_a / (sizes_a + sizes_b)
     part_b = 1 - part_a
     most = np.minimum(part_a / part_b, part_b / part_a)
-    equal = REGISTERS - above - below
-
-    def log_likelihood(j):
-        a = np.clip(_share_above(np.maximum(part_a - part_b * j, 0)), 1e-9, 1)
-        b = np.clip(_share_above(np.maximum(part_b - part_a * j, 0)), 1e-9, 1)
-        return above * np.log(a) + below * np.log(b) + equal * np.log(np.maximum(1 - a - b, 1e-9))
-
-    grid = np.linspace(0, 1, 51)
-    values = np.stack([log_likelihood(most * g) for g in grid])
-    best = values.argmax(axis=0)
-    estimate = most * grid[best]
-    reachable = most >= threshold
-    at_threshold = log_likelihood(np.minimum(threshold, most))
-    return estimate, reachable & ((estimate >= threshold) | (values.max(axis=0) - at_threshold <= 12))
-
-
-def _plausible_pairs(table: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Index pairs of a block pair's members in different parts that may be linked, with estimates."""
+    similarity = np.concatenate([np.minimum(threshold, most)[None], most * np.linspace(0, 1, 21)[:, None]])
+    larger = np.clip(_share_above(np.maximum(part_a - part_b * similarity, 0)), 1e-9, 1)
+    smaller = np.clip(_share_above(np.maximum(part_b - part_a * similarity, 0)), 1e-9, 1)
+    equal = np.maximum(1 - larger - smaller, 1e-9)
+    values = above * np.log(larger) + below * np.log(smaller) + (REGISTERS - above - below) * np.log(equal)
+    best = values[1:].argmax(axis=0) + 1
+    estimate = similarity[best, np.arange(len(best))]
+    return (most >= threshold) & ((estimate >= threshold) | (values.max(axis=0) - values[0] <= 12))
+
+
+def _links(table: pa.Table, shingle_words: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all linked members of one pair of blocks, as row numbers."""
     registers = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
-    sizes = table["n_shingles"].to_numpy().astype(float)
-    part = table["part"].to_numpy()
-    own = table["own"].to_numpy()
+    n, own = len(registers), table["own"].to_numpy()
     across = table["lo"][0].as_py() != table["hi"][0].as_py()
-    left, right, scores = [], [], []
+    found, offsets = sequence_hashes(*word_hashes(table["text"].combine_chunks()), shingle_words)
+    sets = [np.unique(found[offsets[i] : offsets[i + 1]]) for i in range(n)]
+    sizes = np.array([len(s) for s in sets])
+    numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    sets = np.split(numbers, np.cumsum(sizes)[:-1])
+    marked = np.zeros(len(numbers) + 1, np.int64)
     # Below this many equal registers the threshold lies over five standard errors away.
-    chance = 1 - 2 * _share_above(np.array((1 - threshold) / 2))
+    chance = 1 - 2 * float(_share_above(np.array((1 - threshold) / 2)))
     fewest = REGISTERS * chance - 5.5 * np.sqrt(REGISTERS * chance * (1 - chance))
-    for i in range(len(sizes)):
-        others = np.flatnonzero((part[i + 1 :] != part[i]) & ((own[i + 1 :] != own[i]) if across else True)) + i + 1
-        if not len(others):
-            continue
-        equal = (registers[others] == registers[i]).sum(axis=1)
-        others = others[equal >= fewest]
+    part, left, right = np.arange(n), [], []
+    for i in range(n - 1):
+        # Members that are already connected need no further link.
+        apart = part[i + 1 :] != part[i]
+        others = np.flatnonzero(apart & (own[i + 1 :] != own[i]) if across else apart) + i + 1
+        others = others[(registers[others] == registers[i]).sum(axis=1) >= fewest]
         if len(others):
             above = (registers[i] > registers[others]).sum(axis=1)
             below = (registers[i] < registers[others]).sum(axis=1)
-            score, plausible = likely_similarity(above, below, sizes[i], sizes[others], threshold)
-            left.append(np.full(plausible.sum(), i))
-            right.append(others[plausible])
-            scores.append(score[plausible])
-    if not left:
-        return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
-    return np.concatenate(left), np.concatenate(right), np.concatenate(scores)
-
-
-def _forest(left: np.ndarray, right: np.ndarray, scores: np.ndarray, n: int) -> np.ndarray:
-    """Pairs of a spanning forest that prefers high scores."""
-    parent = list(range(n))
-
-    def root(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    chosen = []
-    for k in np.argsort(-scores, kind="stable").tolist():
-        a, b = root(int(left[k])), root(int(right[k]))
-        if a != b:
-            parent[b] = a
-            chosen.append(k)
-            if len(chosen) == n - 1:
-                break
-    return np.array(chosen, int)
-
-
-def _candidates(members: DataFrame, threshold: float, forest: bool) -> DataFrame:
-    """Pairs of nodes to confirm, from the members (key, n, node, part, n_shingles, registers) of all buckets."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in runs(batches, ["key", "lo", "hi"]):
-            left, right, scores = _plausible_pairs(table, threshold)
-            if forest and len(left):
-                keep = _forest(left, right, scores, table.num_rows)
-                left, right = left[keep], right[keep]
-            node = table["node"].to_numpy()
-            ends = np.sort(np.stack([node[left], node[right]]), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1])], ["a", "b"])
-
-    dealt = deal_into_block_pairs(members, ["key"], "n", "node", BLOCK)
-    columns = ["key", "lo", "hi", "own", "node", "part", "n_shingles", "registers"]
-    return dealt.select(*columns).mapInArrow(compare, "a bigint, b bigint").distinct()
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
-    """Those of the pairs (a, b) whose whole texts reach the similarity."""
-    per_cent = round(similarity * 100)
-
-    @F.arrow_udf("boolean")
-    def linked(first: pa.Array, second: pa.Array) -> pa.Array:
-        out = []
-        for start in range(0, len(first), 256):
-            sets = [
-                (found, offsets)
-                for column in (first, second)
-                for found, offsets in [sequence_hashes(*word_hashes(column.slice(start, 256)), shingle_words)]
-            ]
-            (a, a_at), (b, b_at) = sets
-            for i in range(len(a_at) - 1):
-                one, two = np.unique(a[a_at[i] : a_at[i + 1]]), np.unique(b[b_at[i] : b_at[i + 1]])
-                both = len(np.intersect1d(one, two, assume_unique=True))
-                out.append(100 * both >= per_cent * (len(one) + len(two) - both))
-        return pa.array(out, pa.bool_())
-
-    with_first = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-    with_both = with_first.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-    return with_both.where(linked("text_a", "text_b")).select("a", "b")
+            others = others[plausible(above, below, sizes[i], sizes[others], threshold)]
+        if len(others):
+            marked[sets[i]] = 1
+            starts = np.cumsum(sizes[others]) - sizes[others]
+            both = np.add.reduceat(marked[np.concatenate([sets[j] for j in others])], starts)
+            marked[sets[i]] = 0
+            others = others[100 * both >= round(100 * threshold) * (sizes[i] + sizes[others] - both)]
+            left += [i] * len(others)
+            right += others.tolist()
+            part[np.isin(part, part[others])] = part[i]
+    return np.array(left, int), np.array(right, int)
 
 
 def near_duplicates(
@@ -239,24 +171,21 @@ def near_duplicates(
         .select("key", "n")
     )
     members = stored(bands.join(buckets, "key"), "buckets")
-    described = members.join(nodes, "node")
-    texts = stored(
+    texts = (
         docs.join(members.select(F.col("node").alias("id")).distinct(), "id")
         .groupBy(F.col("id").alias("node"))
-        .agg(F.min("text").alias("text")),
-        "texts",
+        .agg(F.min("text").alias("text"))
     )
 
-    first = _candidates(described.withColumn("part", F.col("node")), similarity, forest=True)
-    tried = stored(first, "pairs")
-    links = stored(_confirmed(tried, texts, shingle_words, similarity), "links")
-    parts = stored(connected_components(links), "parts")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in runs(batches, ["key", "lo", "hi"]):
+            left, right = _links(table, shingle_words, similarity)
+            node = table["node"].to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(node[left]), pa.array(node[right])], ["a", "b"])
 
-    labelled = described.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
-    split = labelled.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    rest = _candidates(labelled.join(split.select("key"), "key", "left_semi"), similarity, forest=False)
-    more = _confirmed(rest.join(tried, ["a", "b"], "left_anti"), texts, shingle_words, similarity)
-    parts = connected_components(links.union(more))
+    dealt = deal_into_block_pairs(members.join(nodes.join(texts, "node"), "node"), ["key"], "n", "node", BLOCK)
+    links = dealt.select("key", "lo", "hi", "own", "node", "registers", "text").mapInArrow(compare, "a bigint, b bigint")
+    parts = connected_components(links)
 
     groups = sets.join(parts, "node", "left").select(*same_set, F.coalesce("component", "node").alias("component_id"))
     return (
