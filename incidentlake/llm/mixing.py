@@ -2,13 +2,14 @@
 
 The documents of each source stand in a shuffled queue, which repeats up to
 ``most_copies`` times. A copy's virtual finish time is the number of words that
-its source has sent up to it, divided by the source's weight. All copies are put
-in order of finish time, and the mix is the front of that order, up to the total
-budget: all sources advance at the pace of their weights, and a source whose
-queue has ended leaves its share to the others.
+its source has sent up to it, divided by the source's weight. The mix is the front
+of all copies in order of finish time, up to the time at which the total budget is
+spent: all sources advance at the pace of their weights, and a source whose queue
+has ended leaves its share to the others. That time follows from the sizes of the
+sources, so the front is a range of finish times and needs no sorted copy of the data.
 
 Running totals are built in two steps, over slices and inside each slice, so no
-source or time range has to fit one task.
+source has to fit one task.
 """
 
 from __future__ import annotations
@@ -40,7 +41,8 @@ def _running_total(df: DataFrame, group: list[str], order: list[str], size: str,
 def source_targets(sizes: DataFrame, most_copies: int) -> DataFrame:
     """Words to take from each source: the common budget by weight, none above ``most_copies`` times its size.
 
-    ``sizes`` has ``place`` (one per source), ``weight`` and ``source_size``; adds ``target``.
+    ``sizes`` has ``place`` (one per source), ``weight`` and ``source_size``; adds ``target`` and
+    ``level``, the virtual time at which the budget is spent.
     """
     full = F.col("most") / F.col("weight")
     by_end = Window.orderBy("full", "place")
@@ -57,7 +59,7 @@ def source_targets(sizes: DataFrame, most_copies: int) -> DataFrame:
         .withColumn("level", F.max(F.when(F.col("reached") <= F.col("full"), F.col("reached"))).over(everything))
     )
     return level.withColumn("target", F.least(F.col("most").cast("double"), F.col("weight") * F.col("level"))).drop(
-        "most", "full", "budget", "ended", "open", "reached", "level"
+        "most", "full", "budget", "ended", "open", "reached"
     )
 
 
@@ -97,16 +99,13 @@ def mix_plan(
     )
     sizes = queue.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("place", in_order).withColumn("weight", turn)
     sources = stored(source_targets(sizes, most_copies), "sources")
-    budget, last_end = sources.agg(F.sum("source_size"), F.max(F.col("source_size") * most_copies / F.col("weight"))).first()
-
-    numbered = queue.join(sources, queue["source"].eqNullSafe(sources["source"])).select("place", "weight", "source_size", "spot", "size")
+    numbered = queue.join(sources, queue["source"].eqNullSafe(sources["source"])).select("place", "weight", "source_size", "level", "spot", "size")
     queued = _running_total(numbered.withColumn("slice", F.pmod("spot", F.lit(SLICES))), ["place"], ["spot"], "size", "sent").drop("slice")
     copies = queued.withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(most_copies - 1)))).withColumn(
         "finish", (F.col("round") * F.col("source_size") + F.col("sent") - F.col("size") / 2) / F.col("weight")
     )
-    sliced = copies.withColumn("slice", F.floor(F.col("finish") / F.lit(max(last_end or 0, 1)) * SLICES))
-    ordered = _running_total(sliced, [], ["finish", "place", "spot"], "size", "so_far")
-    front = ordered.where(F.col("so_far") - F.col("size") / 2 <= F.lit(budget or 0))
+    # A copy belongs to the front when more than half of it is sent in time.
+    front = copies.where(F.col("finish") <= F.col("level"))
     # A source's part of the front ends in one round, at one spot of its queue.
     ends = front.groupBy("place").agg(F.max(F.struct("round", F.pmod("spot", F.lit(SLICES)).alias("slice"), "spot")).alias("end"))
     plan = sources.join(ends, "place", "left").select(F.col("source").alias("plan_source"), "source_size", "target", "end")
