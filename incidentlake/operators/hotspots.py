@@ -6,14 +6,12 @@ covered, not by the number of incidents. Every district then runs its own
 k-means over its cells, all districts in the same DataFrame steps:
 
 1. the k busiest cells of a district are its first centres;
-2. each cell joins the k centres of its district (k rows per cell, a fixed
-   number, never all pairs of cells) and keeps the nearest;
+2. each cell joins the one row that lists its district's centres and keeps the
+   nearest;
 3. the centres move to the weighted mean of their cells.
 
-The centre table holds k rows per district. Its size is counted before it is
-broadcast, so a district holding a third of all cells is never sent to one
-task. Lineage is cut with ``checkpoint()`` after every iteration, in the
-session's checkpoint folder.
+The lists hold k centres per district, so the join adds no rows. Lineage is cut with
+``checkpoint()`` after every iteration, in the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -23,9 +21,6 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The most centre rows that are broadcast to the cell join.
-MAX_BROADCAST_CENTRES = 1_000_000
-
 _KM_PER_DEGREE = 111.32
 
 
@@ -50,12 +45,16 @@ def _squared_km(x1, y1, x2, y2):
     return dx * dx + dy * dy
 
 
-def _nearest(cells: DataFrame, centres: DataFrame, broadcast_ok: bool) -> DataFrame:
-    side = F.broadcast(centres) if broadcast_ok else centres
-    pairs = cells.join(side, "district")
-    d2 = _squared_km(F.col("x"), F.col("y"), F.col("cx"), F.col("cy"))
-    return pairs.groupBy("district", "cell_x", "cell_y", "n", "x", "y").agg(
-        F.min_by("cluster", d2).alias("cluster"), F.min(d2).alias("d2")
+def _nearest(cells: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each cell with its nearest centre; a NULL district is a district of its own."""
+    lists = centres.groupBy(F.col("district").alias("of")).agg(F.collect_list(F.struct("cluster", "cx", "cy")).alias("centres"))
+    distances = F.transform(
+        "centres", lambda c: F.struct(_squared_km(F.col("x"), F.col("y"), c["cx"], c["cy"]).alias("d2"), c["cluster"].alias("cluster"))
+    )
+    return (
+        cells.join(lists, F.col("district").eqNullSafe(F.col("of")))
+        .withColumn("near", F.array_min(distances))
+        .select("district", "cell_x", "cell_y", "n", "x", "y", "near.cluster", "near.d2")
     )
 
 
@@ -66,7 +65,7 @@ def hotspot_clusters(places: DataFrame, k: int = 5, iterations: int = 10, cell_d
     centre, incidents (staged rows with coordinates), cells, radius_km (the
     farthest cell centre).
     """
-    cells = grid_cells(places, cell_degrees).cache()
+    cells = grid_cells(places, cell_degrees).checkpoint()
     rank = Window.partitionBy("district").orderBy(F.col("n").desc(), "cell_x", "cell_y")
     centres = (
         cells.select("district", F.row_number().over(rank).alias("cluster"), F.col("x").alias("cx"),
@@ -74,9 +73,8 @@ def hotspot_clusters(places: DataFrame, k: int = 5, iterations: int = 10, cell_d
         .where(F.col("cluster") <= k)
         .checkpoint()
     )
-    broadcast_ok = centres.count() <= MAX_BROADCAST_CENTRES
     for _ in range(iterations):
-        assigned = _nearest(cells, centres, broadcast_ok)
+        assigned = _nearest(cells, centres)
         centres = (
             assigned.groupBy("district", "cluster")
             .agg(
@@ -85,13 +83,14 @@ def hotspot_clusters(places: DataFrame, k: int = 5, iterations: int = 10, cell_d
             )
             .checkpoint()
         )
-    final = _nearest(cells, centres, broadcast_ok)
+    final = _nearest(cells, centres)
     result = final.groupBy("district", "cluster").agg(
         F.sum("n").alias("incidents"),
         F.count(F.lit(1)).alias("cells"),
         F.sqrt(F.max("d2")).alias("radius_km"),
     )
-    return result.join(centres, ["district", "cluster"]).select(
+    at = centres.select(F.col("district").alias("of"), F.col("cluster").alias("number"), "cx", "cy")
+    return result.join(at, F.col("district").eqNullSafe(F.col("of")) & (F.col("cluster") == F.col("number"))).select(
         F.col("district").alias("districtName"),
         F.col("cluster").cast("int").alias("cluster"),
         F.col("cx").alias("longitude"),
@@ -112,6 +111,6 @@ def within_cluster_km(places: DataFrame, clusters: DataFrame, cell_degrees: floa
         F.col("districtName").alias("district"), "cluster", F.col("longitude").alias("cx"),
         F.col("latitude").alias("cy"),
     )
-    near = _nearest(cells, centres, True)
+    near = _nearest(cells, centres)
     row = near.agg((F.sum(F.col("n") * F.sqrt("d2")) / F.sum("n")).alias("km")).first()
     return float(row.km) if row.km is not None and not math.isnan(row.km) else 0.0

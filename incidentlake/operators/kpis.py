@@ -21,8 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from incidentlake.functions.stats import keyed_sample, percent_half_up
-from incidentlake.operators.merge import merge_incidents
+from incidentlake.functions.stats import percent_half_up
+from incidentlake.operators.merge import join_outcomes
 from incidentlake.schemas import KPI_KEY_COLUMNS, KPI_KEYS
 
 
@@ -151,23 +151,17 @@ def check_percent_sum(kpis: DataFrame, merged_rows) -> DataFrame:
     )
 
 
-def sample_fraction(rows: int, target_rows: int) -> float:
-    """The keyed-sample fraction that keeps about ``target_rows`` of ``rows``, at most 1."""
-    return 1.0 if rows <= target_rows else target_rows / float(rows)
+def estimate_shares(places: DataFrame, outcomes: DataFrame, key: str, error: float = 0.01) -> DataFrame:
+    """Estimated cases and percent per ``key`` of the merged rows, by distinct-count sketches.
 
-
-def estimate_shares(places: DataFrame, outcomes: DataFrame, key: str, fraction: float, seed: int = 17) -> DataFrame:
-    """Estimated cases and percent per ``key`` of the merged rows, from a keyed sample.
-
-    Both staged tables are cut to the same hash sample of crime ids before the
-    join, so the sample of merged rows is exactly the merged rows of the sampled
-    incidents: whole incidents, independent of district and month. cases is
-    scaled back by the fraction; percent is the share within the sample.
+    A merged row is a distinct joined row, so cases are estimated with one
+    HyperLogLog sketch per group over all joined rows, with relative standard
+    error ``error``. Only sketches are shuffled after the join, not the rows.
     """
-    if fraction < 1.0:
-        places = places.where(keyed_sample("crime_id", fraction, seed))
-        outcomes = outcomes.where(keyed_sample("crime_id", fraction, seed))
-    shares = count_and_share(merge_incidents(places, outcomes), [key])
-    return shares.select(
-        key, F.round(F.col("cases") / F.lit(fraction)).cast("long").alias("cases"), "percent"
-    )
+    joined = join_outcomes(places, outcomes.select("crime_id", "outcome_type").distinct())
+    # Hashing skips NULLs, so each column is hashed with whether it is NULL.
+    row = F.xxhash64(*[part for c in joined.columns for part in (F.col(c).isNull(), F.col(c))])
+    named = {"crimeType": "crime_type", "districtName": "reported_by"}
+    counts = joined.groupBy(F.col(named[key]).alias(key)).agg(F.approx_count_distinct(row, error).alias("cases"))
+    total = F.sum("cases").over(Window.partitionBy())
+    return counts.select(key, "cases", F.round(100 * F.col("cases") / total, 2).alias("percent"))

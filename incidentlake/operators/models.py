@@ -26,9 +26,30 @@ HOLDOUT_FRACTION = 0.2
 SPLIT_SEED = 11
 
 
+# Outcome types that only follow a charge: the charge itself and the results of a court case.
+CHARGE_OUTCOMES = (
+    "suspect charged",
+    "suspect charged as part of another case",
+    "awaiting court outcome",
+    "court result unavailable",
+    "court case unable to proceed",
+    "defendant found not guilty",
+    "defendant sent to crown court",
+    "offender sent to prison",
+    "offender given suspended prison sentence",
+    "offender given community sentence",
+    "offender given conditional discharge",
+    "offender given absolute discharge",
+    "offender fined",
+    "offender ordered to pay compensation",
+    "offender deprived of property",
+    "offender otherwise dealt with",
+)
+
+
 def is_charge(outcome_type) -> F.Column:
-    """Outcome types that mean a suspect was charged."""
-    return F.lower(outcome_type).contains("charged")
+    """Outcome types that mean a suspect was charged, whatever their case and outer blanks."""
+    return F.lower(F.trim(outcome_type)).isin(*CHARGE_OUTCOMES)
 
 
 def incident_examples(places: DataFrame, outcomes: DataFrame) -> DataFrame:

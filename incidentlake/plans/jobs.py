@@ -21,7 +21,7 @@ from incidentlake.operators import quality as qa
 from incidentlake.operators import redelivery as rd
 from incidentlake.operators import trends as tr
 from incidentlake.operators.cleaning import read_outcomes, read_places
-from incidentlake.operators.merge import id_multiplicity, joined_tuple_counts, stage_row_counts
+from incidentlake.operators.merge import id_multiplicity, joined_tuple_counts, merge_incidents, stage_row_counts
 from incidentlake.plans.staging import Stages
 from incidentlake.schemas import PLACE_COLUMNS
 from incidentlake.session import new_run_dir
@@ -190,19 +190,10 @@ def kpi_delta_after_redelivery_job(spark: SparkSession, store_dir: str) -> DataF
     return rd.compare_shares(before, after, "crimeType")
 
 
-# Rows of staged places an estimate of the shares is computed from.
-ESTIMATE_TARGET_ROWS = 200_000
-
-
 def approx_crime_type_shares_job(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Estimated crime-type shares from a keyed sample of about 200,000 staged rows.
-
-    The sample fraction comes from the raw street row count, which Parquet
-    answers from file metadata; below the target the estimate uses all rows.
-    """
+    """Estimated crime-type shares from sketches over all staged rows."""
     s = Stages.load(spark, store_dir)
-    fraction = kp.sample_fraction(s.deliveries.street_records.count(), ESTIMATE_TARGET_ROWS)
-    return kp.estimate_shares(s.places, s.outcomes, "crimeType", fraction)
+    return kp.estimate_shares(s.places, s.outcomes, "crimeType")
 
 
 # Profiling -----------------------------------------------------------------
@@ -251,14 +242,22 @@ def missing_value_counts_job(spark: SparkSession, store_dir: str) -> DataFrame:
     )
 
 
-def incident_lookup_job(spark: SparkSession, store_dir: str) -> DataFrame:
-    """All merged rows of the crime id with the most merged rows."""
-    return pr.rows_of_top_key(Stages.load(spark, store_dir).merged, "crimeId")
+def incident_lookup_job(spark: SparkSession, store_dir: str, crime_id: str | None = None) -> DataFrame:
+    """All merged rows of a crime id; without one, of the id with the most merged rows.
+
+    A given id is looked up in both staged tables before they are joined.
+    """
+    s = Stages.load(spark, store_dir)
+    if crime_id is None:
+        return pr.rows_of_top_key(s.merged, "crimeId")
+    return merge_incidents(pr.lookup_by_key(s.places, "crime_id", crime_id), pr.lookup_by_key(s.outcomes, "crime_id", crime_id))
 
 
-def sample_merged_job(spark: SparkSession, store_dir: str) -> DataFrame:
-    """A repeatable 30% sample of merged rows, whole incidents at a time."""
-    return pr.sample_by_key(Stages.load(spark, store_dir).merged, "crimeId", SAMPLE_FRACTION, SAMPLE_SEED)
+def sample_merged_job(
+    spark: SparkSession, store_dir: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
+) -> DataFrame:
+    """A repeatable sample of merged rows, 30% by default, whole incidents at a time."""
+    return pr.sample_by_key(Stages.load(spark, store_dir).merged, "crimeId", fraction, seed)
 
 
 # Incidents and data quality ------------------------------------------------

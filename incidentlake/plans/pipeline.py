@@ -76,9 +76,9 @@ def ingest(spark: SparkSession, store_dir: str, out: str, kinds=("street", "outc
     deliveries = load_deliveries(spark, store_dir)
     validate_archives(deliveries).write.mode("overwrite").parquet(p["validation"])
     report = spark.read.parquet(p["validation"])
-    for row in report.where(~F.col("accepted")).limit(1000).collect():
-        log.warning("archive %s rejected: size_ok=%s folders_ok=%s headers_ok=%s",
-                    row.archive_id, row.size_ok, row.folders_ok, row.headers_ok)
+    rejected = report.where(~F.col("accepted")).count()
+    if rejected:
+        log.warning("%s archives rejected; %s has the reasons", rejected, p["validation"])
     accepted = deliveries.archives.join(report.where("accepted").select("archive_id"), "archive_id", "left_semi")
     current = current_data_files(deliveries, accepted=accepted)
     if "street" in kinds:
@@ -153,7 +153,7 @@ def collect_kpis(spark: SparkSession, out: str, merged_path: str | None = None)
         failed = [r.asDict() for r in checks if not r.passed]
         if failed:
             raise StatisticsCheckFailed(f"statistics not published: {failed}")
-        write_kpis(kpis, p["statistics"])
+        write_kpis(spark, kpis, p["statistics"])
     finally:
         files.remove_tree(spark, candidate)
     return read_kpis(spark, p["statistics"])

@@ -44,11 +44,10 @@ def cluster_settings(total_cores: int, input_bytes: int) -> dict:
     Adaptive execution re-plans joins from runtime sizes (a side broadcast only
     when it proves small), splits skewed join and write partitions, and merges
     small shuffle partitions; the initial shuffle width targets about 128 MiB
-    per partition and at least three tasks per core, capped at 100,000 so the
-    map side does not keep an index entry per reducer for a million reducers.
+    per partition and at least three tasks per core.
     """
     target = 128 * 1024 * 1024
-    partitions = min(max(3 * total_cores, input_bytes // target), 100_000)
+    partitions = max(3 * total_cores, input_bytes // target)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -26,6 +26,12 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def list_dir(spark: SparkSession, path: str) -> list[str]:
+    """Paths of a folder's entries; none if it does not exist."""
+    fs, p = _fs(spark, path)
+    return [str(s.getPath().toString()) for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def remove_tree(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job created itself."""
     fs, p = _fs(spark, path)

@@ -2,7 +2,8 @@
 
 * Staged places and outcomes: Parquet partitioned by ``source_month``.
 * Merged: Parquet partitioned by ``districtName``, rebuilt in full each run.
-* Statistics: one folder per statistic holding one sorted file.
+* Statistics: one folder per published version, in it one folder per statistic holding
+  one sorted file.
 
 Writes rebalance on the partition column first: adaptive execution then sizes
 the write tasks from the data and splits a district or month that holds a large
@@ -13,6 +14,8 @@ text, not as the number 7.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,10 @@ from incidentlake.schemas import (
     STAGED_PLACES_SCHEMA,
     kpi_schema,
 )
+from incidentlake.sinks import files
+
+# Marker file of a complete version of the statistics.
+PUBLISHED = "_PUBLISHED"
 
 
 def write_partitioned(df: DataFrame, path: str, column: str, dynamic: bool = False) -> None:
@@ -80,14 +87,30 @@ def write_kpi(df: DataFrame, path: str) -> None:
     df.repartition(1).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
 
 
-def write_kpis(kpis: DataFrame, stats_dir: str) -> None:
-    """All five statistics, each into its own folder under ``stats_dir``."""
+def write_kpis(spark: SparkSession, kpis: DataFrame, stats_dir: str) -> None:
+    """Publishes all five statistics at once, as a new version under ``stats_dir``.
+
+    Each version is a folder of its own. A marker file, created last, publishes it;
+    readers take the newest version with a marker, so a failed write changes nothing
+    for them.
+    """
+    version = f"{stats_dir.rstrip('/')}/version-{time.time_ns():020d}"
     for name in KPI_KEYS:
-        write_kpi(kpi_rows(kpis, name), f"{stats_dir.rstrip('/')}/{name}")
+        write_kpi(kpi_rows(kpis, name), f"{version}/{name}")
+    files.write_marker(spark, f"{version}/{PUBLISHED}")
+
+
+def published_version(spark: SparkSession, stats_dir: str) -> str:
+    """Folder of the newest published version of the statistics."""
+    published = [v for v in files.list_dir(spark, stats_dir) if files.exists(spark, f"{v}/{PUBLISHED}")]
+    if not published:
+        raise FileNotFoundError(f"no published statistics in {stats_dir}")
+    return max(published)
 
 
 def read_kpi(spark: SparkSession, stats_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(kpi_schema(name)).parquet(f"{stats_dir.rstrip('/')}/{name}")
+    """One statistic of the newest published version."""
+    return spark.read.schema(kpi_schema(name)).parquet(f"{published_version(spark, stats_dir)}/{name}")
 
 
 def read_kpis(spark: SparkSession, stats_dir: str) -> DataFrame:
@@ -112,16 +135,16 @@ def read_kpis(spark: SparkSession, stats_dir: str) -> DataFrame:
     return out
 
 
-def export_merged(spark: SparkSession, merged_path: str, out_path: str, files: int = 1) -> DataFrame:
-    """Flatten the partitioned merged table into ``files`` Parquet files.
+def export_merged(spark: SparkSession, merged_path: str, out_path: str, n_files: int = 1) -> DataFrame:
+    """Flatten the partitioned merged table into ``n_files`` Parquet files.
 
-    The district becomes an ordinary text column. ``files=1`` gives the single
+    The district becomes an ordinary text column. ``n_files=1`` gives the single
     downloadable file; raise it for large tables, since one file means one
     writer task. ``repartition`` rather than ``coalesce`` keeps the scan of
     the partitioned table parallel; only the write is narrowed.
     """
     merged = read_merged(spark, merged_path)
-    merged.repartition(files).write.mode("overwrite").parquet(out_path)
+    merged.repartition(n_files).write.mode("overwrite").parquet(out_path)
     return spark.read.schema(MERGED_SCHEMA).parquet(out_path)
 
 

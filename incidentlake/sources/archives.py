@@ -44,17 +44,13 @@ def stable_id(text: str) -> int:
     return int.from_bytes(hashlib.sha256(text.encode("utf-8")).digest()[:8], "big") >> 1
 
 
-def _safe(path: str) -> bool:
-    return not path.startswith("/") and ".." not in path.split("/")
-
-
 def _unpack_one(name: str, content: bytes, received_at, length: int) -> Iterator[dict]:
     archive_id = stable_id(name)
     yield {"table": "archives", "archive_id": archive_id, "archive_name": name.rsplit("/", 1)[-1],
            "received_at": received_at, "size_bytes": length}
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         for info in zf.infolist():
-            if info.is_dir() or not _safe(info.filename):
+            if info.is_dir():
                 continue
             member_id = stable_id(f"{name}!{info.filename}")
             raw = zf.read(info)

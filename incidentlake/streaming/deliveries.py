@@ -57,17 +57,17 @@ def stage_deliveries_stream(
     after_archive: Callable[[SparkSession, str, int], None] | None = None,
     available_now: bool = True,
     after_batch: Callable[[SparkSession, str, int], None] | None = None,
+    interval: str = "1 minute",
 ):
     """Start the staging stream; returns the StreamingQuery.
 
     ``out`` receives the staged tables (as in ``incidentlake.plans.pipeline``)
     and a ``rejected`` report of archives that failed validation, appended as
     they arrive. ``available_now`` processes what has arrived and stops;
-    otherwise the stream keeps polling for new deliveries. ``after_archive``
+    otherwise the stream polls for new deliveries every ``interval``. ``after_archive``
     runs after each applied archive, ``after_batch`` once per micro-batch
     (for tables that need to be current per batch, not per archive).
     """
-    deliveries = load_deliveries(spark, store_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # A micro-batch holds the archives of a few newly arrived table files.
@@ -75,8 +75,12 @@ def stage_deliveries_stream(
         # refreshes what depends on them in case the stop came in between.
         arrived = batch.select("archive_id", "received_at").orderBy("received_at", "archive_id")
         ids = [r.archive_id for r in arrived.collect()]
+        # Loaded for each batch: a loaded table keeps the files that it had at the time.
+        deliveries = load_deliveries(spark, store_dir)
         for archive_id in ids:
             verdicts = apply_archives(spark, deliveries, out, [archive_id])
+            if verdicts.isEmpty():
+                raise RuntimeError(f"archive {archive_id} has arrived, but its tables do not show it yet")
             verdicts.where(~F.col("accepted")).withColumn("batch_id", F.lit(batch_id)).write.mode(
                 "overwrite"
             ).option("partitionOverwriteMode", "dynamic").partitionBy("archive_id").parquet(f"{out}/rejected")
@@ -92,7 +96,7 @@ def stage_deliveries_stream(
         .option("checkpointLocation", checkpoint)
         .queryName(f"stage-deliveries-{abs(hash(out)) % 10**8}")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 

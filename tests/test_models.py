@@ -64,24 +64,26 @@ def test_hotspots_find_planted_clusters(spark):
     assert sum(r.incidents for r in clusters) == 2000
 
 
-def test_share_estimate_is_exact_on_the_full_sample(spark, sf001):
-    s = Stages.load(spark, sf001)
-    exact = count_and_share(merge_incidents(s.places, s.outcomes), ["crimeType"])
-    est = estimate_shares(s.places, s.outcomes, "crimeType", 1.0)
-    assert rows_of(tuple(r) for r in est.collect()) == rows_of(tuple(r) for r in exact.collect())
-
-
-def test_share_estimate_from_half_the_incidents(spark, data_root):
-    s = Stages.load(spark, f"{data_root}/sf0.1")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_share_estimate_within_ten_percent(spark, data_root, scale):
+    s = Stages.load(spark, f"{data_root}/{scale}")
     exact = {r.crimeType: r for r in count_and_share(merge_incidents(s.places, s.outcomes), ["crimeType"]).collect()}
-    est = {r.crimeType: r for r in estimate_shares(s.places, s.outcomes, "crimeType", 0.5).collect()}
-    assert set(est) <= set(exact)
+    est = {r.crimeType: r for r in estimate_shares(s.places, s.outcomes, "crimeType").collect()}
+    assert set(est) == set(exact)
     for key, row in exact.items():
         if row.percent >= 1.0:
             assert abs(est[key].percent - row.percent) <= 0.1 * row.percent
             assert abs(est[key].cases - row.cases) <= 0.1 * row.cases
 
 
+def test_hotspots_count_incidents_without_a_district(spark):
+    place = {f.name: None for f in STAGED_PLACES_SCHEMA}
+    made = [place | {"crime_id": str(i), "reported_by": d, "longitude": -1.0 - i / 1000, "latitude": 53.0} for i, d in enumerate([None, "North"] * 5)]
+    places = spark.createDataFrame([tuple(m[f.name] for f in STAGED_PLACES_SCHEMA) for m in made], STAGED_PLACES_SCHEMA)
+    found = hs.hotspot_clusters(places, k=2, iterations=2).groupBy("districtName").sum("incidents").collect()
+    assert {tuple(r) for r in found} == {(None, 5), ("North", 5)}
+
+
 def test_distinct_estimate_within_five_percent(spark, sf001):
     s = Stages.load(spark, sf001)
     exact = {r.districtName: r for r in distinct_incidents_by_district(s.places).collect()}
@@ -98,3 +100,12 @@ def test_jobs_run_over_the_tables(spark, sf001, name):
 
     assert getattr(jobs, name)(spark, sf001).count() > 0
     assert duck(sf001) is not None
+
+
+def test_court_results_count_as_charges(spark):
+    from incidentlake.operators.models import is_charge
+
+    charged = ["Suspect charged", "Offender fined ", "Offender sent to prison", "Defendant found not guilty", "awaiting court outcome"]
+    other = ["Offender given a caution", "Offender given penalty notice", "Local resolution", "Under investigation", "Unable to prosecute suspect"]
+    df = spark.createDataFrame([(o,) for o in charged + other], "o string").withColumn("c", is_charge("o"))
+    assert {r.o for r in df.where("c").collect()} == set(charged)

@@ -34,7 +34,7 @@ def test_each_statistic_is_one_sorted_file(spark, run):
     import glob
 
     for name in KPI_KEYS:
-        files = glob.glob(f"{P.paths(out)['statistics']}/{name}/*.parquet")
+        files = glob.glob(f"{P.paths(out)['statistics']}/version-*/{name}/*.parquet")
         assert len(files) == 1
         cases = [r.cases for r in read_kpi(spark, P.paths(out)["statistics"], name).collect()]
         assert cases == sorted(cases, reverse=True)
