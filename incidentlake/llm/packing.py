@@ -10,6 +10,7 @@ underfull sequences, so that fuller ones fill up and the emptiest run empty.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -22,14 +23,15 @@ from incidentlake.llm.storage import stored
 
 SHARD_PIECES = 20_000
 _CACHED_WORDS = 300_000
+# A space with white space before it, and white space or the end of the text after it.
+_SPACE_IN_RUN = re.compile(r"\s (?:\s|\Z)")
 
 
 class _WordTokens:
     """Token ids of whole texts, as bytes, from the ids of their space-separated parts.
 
-    The tokenizer never joins characters across a single space that follows a
-    non-space, so the parts can be encoded apart. Texts with two spaces in a row
-    are encoded whole.
+    The tokenizer joins a space to what precedes it only inside a run of white
+    space, so the parts can be encoded apart. Texts with such a run are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -45,7 +47,7 @@ class _WordTokens:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def ids(self, texts: list[str]) -> list[bytes]:
-        parts = [[t] if "  " in t else [p if i == 0 else " " + p for i, p in enumerate(t.split(" "))] for t in texts]
+        parts = [[t] if _SPACE_IN_RUN.search(t) else [p if i == 0 else " " + p for i, p in enumerate(t.split(" "))] for t in texts]
         new = list({p for text in parts for p in text} - self.known.keys())
         if len(self.known) + len(new) > _CACHED_WORDS:
             self.known = {}

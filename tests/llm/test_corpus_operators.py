@@ -15,7 +15,7 @@ from incidentlake.llm.line_dedup import drop_repeated_lines
 from incidentlake.llm.lm_score import BACKOFF, lm_scores
 from incidentlake.llm.mixing import mix_plan, mixed
 from incidentlake.llm.near_duplicates import near_duplicates
-from incidentlake.llm.packing import best_fit, empty_bins, pack
+from incidentlake.llm.packing import _WordTokens, best_fit, empty_bins, pack
 from incidentlake.llm.quality import quality_rules
 from incidentlake.llm.toxicity import train
 from incidentlake.llm.vectors import vector_duplicates
@@ -192,6 +192,20 @@ def test_packing_fills_sequences_without_gaps(docs, rows):
         assert end <= 1024
 
 
+def test_word_wise_ids_are_those_of_the_whole_text():
+    words = _WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rng = random.Random(7)
+    pieces = [" ", " ", "\n", "\t", "\u3000", "\xa0", "a", "b", "'s", "1", ".", "é", "<|endoftext|>"]
+    texts = ["\u3000 \xa0 \xa0 a"] + ["".join(rng.choices(pieces, k=rng.randrange(9))) for _ in range(20_000)]
+    assert words.ids(texts) == words._encode(texts)
+
+
+def test_scores_do_not_depend_on_blocks(docs, monkeypatch):
+    whole = {r.doc_id: r.log_score for r in lm_scores(docs).collect()}
+    monkeypatch.setattr("incidentlake.llm.lm_score.BLOCK_CHARACTERS", 5000)
+    assert {r.doc_id: r.log_score for r in lm_scores(docs).collect()} == pytest.approx(whole)
+
+
 def test_local_search_keeps_items_and_capacity():
     sizes = np.random.default_rng(4).integers(1, 700, 3000)
     bins = best_fit(sizes, 1000)
