@@ -7,13 +7,13 @@ being scored, which would otherwise vouch for itself.
 
 Documents are dealt into blocks. A block asks for each of its n-grams once, so a
 word or pair that most documents share travels once per block. The requests,
-partitioned by the n-gram's hash, are the corpus count table; totals go back to
-the blocks that asked, only where other blocks have the n-gram as well.
+partitioned by ranges of the n-gram's hash, are the corpus count table; totals go back
+to the blocks that asked, only where other blocks have the n-gram as well.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,41 +40,58 @@ def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return words, offsets, pairs, np.repeat(np.arange(len(counts)), counts)
 
 
-def _requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the n-grams of each block, for the blocks of one partition."""
+def _packed(values: np.ndarray) -> bytes:
+    """An array as bytes, those of equal rank together: the high ones hardly differ and compress away."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(packed: Iterable[bytes], kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    parts = [np.frombuffer(p, np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for p in packed]
+    return np.concatenate([np.zeros(0, kind), *parts])
+
+
+def _requests(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the n-grams of each block, for the blocks of one partition: a row for each range of keys."""
     held: dict[int, list[pa.Array]] = {}
     for batch in batches:
         blocks = batch["block"].to_numpy()
         for block in np.unique(blocks):
             held.setdefault(int(block), []).append(batch["text"].filter(pa.array(blocks == block)))
+    limits = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
     while held:
         block, parts = held.popitem()
         words, _, pairs, _ = _ngrams(pa.concat_arrays(parts))
         keys, counts = np.unique(np.concatenate([words, pairs[pairs != 0]]), return_counts=True)
-        keys, counts = np.append(keys, np.uint64(_ALL_WORDS)), np.append(counts, len(words))
-        for at in range(0, len(keys), 500_000):
-            part = slice(at, at + 500_000)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[part].view(np.int64)), pa.array(np.full(len(keys[part]), block, np.int32)), pa.array(counts[part].astype(np.int64))],
-                ["key", "block", "n"],
-            )
-
-
-def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Corpus totals for each request whose n-gram other blocks have too; a partition holds all of a key's requests."""
-    parts = [(b["key"].to_numpy(), b["block"].to_numpy(), b["n"].to_numpy()) for b in batches if b.num_rows]
-    if not parts:
-        return
-    key, block, n = (np.concatenate(x) for x in zip(*parts, strict=True))
+        keys, counts = np.insert(keys, 0, _ALL_WORDS), np.insert(counts, 0, len(words))
+        edges = [0, *np.searchsorted(keys, limits).tolist(), len(keys)]
+        for number, (start, stop) in enumerate(zip(edges, edges[1:], strict=False)):
+            if stop > start:
+                row = [number], [block], [_packed(keys[start:stop])], [_packed(counts[start:stop])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(v, t) for v, t in zip(row, (pa.int32(), pa.int32(), pa.binary(), pa.binary()), strict=True)],
+                    ["range", "block", "keys", "counts"],
+                )
+
+
+def _answers(requests: pa.Table) -> pa.Table:
+    """Corpus totals of one range of keys, for each block: those of its n-grams that other blocks have too."""
+    blocks = requests["block"].to_numpy()
+    key, n = _unpacked(requests["keys"].to_pylist(), np.uint64), _unpacked(requests["counts"].to_pylist(), np.int64)
+    ends = np.cumsum([len(k) // 8 for k in requests["keys"].to_pylist()])
     order = np.argsort(key, kind="stable")
-    key, block, n = key[order], block[order], n[order]
-    first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-    total = np.repeat(np.add.reduceat(n, first), np.diff(np.append(first, len(key))))
+    first = np.flatnonzero(np.append(True, np.diff(key[order]) != 0))
+    total = np.empty_like(n)
+    total[order] = np.repeat(np.add.reduceat(n[order], first), np.diff(np.append(first, len(key))))
     shared = total > n
-    key, block, total = key[shared], block[shared], total[shared]
-    for at in range(0, len(key), 500_000):
-        part = slice(at, at + 500_000)
-        yield pa.RecordBatch.from_arrays([pa.array(block[part]), pa.array(key[part]), pa.array(total[part])], ["block", "key", "total"])
+    found = [(key[a:b][shared[a:b]], total[a:b][shared[a:b]]) for a, b in zip([0, *ends], ends, strict=False)]
+    return pa.table(
+        {
+            "block": pa.array(blocks),
+            "keys": pa.array([_packed(k) for k, _ in found], pa.binary()),
+            "totals": pa.array([_packed(t) for _, t in found], pa.binary()),
+        }
+    )
 
 
 def _elsewhere(keys: np.ndarray, text: np.ndarray, known: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -92,9 +109,9 @@ def _elsewhere(keys: np.ndarray, text: np.ndarray, known: np.ndarray, totals: np
 def _scored(documents: pa.Table, answers: pa.Table) -> pa.Table:
     """Scores of one block's documents."""
     words, offsets, pairs, text = _ngrams(documents["text"].combine_chunks())
-    known = answers["key"].to_numpy().view(np.uint64)
+    known, totals = _unpacked(answers["keys"].to_pylist(), np.uint64), _unpacked(answers["totals"].to_pylist(), np.int64)
     order = np.argsort(known)
-    known, totals = known[order], answers["total"].to_numpy()[order]
+    known, totals = known[order], totals[order]
     everything = totals[0] if len(known) and known[0] == _ALL_WORDS else len(words)
     counts = np.diff(offsets)
     alone = _elsewhere(words, text, known, totals)
@@ -132,8 +149,9 @@ def lm_scores(documents: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.pmod(F.xxhash64(id_col, text_col), F.lit(n_blocks)).cast("int").alias("block"),
     ).repartition("block")
     # The whole rows, so that Spark shuffles the documents once for both uses.
-    requests = blocks.mapInArrow(_requests, "key bigint, block int, n bigint")
-    answers = requests.repartition("key").mapInArrow(_answers, "block int, key bigint, total bigint")
+    ranges = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    requests = blocks.mapInArrow(lambda batches: _requests(batches, ranges), "range int, block int, keys binary, counts binary")
+    answers = requests.groupBy("range").applyInArrow(_answers, "block int, keys binary, totals binary")
     id_type = documents.schema[id_col].dataType.simpleString()
     scored = (
         blocks.groupBy("block")
