@@ -88,8 +88,8 @@ def staged_files(deliveries: Deliveries, kind: str, min_rows: int = MIN_KEYED_RO
     if current is None:
         current = current_data_files(deliveries, kind, accepted)
     files = current.where(F.col("kind") == kind).select("member_id", "source_month")
-    counts = keyed_row_counts(records.join(files.select("member_id"), "member_id", "left_semi"))
-    kept = counts.where(F.col("keyed_rows") >= min_rows).select("member_id")
+    # Counted before the join, so a huge file is combined where its rows are read.
+    kept = keyed_row_counts(records).where(F.col("keyed_rows") >= min_rows).select("member_id")
     return files.join(kept, "member_id", "left_semi")
 
 

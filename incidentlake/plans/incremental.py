@@ -1,9 +1,9 @@
-"""Staging deliveries one archive at a time, resumable after a stop.
+"""Staging newly arrived deliveries, resumable after a stop.
 
 The staged tables are a function of the set of archives seen so far: every
 month folder holds the current version of each of its files (latest arrival
-wins) among the accepted archives seen. Applying an archive therefore only
-rewrites the source months its accepted data files touch, recomputed from the
+wins) among the accepted archives seen. Applying archives therefore only
+rewrites the source months their accepted data files touch, recomputed from the
 seen archives, with dynamic partition overwrite. Spark writes the new month
 folders into a staging folder and moves them in on commit, so readers never
 see a half-written file, and a month is rewritten whole, so applying the same
@@ -11,8 +11,8 @@ archive twice gives the same result.
 
 Progress is a small table of applied archive ids under ``_progress``. An
 archive is recorded only after its months are written; after a stop, the run
-skips recorded archives and applies the rest, redoing at most the archive that
-was in flight.
+skips recorded archives and applies the rest together, so catching up reads the
+record tables as often for many archives as for one.
 
 A month whose every file is dropped after a re-delivery keeps one placeholder
 row with a NULL crime id, so that its old rows are replaced; readers of the
@@ -129,17 +129,16 @@ def pending_archives(spark: SparkSession, deliveries: Deliveries, out: str, limi
 
 def ingest_incrementally(spark: SparkSession, store_dir: str, out: str, max_archives: int | None = None,
                          min_rows: int = MIN_KEYED_ROWS) -> list[int]:
-    """Apply pending archives one at a time in arrival order; returns the ids applied.
+    """Apply the pending archives together; returns their ids in arrival order.
 
     ``max_archives`` bounds the work of one run; the next run carries on where
     this one stopped.
     """
     deliveries = load_deliveries(spark, store_dir)
-    done = []
-    for archive_id in pending_archives(spark, deliveries, out, max_archives):
-        apply_archives(spark, deliveries, out, [archive_id], min_rows)
-        done.append(archive_id)
-    return done
+    pending = pending_archives(spark, deliveries, out, max_archives)
+    if pending:
+        apply_archives(spark, deliveries, out, pending, min_rows)
+    return pending
 
 
 def resume_after_stop_job(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ fields bound by header name so that any column order works.
 
 One task holds one archive in memory (Spark's binaryFile limit is 2 GiB per
 file), which suits monthly deliveries; the member rows it emits stream out in
-Arrow batches. Member paths that are absolute or climb out of the archive with
-'..' are skipped.
+Arrow batches. Nothing is extracted to disk, so every member is kept, whatever
+its path. A CSV member that is not UTF-8 is read as Latin-1, which loses no byte.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import csv
 import datetime
 import hashlib
 import io
+import uuid
 import zipfile
 from collections.abc import Iterator
 
@@ -27,8 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentlake.schemas import HEADER_TO_COLUMN, OUTCOME_RECORD_COLUMNS, STREET_RECORD_COLUMNS
-from incidentlake.sinks.files import exists
-from incidentlake.sources.deliveries import Deliveries, load_deliveries
+from incidentlake.sinks.files import exists, remove_tree
+from incidentlake.sources.deliveries import Deliveries, load_deliveries, read_table, table_path
 
 # One output row per emitted item; `table` says which delivery table it feeds.
 _UNPACKED = (
@@ -44,6 +45,17 @@ def stable_id(text: str) -> int:
     return int.from_bytes(hashlib.sha256(text.encode("utf-8")).digest()[:8], "big") >> 1
 
 
+# The same id as stable_id(path), as a Spark expression.
+_PATH_ID = "shiftrightunsigned(cast(conv(substr(sha2(path, 256), 1, 16), 16, -10) as bigint), 1)"
+
+
+def _decoded(raw: bytes) -> str:
+    try:
+        return raw.decode("utf-8-sig")
+    except UnicodeDecodeError:
+        return raw.decode("latin-1")
+
+
 def _unpack_one(name: str, content: bytes, received_at, length: int) -> Iterator[dict]:
     archive_id = stable_id(name)
     yield {"table": "archives", "archive_id": archive_id, "archive_name": name.rsplit("/", 1)[-1],
@@ -56,7 +68,7 @@ def _unpack_one(name: str, content: bytes, received_at, length: int) -> Iterator
             raw = zf.read(info)
             header = None
             is_csv = info.filename.endswith(".csv")
-            text = raw.decode("utf-8-sig", errors="replace") if is_csv else None
+            text = _decoded(raw) if is_csv else None
             if is_csv:
                 header = text.split("\n", 1)[0].rstrip("\r")
             yield {"table": "archive_members", "archive_id": archive_id, "member_id": member_id,
@@ -110,34 +122,32 @@ def _arrow_schema() -> pa.Schema:
 
 
 def unpack_archives(spark: SparkSession, archive_glob: str, store_dir: str) -> Deliveries:
-    """Unpack the ZIP archives matching ``archive_glob`` into a delivery store.
-
-    The archives are opened once: the unpacked rows are written partitioned by
-    the table they feed, then each table is written in the layout that
-    ``load_deliveries`` reads. Returns the stored tables.
+    """Add the ZIP archives matching ``archive_glob`` to the delivery store at ``store_dir``.
+
+    The store is created by the first call. Archives that it already holds are
+    skipped, and a call that was stopped halfway can be repeated. The archives are
+    opened once: the unpacked rows are written partitioned by the table they feed,
+    then appended to the tables that ``load_deliveries`` reads. The ``archives``
+    table comes last, so whoever sees an archive also sees its members and rows.
+    Returns the stored tables.
     """
-    store_dir = store_dir.rstrip("/")
-    unpacked = f"{store_dir}/_unpacked"
+    unpacked = f"{store_dir.rstrip('/')}/_unpacked-{uuid.uuid4().hex[:12]}"
     raw = spark.read.format("binaryFile").load(archive_glob).select("path", "modificationTime", "length", "content")
-    raw.mapInArrow(_unpack_batches, _UNPACKED).write.mode("overwrite").partitionBy("table").parquet(unpacked)
-
-    def part(table: str) -> DataFrame:
-        return spark.read.parquet(f"{unpacked}/table={table}")
-
-    part("archives").select("archive_id", "archive_name", "received_at", "size_bytes").write.mode(
-        "overwrite").parquet(f"{store_dir}/archives.parquet")
-    part("archive_members").select(
-        "member_id", "archive_id", "member_path", "size_bytes", "header_line", "modified_at"
-    ).write.mode("overwrite").parquet(f"{store_dir}/archive_members.parquet")
-    for table, cols in (("street_records", STREET_RECORD_COLUMNS), ("outcome_records", OUTCOME_RECORD_COLUMNS)):
-        src = part(table) if _has_part(spark, unpacked, table) else None
-        if src is None:
-            out = spark.createDataFrame([], "member_id bigint, " + ", ".join(f"{c} string" for c in cols))
-        else:
-            out = src.select("member_id", *[F.col(f"f_{c}").alias(c) for c in cols])
-        out.write.mode("overwrite").parquet(f"{store_dir}/{table}.parquet")
+    if exists(spark, table_path(store_dir, "archives")):
+        known = read_table(spark, store_dir, "archives").select("archive_id")
+        raw = raw.join(known, F.expr(_PATH_ID) == known["archive_id"], "left_anti")
+    raw.mapInArrow(_unpack_batches, _UNPACKED).write.partitionBy("table").parquet(unpacked)
+    rows = spark.read.schema(_UNPACKED).parquet(unpacked)
+    for table, columns, key in (
+        ("street_records", {c: f"f_{c}" for c in STREET_RECORD_COLUMNS}, "member_id"),
+        ("outcome_records", {c: f"f_{c}" for c in OUTCOME_RECORD_COLUMNS}, "member_id"),
+        ("archive_members", {c: c for c in ("archive_id", "member_path", "size_bytes", "header_line", "modified_at")}, "member_id"),
+        ("archives", {c: c for c in ("archive_name", "received_at", "size_bytes")}, "archive_id"),
+    ):
+        new = rows.where(F.col("table") == table).select(key, *[F.col(c).alias(name) for name, c in columns.items()])
+        if exists(spark, table_path(store_dir, table)):
+            # A stopped call may have left some tables ahead of the others.
+            new = new.join(read_table(spark, store_dir, table).select(key).distinct(), key, "left_anti")
+        new.write.mode("append").parquet(table_path(store_dir, table))
+    remove_tree(spark, unpacked)
     return load_deliveries(spark, store_dir)
-
-
-def _has_part(spark: SparkSession, unpacked: str, table: str) -> bool:
-    return exists(spark, f"{unpacked}/table={table}")

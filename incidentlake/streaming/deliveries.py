@@ -2,8 +2,8 @@
 
 New deliveries show up as new files of the ``archives`` table. A file-source
 stream over that table yields the newly arrived archives in micro-batches; each
-batch applies its archives to the staged tables in arrival order (latest
-received_at last, ties by archive id) with ``apply_archives``, which rewrites
+batch applies its archives to the staged tables with ``apply_archives``, together or,
+for a statistic after each archive, in arrival order. That rewrites
 only the source months they touch and retracts the rows of replaced file
 versions by rewriting those months whole.
 
@@ -77,15 +77,17 @@ def stage_deliveries_stream(
         ids = [r.archive_id for r in arrived.collect()]
         # Loaded for each batch: a loaded table keeps the files that it had at the time.
         deliveries = load_deliveries(spark, store_dir)
-        for archive_id in ids:
-            verdicts = apply_archives(spark, deliveries, out, [archive_id])
-            if verdicts.isEmpty():
-                raise RuntimeError(f"archive {archive_id} has arrived, but its tables do not show it yet")
+        # Archives are applied together unless something wants the state after each of them.
+        for step in [[i] for i in ids] if after_archive is not None else [ids] if ids else []:
+            verdicts = apply_archives(spark, deliveries, out, step)
+            missing = set(step) - {r.archive_id for r in verdicts.select("archive_id").collect()}
+            if missing:
+                raise RuntimeError(f"archives {sorted(missing)} have arrived, but their tables do not show them yet")
             verdicts.where(~F.col("accepted")).withColumn("batch_id", F.lit(batch_id)).write.mode(
                 "overwrite"
             ).option("partitionOverwriteMode", "dynamic").partitionBy("archive_id").parquet(f"{out}/rejected")
             if after_archive is not None:
-                after_archive(spark, out, archive_id)
+                after_archive(spark, out, step[0])
         if after_batch is not None and ids:
             after_batch(spark, out, batch_id)
         log.info("batch %s applied archives %s", batch_id, ids)

@@ -29,7 +29,7 @@ def test_stop_in_the_middle_of_a_write(spark, sf001, tmp_path, monkeypatch):
 
     def failing(df, path, dynamic=False):
         calls["n"] += 1
-        if calls["n"] == 4:
+        if calls["n"] == 2:
             raise RuntimeError("stopped while writing")
         return real(df, path, dynamic)
 

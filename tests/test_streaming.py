@@ -1,24 +1,24 @@
 """The staging stream: the final staged rows equal the batch ingest, also after restarts."""
 
+import zipfile
+
 import pytest
 
 from helpers import assert_same_rows, duck
 from incidentlake.plans import reference_sql as R
 from incidentlake.plans.pipeline import paths
 from incidentlake.sinks.tables import read_merged, read_staged_places
+from incidentlake.sources.archives import unpack_archives
 from incidentlake.streaming import deliveries as S
 
 
 def test_stream_stages_every_delivery_and_restarts_cleanly(spark, sf001, tmp_path, monkeypatch):
     out, ckpt = str(tmp_path / "run"), str(tmp_path / "ckpt")
     real = S.apply_archives
-    calls = {"n": 0}
 
     def failing(*args, **kwargs):
-        calls["n"] += 1
-        if calls["n"] == 3:
-            raise RuntimeError("executor lost")
-        return real(*args, **kwargs)
+        real(*args, **kwargs)
+        raise RuntimeError("stopped after staging, before the batch is committed")
 
     monkeypatch.setattr(S, "apply_archives", failing)
     with pytest.raises(Exception):
@@ -36,3 +36,33 @@ def test_stream_stages_every_delivery_and_restarts_cleanly(spark, sf001, tmp_pat
 def test_monthly_district_counts(spark, sf001):
     assert_same_rows(S.stream_monthly_district_counts_job(spark, sf001), duck(sf001),
                      R.STREAM_MONTHLY_DISTRICT_COUNTS_SQL)
+
+
+def test_archives_that_arrive_later_are_staged(spark, tmp_path):
+    """One archive before the stream starts, one while it runs and one before a restart."""
+    store, out, ckpt = (str(tmp_path / name) for name in ("store", "run", "ckpt"))
+
+    def deliver(month):
+        # Made-up incidents; the note brings the archive to the size of a whole download.
+        lines = ["Crime ID,Month,Reported by,Longitude,Latitude,Crime type,Last outcome category"]
+        lines += [f"{month}-{i},{month},North,-1.5,53.1,Theft,Under investigation" for i in range(3)]
+        with zipfile.ZipFile(tmp_path / f"{month}.zip", "w", zipfile.ZIP_STORED) as archive:
+            archive.writestr(f"{month}/{month}-north-street.csv", "\n".join(lines))
+            archive.writestr(f"{month}/{month}-north-outcomes.csv", f"Crime ID,Month,Outcome type\n{month}-0,{month},Charged\n{month}-1,{month},Charged\n")
+            archive.writestr(f"{month}/notes.txt", "-" * 1_100_000)
+        # Archives that the store already holds match the pattern, too.
+        return unpack_archives(spark, str(tmp_path / "*.zip"), store)
+
+    deliver("2022-01")
+    query = S.stage_deliveries_stream(spark, store, out, ckpt, available_now=False, interval="1 second", after_batch=S.refresh_merged)
+    try:
+        query.processAllAvailable()
+        deliver("2022-02")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert deliver("2022-03").street_records.count() == 9
+    S.run_until_caught_up(spark, store, out, ckpt, after_batch=S.refresh_merged)
+    expected = [f"2022-0{m}-{i}" for m in (1, 2, 3) for i in range(3)]
+    assert sorted(r.crime_id for r in read_staged_places(spark, paths(out)["places"]).collect()) == expected
+    assert sorted(r.crimeId for r in read_merged(spark, paths(out)["merged"]).collect()) == expected
