@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from incidentlake.llm.storage import stored
 
 SHARD_PIECES = 20_000
-_CACHED_WORDS = 300_000
+_CACHED_CHARACTERS = 8_000_000
 # A space with white space before it, and white space or the end of the text after it.
 _SPACE_IN_RUN = re.compile(r"\s (?:\s|\Z)")
 
@@ -41,18 +41,36 @@ class _WordTokens:
         self.tokenizer = Tokenizer.from_file(path)
         # The names of special tokens inside a text are ordinary text.
         self.tokenizer.encode_special_tokens = True
+        # Byte-level tokens write a space as "Ġ".
+        self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
         self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_spaced(self, parts: list[str]) -> list[bytes]:
+        """Ids of parts that begin with their only space: encoded as one text, cut at the tokens that begin with a space."""
+        joined = "".join(parts)
+        if not parts or _SPACE_IN_RUN.search(joined):
+            return self._encode(parts)
+        (whole,) = self._encode([joined])
+        cuts = (4 * np.flatnonzero(self.opens[np.frombuffer(whole, "<u4")])).tolist()
+        return [whole[a:b] for a, b in zip(cuts, [*cuts[1:], len(whole)], strict=True)]
 
     def ids(self, texts: list[str]) -> list[bytes]:
-        parts = [[t] if _SPACE_IN_RUN.search(t) else [p if i == 0 else " " + p for i, p in enumerate(t.split(" "))] for t in texts]
-        new = list({p for text in parts for p in text} - self.known.keys())
-        if len(self.known) + len(new) > _CACHED_WORDS:
-            self.known = {}
-            new = list({p for text in parts for p in text})
-        self.known.update(zip(new, self._encode(new), strict=True))
+        # A NUL before each space marks the cuts; a text that has one of its own is not cut.
+        parts = [[t] if "\0" in t or _SPACE_IN_RUN.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
+        needed = set().union(*parts)
+        new = needed - self.known.keys()
+        if self.held + sum(map(len, new)) > _CACHED_CHARACTERS:
+            self.known, self.held, new = {}, 0, needed
+        self.held += sum(map(len, new))
+        spaced = [p for p in new if p.startswith(" ") and " " not in p[1:]]
+        others = list(new.difference(spaced))
+        self.known.update(zip(others, self._encode(others), strict=True))
+        self.known.update(zip(spaced, self._encode_spaced(spaced), strict=True))
         return [b"".join(map(self.known.__getitem__, text)) for text in parts]
 
 
