@@ -12,6 +12,7 @@ from __future__ import annotations
 import csv
 import html
 import re
+from collections import defaultdict
 from importlib.resources import files
 
 import numpy as np
@@ -43,6 +44,27 @@ _INLINE = {
     "mark", "q", "ruby", "rt", "rp", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+# Elements that may stand in a page's head; any other start tag, and text, ends the head.
+_HEAD_PARTS = {"base", "link", "meta", "title", "noscript", "style", "script", "template"}
+_CELLS = ("table", "td", "th", "caption")
+_LISTS = ("ul", "ol", "menu", "dir", *_CELLS)
+_TERMS = ("dl", *_CELLS)
+_ROW_GROUPS = (("tbody", "thead", "tfoot", "tr", "caption"), ("table",))
+# End tags that HTML lets authors leave out: the open elements that a start tag ends, and those whose outside it does not reach.
+_ENDED_BY = {
+    "li": (("li",), _LISTS), "dt": (("dt", "dd"), _TERMS), "dd": (("dt", "dd"), _TERMS),
+    "td": (("td", "th", "caption"), ("table", "tr")), "th": (("td", "th", "caption"), ("table", "tr")),
+    "tr": (("tr", "caption"), ("table",)), "tbody": _ROW_GROUPS, "thead": _ROW_GROUPS, "tfoot": _ROW_GROUPS, "body": (("head",), ()),
+}
+_ENDS_PARAGRAPH = {
+    "address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt", "fieldset", "figcaption", "figure",
+    "footer", "form", "header", "hgroup", "hr", "li", "main", "menu", "nav", "ol", "p", "pre", "search", "section", "summary", "table", "ul", *_HEADINGS,
+}
+# Elements whose outside an end tag does not reach. Other end tags end whatever is open inside their element.
+_END_WITHIN = {
+    "p": (*_CELLS, "button"), "div": _CELLS, "li": _LISTS, "dt": _TERMS, "dd": _TERMS,
+    "td": ("table",), "th": ("table",), "tr": ("table",), "tbody": ("table",), "thead": ("table",), "tfoot": ("table",),
+}
 _SPACE = re.compile(r"\s+")
 
 
@@ -57,13 +79,38 @@ class _Blocks:
     def __init__(self):
         self.rows: list[tuple] = []
         self.open: list[tuple[str, int, int, int, int, int]] = []  # tag, article, frame, named frame, silent, heading
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where in ``open`` each tag stands
         self.parts: list[tuple[str, bool]] = []
         self.links = 0
 
     def state(self) -> tuple[int, int, int, int, int]:
         return self.open[-1][1:] if self.open else (0, 0, 0, 0, 0)
 
+    def last(self, tags: tuple[str, ...]) -> int:
+        """Place of the innermost open element of these tags, or -1."""
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=-1)
+
+    def close(self, place: int) -> None:
+        """Ends the element at a place and all inside it."""
+        while len(self.open) > place:
+            self.places[self.open.pop()[0]].pop()
+
+    def close_implied(self, tag: str) -> None:
+        """Ends the open elements whose end tags may be missing before this start tag."""
+        if tag not in _HEAD_PARTS and self.open and self.open[-1][0] == "head":
+            self.close(len(self.open) - 1)
+        if tag in _ENDS_PARAGRAPH and self.places.get("p") and (place := self.last(("p",))) > self.last(_END_WITHIN["p"]):
+            self.close(place)
+        if tag in _ENDED_BY:
+            ended, within = _ENDED_BY[tag]
+            outer = self.last(within)
+            inside = [self.places[t][-1] for t in ended if self.places.get(t) and self.places[t][-1] > outer]
+            if inside:
+                self.close(min(inside))
+
     def text(self, text: str) -> None:
+        if self.open and self.open[-1][0] == "head" and text.strip():
+            self.close(len(self.open) - 1)
         if text and not self.state()[3]:
             self.parts.append((text, self.links > 0))
 
@@ -83,12 +130,11 @@ class _Blocks:
         if tag not in _INLINE:
             self.flush()
             self.links = 0 if tag != "a" else self.links
+        self.close_implied(tag)
         if tag in _VOID or attributes.endswith("/") and tag in ("path", "use"):
             if tag == "br":
                 self.text(" ")
             return
-        if tag in ("p", "li") and self.open and self.open[-1][0] == tag:
-            self.open.pop()
         article, frame, named, silent, heading = self.state()
         names = _names(attributes) if attributes else set()
         # The header of an article holds its title; any other header frames the page.
@@ -97,6 +143,7 @@ class _Blocks:
             named |= not names.isdisjoint(_FRAME_NAMES)
         silent |= tag in _SILENT or bool(attributes and _HIDDEN.search(attributes))
         if tag not in _INLINE or silent != self.state()[3] or named != self.state()[2]:
+            self.places[tag].append(len(self.open))
             self.open.append((tag, int(article or tag in _ARTICLES), int(frame), int(named), int(silent), int(heading or tag in _HEADINGS)))
 
     def end(self, tag: str) -> None:
@@ -104,12 +151,9 @@ class _Blocks:
             self.links = max(0, self.links - 1)
         if tag not in _INLINE:
             self.flush()
-        for i in range(len(self.open) - 1, max(-1, len(self.open) - 60), -1):
-            if self.open[i][0] == tag:
-                if tag in _INLINE and i < len(self.open) - 1:
-                    return
-                del self.open[i:]
-                return
+        place = self.last((tag,))
+        if place > self.last(_END_WITHIN.get(tag, ())) and (tag not in _INLINE or place == len(self.open) - 1):
+            self.close(place)
 
 
 def page_blocks(page: str | None) -> list[tuple]:

@@ -240,3 +240,25 @@ def test_page_frames_are_left_out():
     <p>{long}<p>Short.</p><div id="comments">{long}</div></article><footer>{long}"""
     assert main_text(page, trained_tree()) == "\n\n".join(["A & B", long.strip(), "Short."])
     assert main_text(None, trained_tree()) == ""
+
+
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<aside><table>" + "<tr><td>cell<td>cell" * 30 + "</table></aside>",
+        "<nav><ul>" + "<li><p>item" * 30 + "</ul></nav>",
+        "<aside><dl>" + "<dt>term<dd><p>meaning" * 40 + "</dl></aside>",
+        "<aside>" + "<div>" * 90 + "deep</aside>",
+    ],
+)
+def test_frames_end_after_elements_without_end_tags(frame):
+    long = ("word " * 40).strip()
+    page = f"<body>{frame}<article><h1>Title</h1><p>{long}</article>"
+    assert main_text(page, trained_tree()) == f"Title\n\n{long}"
+
+
+@pytest.mark.parametrize("start", ["<body>", "", "<body class=page>"])
+def test_a_head_without_end_tag_ends_at_the_page_text(start):
+    long = ("word " * 40).strip()
+    page = f"<html><head><meta charset=utf-8><title>Name</title><style>p {{}}</style>\n{start}<article><p>{long}</article>"
+    assert main_text(page, trained_tree()) == long
