@@ -3,8 +3,10 @@
 A page is cut into blocks at block-level tags. Each block is described by its number
 of words and its link density, those of its neighbours, and where it stands: inside an
 article, inside a frame element such as ``nav`` or ``footer``, or inside an element whose
-class or id names a frame, such as an advert or comments. A small decision tree, trained
-on the labelled blocks of ``html_blocks.csv``, picks the blocks of the main text.
+class or id names a frame, such as an advert or comments. Such a name may also belong to
+a mere wrapper of the main text ("content-sidebar-wrap"); where the page's long unlinked
+blocks stand tells the two apart. A small decision tree, trained on the labelled blocks of
+``html_blocks.csv``, picks the blocks of the main text.
 """
 
 from __future__ import annotations
@@ -66,6 +68,13 @@ _END_WITHIN = {
     "td": ("table",), "th": ("table",), "tr": ("table",), "tbody": ("table",), "thead": ("table",), "tfoot": ("table",),
 }
 _SPACE = re.compile(r"\s+")
+# Blocks of running text: at least so many words, at most so many percent of them in links.
+_RUNNING_WORDS = 20
+_RUNNING_LINKS = 33
+# Running text of a notice, which may stand before the main text.
+_NOTICE_WORDS = 40
+# Running text from which an element without main, article or h1 can be the page's main part.
+_MAIN_WORDS = 150
 
 
 def _names(attributes: str) -> set[str]:
@@ -78,7 +87,9 @@ class _Blocks:
 
     def __init__(self):
         self.rows: list[tuple] = []
-        self.open: list[tuple[str, int, int, int, int, int]] = []  # tag, article, frame, named frame, silent, heading
+        self.open: list[tuple[str, int, int, int, int, int]] = []  # tag, article, frame, naming element, silent, heading
+        # Elements named like a frame, from 1 on: the one around it, blocks before it, and whether a main, or an article or h1, stands in it.
+        self.naming: list[list] = [[0, 0, False, False]]
         self.places: defaultdict[str, list[int]] = defaultdict(list)  # where in ``open`` each tag stands
         self.parts: list[tuple[str, bool]] = []
         self.links = 0
@@ -139,8 +150,15 @@ class _Blocks:
         names = _names(attributes) if attributes else set()
         # The header of an article holds its title; any other header frames the page.
         frame |= tag in _FRAMES or tag == "header" and not article
-        if tag not in ("html", "body", *_ARTICLES):
-            named |= not names.isdisjoint(_FRAME_NAMES)
+        framing = not names.isdisjoint(_FRAME_NAMES)
+        if tag == "main" or tag == "h1" or tag == "article" and not framing:
+            around = named
+            while around:
+                self.naming[around][2 if tag == "main" else 3] = True
+                around = self.naming[around][0]
+        elif framing and tag not in ("html", "body", "article"):
+            self.naming.append([named, len(self.rows), False, False])
+            named = len(self.naming) - 1
         silent |= tag in _SILENT or bool(attributes and _HIDDEN.search(attributes))
         if tag not in _INLINE or silent != self.state()[3] or named != self.state()[2]:
             self.places[tag].append(len(self.open))
@@ -155,6 +173,27 @@ class _Blocks:
         if place > self.last(_END_WITHIN.get(tag, ())) and (tag not in _INLINE or place == len(self.open) - 1):
             self.close(place)
 
+    def finished(self) -> list[tuple]:
+        """The blocks, with 1 for those in an element that is named like a frame and is one, not a wrapper of the main text."""
+        if len(self.naming) == 1:
+            return self.rows
+        running = [n if n >= _RUNNING_WORDS and links <= _RUNNING_LINKS and not frame else 0 for _, n, links, _, frame, _, _ in self.rows]
+        own = [0] * len(self.naming)
+        for row, n in zip(self.rows, running, strict=True):
+            own[row[5]] += n
+        inside = own.copy()
+        for i in range(len(own) - 1, 0, -1):
+            inside[self.naming[i][0]] += inside[i]
+        frames, outside, before, at = [False], own[0], 0, 0
+        for i, (around, start, has_main, has_article) in enumerate(self.naming[1:], 1):
+            for row, n in zip(self.rows[at:start], running[at:start], strict=True):
+                before += 0 if frames[row[5]] else n
+            at = start
+            most = inside[i] >= outside and (before <= _NOTICE_WORDS if has_article else before == 0 and inside[i] >= _MAIN_WORDS)
+            frames.append(frames[around] or not (has_main or most and inside[i] > 0))
+            outside += 0 if frames[i] else own[i]
+        return [(*row[:5], int(frames[row[5]]), row[6]) for row in self.rows]
+
 
 def page_blocks(page: str | None) -> list[tuple]:
     """Blocks (text, words, link percent, in article, in frame, in named frame, heading) of a page."""
@@ -176,7 +215,7 @@ def page_blocks(page: str | None) -> list[tuple]:
             blocks.end(tag)
     blocks.text(page[at:])
     blocks.flush()
-    return blocks.rows
+    return blocks.finished()
 
 
 def _features(rows: list[tuple]) -> np.ndarray:
@@ -186,7 +225,7 @@ def _features(rows: list[tuple]) -> np.ndarray:
     return np.column_stack([table[:, :2], around[:-2], around[2:], table[:, 2:]])
 
 
-def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 5):
+def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 12):
     """Decision tree by Gini impurity: a bool, or (feature, limit, tree up to the limit, tree above it)."""
     if depth == 0 or y.all() or not y.any():
         return bool(y.mean() >= 0.5)

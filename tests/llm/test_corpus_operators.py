@@ -262,3 +262,28 @@ def test_a_head_without_end_tag_ends_at_the_page_text(start):
     long = ("word " * 40).strip()
     page = f"<html><head><meta charset=utf-8><title>Name</title><style>p {{}}</style>\n{start}<article><p>{long}</article>"
     assert main_text(page, trained_tree()) == long
+
+
+@pytest.mark.parametrize(
+    "wrapped",
+    [
+        '<div class="content-sidebar-wrap"><article>{}</article><div class="sidebar"><p>{}</div></div>',
+        '<div class="site no-sidebar"><main>{}</main><div class="widget">{}</div></div>',
+        '<main><div class="content-sidebar-wrap"><div>{}</div><div class="sidebar">{}</div></div></main>',
+        '<div class="site no-sidebar"><div class="content-sidebar-wrap"><div class="sidebar">{1}</div><div>{0}</div></div></div>',
+        '<article>{}</article><div id="comments"><article class="comment"><p>{}</article></div>',
+        '<div>{}</div><div class="related"><article><p>{}</article></div>',
+    ],
+)
+def test_wrappers_named_after_a_frame_keep_the_main_text(wrapped):
+    paragraphs = [" ".join([w] * 60) for w in ("one", "two", "three")]
+    page = "<body>" + wrapped.format("<h1>The title</h1><p>" + "<p>".join(paragraphs), "aside " * 50)
+    assert main_text(page, trained_tree()) == "\n\n".join(["The title", *paragraphs])
+
+
+def test_unlinked_lines_around_the_main_text_are_left_out():
+    # The names, comment and notice are made up.
+    paragraphs = [" ".join([w] * 60) for w in ("one", "two", "three")]
+    after = ['<a href="/more">' + "another story " * 12 + "</a>", "Anna K.", "I agree with this " * 7, "Reply", "Copyright Example Ltd. All rights reserved."]
+    page = "<body><div><h1>The long title</h1><p>" + "<p>".join(paragraphs) + "</div>" + "".join(f"<div>{t}</div>" for t in after)
+    assert main_text(page, trained_tree()) == "\n\n".join(["The long title", *paragraphs])
