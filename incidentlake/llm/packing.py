@@ -3,12 +3,13 @@
 Documents are tokenised once; each distinct word of a batch is encoded once.
 Pieces of full length are sequences of their own. The others are dealt at random
 into shards, and each shard is packed by best fit and then improved by local
-search: documents move, or change places one for one and two for one, between
-underfull sequences, so that fuller ones fill up and the emptiest run empty.
+search: documents move or change places, up to two for two, between any two underfull
+sequences, so that fuller ones fill up and the emptiest run empty.
 """
 
 from __future__ import annotations
 
+import heapq
 import os
 import re
 import zlib
@@ -126,81 +127,104 @@ def best_fit(sizes: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
+def _sums(items: list[int], sizes: list[int]) -> dict[int, tuple[int, ...]]:
+    """Every total size of none, one or two of the items, with items that make it up."""
+    by_size: dict[int, list[int]] = {}
+    for item in items:
+        by_size.setdefault(sizes[item], []).append(item)
+    found: dict[int, tuple[int, ...]] = {0: ()} | {size: (same[0],) for size, same in by_size.items()}
+    kinds = list(by_size.items())
+    for i, (size, same) in enumerate(kinds):
+        if len(same) > 1:
+            found.setdefault(2 * size, (same[0], same[1]))
+        for other, others in kinds[i + 1 :]:
+            found.setdefault(size + other, (same[0], others[0]))
+    return found
+
+
+class _Exchanges:
+    """Bins that give each other up to two items for up to two smaller ones, or for none.
+
+    Every exchange raises the sum of squared fills, so their number is finite.
+    """
+
+    def __init__(self, bins: list[list[int]], sizes: np.ndarray, capacity: int):
+        self.sizes, self.capacity = sizes.tolist(), capacity
+        self.bins = [list(b) for b in bins]
+        self.fill = [sum(self.sizes[i] for i in b) for b in self.bins]
+        self.sums: list[dict[int, tuple[int, ...]]] = [{}] * len(bins)
+        self.version = [0] * len(bins)
+        # For each sum, a heap of the bins that can give it, the emptiest first; and at most that bin's fill.
+        self.givers: list[list[tuple[int, int, int]]] = [[] for _ in range(capacity + 1)]
+        self.least = np.full(capacity + 1, 2 * capacity + 1)
+        self.gains = np.arange(1, capacity + 1)
+        for b in range(len(bins)):
+            self.offer(b)
+
+    def offer(self, b: int) -> None:
+        """Makes the present contents of a bin known to the others; full bins never give."""
+        self.version[b] += 1
+        self.sums[b] = {}
+        if 0 < self.fill[b] < self.capacity:
+            self.sums[b] = _sums(self.bins[b], self.sizes)
+            for total in self.sums[b]:
+                heapq.heappush(self.givers[total], (self.fill[b], b, self.version[b]))
+                if self.fill[b] < self.least[total]:
+                    self.least[total] = self.fill[b]
+
+    def emptiest_giver(self, total: int) -> int:
+        """The emptiest bin that can give this sum, or -1."""
+        heap = self.givers[total]
+        while heap and self.version[heap[0][1]] != heap[0][2]:
+            heapq.heappop(heap)
+        self.least[total] = heap[0][0] if heap else 2 * self.capacity + 1
+        return heap[0][1] if heap else -1
+
+    def fill_up(self, b: int) -> int:
+        """Makes the exchange that fills a bin most. Returns the other bin, or -1 if none raises the squared fills."""
+        self.version[b] += 1  # it does not give to itself
+        room, best = self.capacity - self.fill[b], (0, 0, -1)
+        for given in self.sums[b]:
+            while best[0] < room:
+                rises = self.gains[best[0] : room] > self.least[given + best[0] + 1 : given + room + 1] - self.fill[b]
+                if not rises.any():
+                    break
+                gain = room - int(rises[::-1].argmax())
+                known = self.least[given + gain]
+                other = self.emptiest_giver(given + gain)
+                if self.least[given + gain] == known:
+                    best = (gain, given, other)
+        gain, given, other = best
+        if other >= 0:
+            out, into = self.sums[b][given], self.sums[other][given + gain]
+            self.bins[b] = [i for i in self.bins[b] if i not in out] + list(into)
+            self.bins[other] = [i for i in self.bins[other] if i not in into] + list(out)
+            self.fill[b] += gain
+            self.fill[other] -= gain
+            self.offer(other)
+        self.offer(b)
+        return other
+
+
 def empty_bins(bins: list[list[int]], sizes: np.ndarray, capacity: int) -> list[list[int]]:
-    """Local search: empties the least filled bins while exchanges with the others allow it.
+    """Local search: exchanges between any two underfull bins fill the fuller ones until others run empty.
 
-    Each step puts a larger item in place of a smaller one, or of two, or into free
-    room, in a bin that stays within capacity. This always raises the sum of squared
-    fills, so the search ends; it stops at the first bin that cannot be emptied.
+    It goes on until no exchange of up to two items for up to two raises the sum of
+    squared fills, or until no fewer bins could hold the items.
     """
-    sizes = sizes.astype(np.int64)
-    fill = np.array([sizes[b].sum() for b in bins], np.int64)
-    where = np.empty(len(sizes), np.int64)
-    for i, b in enumerate(bins):
-        where[b] = i
-    lower = -(-int(sizes.sum()) // capacity)
-    alive = len(bins)
-    for source in np.argsort(fill, kind="stable").tolist():
-        if alive <= lower:
-            break
-        before = where.copy(), fill.copy()
-        closed = fill == 0
-        closed[source] = True
-        while fill[source]:
-            items = np.flatnonzero(where == source)
-            room = np.where(closed, -1, capacity - fill)
-            item = int(items[sizes[items].argmax()])
-            size = int(sizes[item])
-            target = np.where(room >= size, room, capacity + 1).argmin()
-            if room[target] >= size:
-                _move(where, fill, sizes, item, target)
-                continue
-            if not _exchange(where, fill, sizes, room, source, items):
-                break
-        if fill[source]:
-            where, fill = before
-            break
-        alive -= 1
-    order = np.argsort(where, kind="stable")
-    return [b.tolist() for b in np.split(order, np.flatnonzero(np.diff(where[order])) + 1)] if len(order) else []
-
-
-def _move(where: np.ndarray, fill: np.ndarray, sizes: np.ndarray, item: int, target: int) -> None:
-    fill[where[item]] -= sizes[item]
-    fill[target] += sizes[item]
-    where[item] = target
-
-
-def _exchange(where, fill, sizes, room, source: int, items: np.ndarray) -> bool:
-    """The exchange that takes most out of ``source``; False if none takes anything."""
-    best = (0, -1, ())
-    open_items = np.flatnonzero(room[where] > 0)
-    limit = room[where[open_items]]
-    for item in items.tolist():
-        gain = sizes[item] - sizes[open_items]
-        gain = np.where((gain > 0) & (gain <= limit), gain, 0)
-        if len(gain) and gain.max() > best[0]:
-            at = int(gain.argmax())
-            best = (int(gain[at]), item, (int(open_items[at]),))
-    if best[1] < 0:
-        order = open_items[np.argsort(where[open_items], kind="stable")]
-        first, second = order[:-1], order[1:]
-        together = where[first] == where[second]
-        first, second = first[together], second[together]
-        pair, limit = sizes[first] + sizes[second], room[where[first]]
-        for item in items.tolist():
-            gain = sizes[item] - pair
-            gain = np.where((gain > 0) & (gain <= limit), gain, 0)
-            if len(gain) and gain.max() > best[0]:
-                at = int(gain.argmax())
-                best = (int(gain[at]), item, (int(first[at]), int(second[at])))
-    if best[1] < 0:
-        return False
-    target = where[best[2][0]]
-    _move(where, fill, sizes, best[1], target)
-    for item in best[2]:
-        _move(where, fill, sizes, item, source)
-    return True
+    fewest = -(-int(sizes.sum()) // capacity)
+    used = len(bins)
+    if used <= fewest:
+        return bins
+    search = _Exchanges(bins, sizes, capacity)
+    changed = True
+    while changed and used > fewest:
+        changed = False
+        for b in sorted(range(len(bins)), key=lambda b: -search.fill[b]):
+            while 0 < search.fill[b] < capacity and used > fewest and (other := search.fill_up(b)) >= 0:
+                changed = True
+                used -= search.fill[other] == 0
+    return [b for b in search.bins if b]
 
 
 def pack(

@@ -214,6 +214,18 @@ def test_local_search_keeps_items_and_capacity():
     assert max(sizes[b].sum() for b in fewer) <= 1000 and len(fewer) <= len(bins)
 
 
+def test_local_search_exchanges_between_underfull_bins():
+    # Best fit puts equal sizes together: 3 bins of 410s and 4 of 307s, none of them full.
+    sizes = np.array([410] * 6 + [307] * 12)
+    bins = best_fit(sizes, 1024)
+    fewer = empty_bins(bins, sizes, 1024)
+    assert len(bins) == 7 and len(fewer) == 6
+    assert sorted(i for b in fewer for i in b) == list(range(18)) and {int(sizes[b].sum()) for b in fewer} == {1024}
+    # The bins of the three large items cannot be emptied; the others still improve.
+    mixed = np.concatenate([sizes, [1000, 600, 600]])
+    assert len(empty_bins(best_fit(mixed, 1024), mixed, 1024)) == 9
+
+
 def test_toxicity_on_unseen_text():
     # Made-up insults stand for toxic words.
     rng = random.Random(6)
