@@ -1,10 +1,11 @@
 """Rule-based quality filter with thresholds that adapt to each language and source.
 
 Counts of symbols, repeated lines, words said twice in a row and capitals are turned into
-rates. KLL sketches summarise each rate per language and source and merge to the
-language; their quantiles say what is usual. A document fails when a rate lies far
-above what is usual both for its source and for its language. Sketches have a fixed
-size and merge, so the statistics cover all documents in one pass.
+rates, and letters into a mean word length. KLL sketches summarise each per language and
+source and merge to the language; their quartiles say what is usual. A document fails when
+a rate lies far above what is usual for its source or for its language, or when its words
+are far longer or shorter: a source made of junk cannot excuse its own documents. Sketches
+have a fixed size and merge, so the statistics cover all documents in one pass.
 """
 
 from __future__ import annotations
@@ -19,13 +20,17 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 SPREAD = 4.0
-# Each rate, and how far above the usual it must at least lie to be a fault.
+# Each rate, and how far beyond the usual it must at least lie to be a fault.
 RATES = {
-    "symbol_rate": ("n_symbols / n_words", 0.2),
-    "dup_line_rate": ("n_dup_lines / n_lines", 0.5),
-    "stutter_rate": ("n_stutters / n_words", 0.2),
-    "capital_rate": ("n_capital_words / n_words", 0.2),
+    "symbol_rate": ("n_symbols / n_words", 0.1),
+    # A single repeat in a text of few lines is no pattern.
+    "dup_line_rate": ("greatest(n_dup_lines - 1, 0) / n_lines", 0.25),
+    "stutter_rate": ("n_stutters / n_words", 0.05),
+    "capital_rate": ("n_capital_words / n_words", 0.1),
+    "word_length": ("word_chars / n_words", 1.0),
 }
+# Rates that can be too low as well.
+TWO_SIDED = ("word_length",)
 
 
 def _with_repeated_words(df: DataFrame) -> DataFrame:
@@ -86,10 +91,17 @@ def text_counts(documents: DataFrame, text_col: str = "text") -> DataFrame:
     return _with_repeated_words(df).drop("words")
 
 
-def _limit(sketch: str, least: float) -> Column:
-    """A rate far above the middle of a sketch, measured by the sketch's own spread."""
-    middle, low = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.25))
-    return middle + SPREAD * (middle - low) + least
+def _limit(sketch: str, least: float, quartile: float = 0.75) -> Column:
+    """A rate far beyond a quartile of a sketch, measured by the quartile's distance from the median."""
+    middle, outer = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, quartile))
+    return outer + SPREAD * (outer - middle) + (least if quartile > 0.5 else -least)
+
+
+def _limits(suffix: str) -> list[Column]:
+    """Upper limits of all rates, and lower limits of those that have one."""
+    return [_limit(name, least).alias(f"{name}_most_{suffix}") for name, (_, least) in RATES.items()] + [
+        _limit(name, RATES[name][1], 0.25).alias(f"{name}_least_{suffix}") for name in TWO_SIDED
+    ]
 
 
 def quality_rules(
@@ -113,17 +125,19 @@ def quality_rules(
         rated.where(~F.col("base_failed")).groupBy("lang", "source").agg(*(F.kll_sketch_agg_double(name).alias(name) for name in RATES))
     )
     by_lang = by_source.groupBy("lang").agg(*(F.kll_merge_agg_double(name).alias(name) for name in RATES))
-    source_limits = by_source.select(
-        F.col("lang").alias("l"), F.col("source").alias("s"), *(_limit(name, least).alias(f"{name}_source") for name, (_, least) in RATES.items())
-    )
-    lang_limits = by_lang.select(F.col("lang").alias("m"), *(_limit(name, least).alias(f"{name}_lang") for name, (_, least) in RATES.items()))
+    source_limits = by_source.select(F.col("lang").alias("l"), F.col("source").alias("s"), *_limits("source"))
+    lang_limits = by_lang.select(F.col("lang").alias("m"), *_limits("lang"))
     limits = source_limits.join(lang_limits, F.col("l").eqNullSafe(F.col("m"))).select(
-        "l", "s", *(F.greatest(f"{name}_source", f"{name}_lang").alias(f"{name}_limit") for name in RATES)
+        "l", "s",
+        *(F.least(f"{name}_most_source", f"{name}_most_lang").alias(f"{name}_most") for name in RATES),
+        *(F.greatest(f"{name}_least_source", f"{name}_least_lang").alias(f"{name}_least") for name in TWO_SIDED),
     )
     judged = rated.join(limits, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")), "left")
     usual = F.lit(True)
     for name in RATES:
-        usual &= F.col(name) <= F.col(f"{name}_limit")
+        usual &= F.col(name) <= F.col(f"{name}_most")
+    for name in TWO_SIDED:
+        usual &= F.col(name) >= F.col(f"{name}_least")
     return judged.select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         F.when(F.col("base_failed"), False).otherwise(usual).alias("kept"),

@@ -144,6 +144,19 @@ def test_quality_counts_and_verdict(spark, docs, empty):
     assert quality_rules(empty).count() == 0
 
 
+def test_quality_limits_of_the_language_bound_a_source(spark):
+    # Made-up junk: symbols on every second word or on some, and words of one or of 200 letters.
+    rng = random.Random(8)
+    made = [(i, sentence(rng, 60), "en", f"s{i % 5}") for i in range(200)]
+    made += [(1000 + i, " ".join(w + "#" * (k % 2) for k, w in enumerate(sentence(rng, 60).split())), "en", "junk") for i in range(40)]
+    made += [(2000, " ".join(w + "#" * (k % 6 == 0) for k, w in enumerate(sentence(rng, 60).split())), "en", "s1")]
+    made += [(2001, " ".join(rng.choice("abcdefghij") for _ in range(60)), "en", "s2")]
+    made += [(2002, " ".join("".join(rng.choices("abcdefghij", k=200)) for _ in range(60)), "en", "s3")]
+    found = quality_rules(spark.createDataFrame(made, "doc_id long, text string, lang string, source string")).collect()
+    assert not any(r.base_failed for r in found)
+    assert {r.doc_id for r in found if r.kept} == set(range(200))
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(12, 8))
