@@ -45,8 +45,10 @@ def stable_id(text: str) -> int:
     return int.from_bytes(hashlib.sha256(text.encode("utf-8")).digest()[:8], "big") >> 1
 
 
-# The same id as stable_id(path), as a Spark expression.
-_PATH_ID = "shiftrightunsigned(cast(conv(substr(sha2(path, 256), 1, 16), 16, -10) as bigint), 1)"
+# Id of an archive file as delivered: a new delivery may be saved under the name of an earlier one.
+_ARCHIVE_ID = (
+    "shiftrightunsigned(cast(conv(substr(sha2(concat_ws('|', path, unix_micros(modificationTime), length), 256), 1, 16), 16, -10) as bigint), 1)"
+)
 
 
 def _decoded(raw: bytes) -> str:
@@ -56,15 +58,14 @@ def _decoded(raw: bytes) -> str:
         return raw.decode("latin-1")
 
 
-def _unpack_one(name: str, content: bytes, received_at, length: int) -> Iterator[dict]:
-    archive_id = stable_id(name)
+def _unpack_one(archive_id: int, name: str, content: bytes, received_at, length: int) -> Iterator[dict]:
     yield {"table": "archives", "archive_id": archive_id, "archive_name": name.rsplit("/", 1)[-1],
            "received_at": received_at, "size_bytes": length}
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         for info in zf.infolist():
             if info.is_dir():
                 continue
-            member_id = stable_id(f"{name}!{info.filename}")
+            member_id = stable_id(f"{archive_id}!{info.filename}")
             raw = zf.read(info)
             header = None
             is_csv = info.filename.endswith(".csv")
@@ -102,7 +103,7 @@ def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for rec in batch.to_pylist():
             chunk = []
-            for row in _unpack_one(rec["path"], rec["content"], rec["modificationTime"], rec["length"]):
+            for row in _unpack_one(rec["archive_id"], rec["path"], rec["content"], rec["modificationTime"], rec["length"]):
                 chunk.append(row)
                 if len(chunk) >= _BATCH_ROWS:
                     yield pa.RecordBatch.from_pylist(chunk, schema=schema)
@@ -125,17 +126,20 @@ def unpack_archives(spark: SparkSession, archive_glob: str, store_dir: str) -> D
     """Add the ZIP archives matching ``archive_glob`` to the delivery store at ``store_dir``.
 
     The store is created by the first call. Archives that it already holds are
-    skipped, and a call that was stopped halfway can be repeated. The archives are
+    skipped; one with a new modification time or length is a new delivery, even
+    under an old name. A call that was stopped halfway can be repeated. The archives are
     opened once: the unpacked rows are written partitioned by the table they feed,
     then appended to the tables that ``load_deliveries`` reads. The ``archives``
     table comes last, so whoever sees an archive also sees its members and rows.
     Returns the stored tables.
     """
     unpacked = f"{store_dir.rstrip('/')}/_unpacked-{uuid.uuid4().hex[:12]}"
-    raw = spark.read.format("binaryFile").load(archive_glob).select("path", "modificationTime", "length", "content")
+    raw = spark.read.format("binaryFile").load(archive_glob).select(
+        F.expr(_ARCHIVE_ID).alias("archive_id"), "path", "modificationTime", "length", "content"
+    )
     if exists(spark, table_path(store_dir, "archives")):
         known = read_table(spark, store_dir, "archives").select("archive_id")
-        raw = raw.join(known, F.expr(_PATH_ID) == known["archive_id"], "left_anti")
+        raw = raw.join(known, "archive_id", "left_anti")
     raw.mapInArrow(_unpack_batches, _UNPACKED).write.partitionBy("table").parquet(unpacked)
     rows = spark.read.schema(_UNPACKED).parquet(unpacked)
     for table, columns, key in (

@@ -145,3 +145,22 @@ def test_size_check_rejects_the_small_archive(golden, spark):
     row = validate_archives(deliveries).first()
     assert (row.size_ok, row.folders_ok, row.headers_ok, row.accepted) == (False, True, True, False)
     assert os.path.basename(deliveries.archives.first().archive_name) == "delivery-2022-02.zip"
+
+
+def test_a_new_delivery_under_an_old_name_is_added(spark, tmp_path):
+    path, store = tmp_path / "raw_data.zip", str(tmp_path / "store")
+
+    def deliver(month, at):
+        # Made-up incidents.
+        with zipfile.ZipFile(path, "w") as zf:
+            zf.writestr(f"{month}/{month}-north-street.csv", f"Crime ID,Month,Reported by\n{month}-1,{month},North\n")
+        os.utime(path, (at, at))
+
+    def stored():
+        deliveries = unpack_archives(spark, str(path), store)
+        return deliveries.archives.count(), deliveries.members.count(), sorted(r.crime_id for r in deliveries.street_records.collect())
+
+    deliver("2022-02", 1_650_000_000)
+    assert stored() == stored() == (1, 1, ["2022-02-1"])
+    deliver("2022-03", 1_660_000_000)
+    assert stored() == stored() == (2, 2, ["2022-02-1", "2022-03-1"])
