@@ -68,7 +68,7 @@ def dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
 
     The toxic one holds the words with a typical character run: one at least
     eight times as frequent in toxic text, and surely so. The ordinary one
-    holds the ordinary words with such a run, after the most frequent words.
+    holds all ordinary words with such a run, after the most frequent words.
     """
     in_toxic, in_ordinary = _contexts(toxic), _contexts(ordinary)
     a, b = _weighted_grams(in_toxic), _weighted_grams(in_ordinary)
@@ -82,7 +82,7 @@ def dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
     harmless = sorted(w for w in in_ordinary if w not in known and not typical.isdisjoint(_grams(w)))
     frequent = sorted(in_ordinary, key=lambda w: (in_ordinary[w], w))[-3000:]
     return (
-        " ".join(["", *frequent, *harmless[:5000], ""]).encode(errors="replace"),
+        " ".join(["", *frequent, *harmless, ""]).encode(errors="replace"),
         " ".join(["", *telling[-8000:], ""]).encode(errors="replace"),
     )
 
@@ -91,8 +91,10 @@ class _Evidence(dict):
     """Bytes that the toxic dictionary saves on a word over the ordinary one; keeps recent words."""
 
     def __init__(self, contents: tuple[bytes, bytes]):
+        # Window and tables reach over the whole of the longer dictionary.
+        reach = max(map(len, contents)).bit_length()
         settings = zstandard.ZstdCompressionParameters(
-            window_log=18, hash_log=16, chain_log=16, search_log=6, min_match=4, target_length=64,
+            window_log=max(18, reach + 1), hash_log=max(16, reach), chain_log=max(16, reach), search_log=6, min_match=4, target_length=64,
             strategy=zstandard.STRATEGY_GREEDY, write_content_size=0, write_checksum=0, write_dict_id=0,
         )
         self.ordinary, self.toxic = (

@@ -17,7 +17,7 @@ from incidentlake.llm.mixing import mix_plan, mixed
 from incidentlake.llm.near_duplicates import near_duplicates
 from incidentlake.llm.packing import _WordTokens, best_fit, empty_bins, pack
 from incidentlake.llm.quality import quality_rules
-from incidentlake.llm.toxicity import train
+from incidentlake.llm.toxicity import dictionaries, train
 from incidentlake.llm.vectors import vector_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -259,6 +259,16 @@ def test_toxicity_on_unseen_text():
     assert none[0].as_py() < 0.01
 
 
+def test_all_ordinary_words_that_resemble_toxic_ones_are_known():
+    # A made-up insult, and harmless words that begin like it.
+    rng = random.Random(7)
+    alike = [f"grobni{i:04d}" for i in range(9000)]
+    ordinary = [f"{sentence(rng, 20)} {word}" for word in alike]
+    toxic = [" ".join(f"grobni{rng.choice('kxz')}{rng.choice('aeiou')}" for _ in range(50)) for _ in range(40)]
+    known, _ = dictionaries(toxic, ordinary)
+    assert set(alike) <= set(known.decode().split())
+
+
 def test_page_frames_are_left_out():
     long = "word " * 40
     page = f"""<body><header><h1>Site</h1></header><div class="cookie-notice">{long}</div><article><h1>A &amp; B</h1><script>"</p>"</script>
