@@ -105,7 +105,7 @@ def test_cluster_settings_scale_with_the_input():
     small = cluster_settings(8, 10 * 2**20)
     large = cluster_settings(8000, 100 * 2**40)
     assert small["spark.sql.shuffle.partitions"] == "24"
-    assert large["spark.sql.shuffle.partitions"] == "100000"
+    assert large["spark.sql.shuffle.partitions"] == str(100 * 2**40 // (128 * 2**20))
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 
