@@ -14,6 +14,7 @@ from incidentlake.llm.lm_score import lm_scores
 from incidentlake.llm.mixing import mix_plan
 from incidentlake.llm.near_duplicates import near_duplicates
 from incidentlake.llm.packing import pack
+from incidentlake.llm.periodic_runs import periodic_runs
 from incidentlake.llm.quality import quality_rules
 from incidentlake.llm.toxicity import REJECT_AT, fit_toxicity
 from incidentlake.llm.vectors import vector_duplicates
@@ -88,3 +89,16 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Digests of conversations as read back from their formatted text."""
     return digest_formatted(format_conversations(conversations))
+
+
+def periodic_passages(documents: DataFrame) -> DataFrame:
+    """Periodic runs of documents: their number, the strongest one, and digests of all and of the collapsed text."""
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return periodic_runs(documents).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "strongest.*",
+        F.expr("strongest.length * 1000 DIV strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )

@@ -18,10 +18,10 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _CHUNK_BYTES = 1 << 20
 
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+IS_SPACE = np.zeros(256, bool)
+IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 _powers: dict[int, np.ndarray] = {}
 
@@ -58,6 +58,15 @@ def chunks(texts: pa.Array, max_bytes: int = _CHUNK_BYTES) -> Iterator[tuple[int
         start = stop
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of binary texts in one array, and where each text starts; NULL texts are empty."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = texts.buffers()[2]
+    raw = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data else np.zeros(0, np.uint8)
+    return raw, offsets - offsets[0]
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and where each text's words start.
 
@@ -67,32 +76,40 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     texts = texts.cast(pa.large_binary())
     hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
     for start, stop in chunks(texts):
-        part = texts.slice(start, stop - start).fill_null(b"")
-        offsets = np.frombuffer(part.buffers()[1], np.int64)[part.offset : part.offset + len(part) + 1]
-        data = part.buffers()[2]
-        raw = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data else np.zeros(0, np.uint8)
-        bounds = offsets - offsets[0]
-        found, per_text = _chunk_hashes(_LOWER[raw], bounds)
+        raw, bounds = text_bytes(texts.slice(start, stop - start))
+        found, per_text = _chunk_hashes(LOWER[raw], bounds)
         hashes.append(found)
         counts.append(per_text)
     return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
 
 
-def _chunk_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    inside = ~_IS_SPACE[data]
+def word_spans(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of each word and the byte after its last.
+
+    ``inside`` marks the bytes that belong to words; a word ends where its text
+    does. ``bounds`` holds where each text starts, and the end of the last.
+    """
     starts_here = inside.copy()
     starts_here[1:] &= ~inside[:-1]
-    first = bounds[:-1][bounds[:-1] < len(data)]
+    first = bounds[:-1][bounds[:-1] < len(inside)]
     starts_here[first] = inside[first]
     ends_here = inside.copy()
     ends_here[:-1] &= ~inside[1:] | starts_here[1:]
-    starts, ends = np.flatnonzero(starts_here), np.flatnonzero(ends_here) + 1
+    return np.flatnonzero(starts_here), np.flatnonzero(ends_here) + 1
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the byte ranges from ``starts`` to ``ends``."""
     # A word's hash is its polynomial in _BASE: a difference of running sums, shifted back to power 0.
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power_table(_BASE, len(data) + 1)[: len(data)], out=sums[1:])
-    words = (sums[ends] - sums[starts]) * _power_table(_INVERSE, len(data) + 1)[starts]
+    return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(data) + 1)[starts])
+
+
+def _chunk_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts, ends = word_spans(~IS_SPACE[data], bounds)
     per_text = np.searchsorted(starts, bounds[1:]) - np.searchsorted(starts, bounds[:-1])
-    return mix(words), per_text
+    return span_hashes(data, starts, ends), per_text
 
 
 def sequence_hashes(words: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
