@@ -15,6 +15,7 @@ from incidentlake.llm.mixing import mix_plan
 from incidentlake.llm.near_duplicates import near_duplicates
 from incidentlake.llm.packing import pack
 from incidentlake.llm.periodic_runs import periodic_runs
+from incidentlake.llm.phrases import collocations
 from incidentlake.llm.quality import quality_rules
 from incidentlake.llm.toxicity import REJECT_AT, fit_toxicity
 from incidentlake.llm.vectors import vector_duplicates
@@ -102,3 +103,8 @@ def periodic_passages(documents: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
     )
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that hold together best in each language."""
+    return collocations(_table(spark, folder, "documents"))
