@@ -7,6 +7,12 @@ each of them (the Burrows-Wheeler transform). A phrase is an interval of that or
 Putting one more word in front of it leads to another interval, so all phrases up to a
 given length follow level by level, with their counts; the words that can follow a phrase
 are the parts of its own interval. Counts are summed across shards by Spark.
+
+Most phrases are rare, so a first pass counts hashes of phrases in a table of cells, one
+byte each. A phrase in a cell that stays below the wanted count is rare for certain and is
+left out, as is every longer phrase around it. The table has a cell for every eight bytes of
+text, up to 2**27 cells (16 MB are sent to the executors). Beyond about a gigabyte
+of text more rare phrases travel through the shuffle; the result stays exact.
 """
 
 from __future__ import annotations
@@ -16,6 +22,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +33,10 @@ from incidentlake.llm.words import LOWER, mix, span_hashes, text_bytes, word_spa
 SHARD_BYTES = 24 << 20  # larger shards repeat fewer phrases; a task holds about 20 times as much memory
 ROWS_AT_ONCE = 1 << 17
 
+_SLOT = 1 << 16
+_MOST_CELLS = 1 << 27
+_PLACES = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)  # factors of a phrase's first, second... word
+
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?\n\x0b\x0c\r"]] = True
 _OUTSIDE = _BREAKS.copy()
@@ -52,66 +64,147 @@ def extend_left(before: np.ndarray, earlier: np.ndarray, inside: np.ndarray):
     return longer, word[heads], rest[heads], np.bincount(number, minlength=len(heads))
 
 
-def count_phrases(words: np.ndarray, max_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All phrases of one word, two words and so on, as word numbers, with their counts.
+def count_phrases(words: np.ndarray, max_words: int, frequent) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Phrases of one word, two words and so on, as word numbers, with their counts.
 
     ``words`` numbers the words from 1 and holds a 0 between pieces and at both ends.
+    ``frequent`` tells which of some phrases to return and to extend.
     """
     n, span = len(words), int(words.max()) + 1
     # Suffixes are ordered by as many words as the longest phrase has.
-    order_by, size = words.astype(np.int64), span
+    order_by, size = words.copy(), span
     for k in range(1, max_words):
         if size > (1 << 62) // span:
             order_by = np.unique(order_by, return_inverse=True)[1]
             size = int(order_by.max()) + 1
-        order_by = order_by * span
+        order_by *= span
         order_by[: n - k] += words[k:]
         size *= span
-    suffixes = np.argsort(order_by, kind="stable")
-    before = words[suffixes - 1].astype(np.int64)
-    earlier = np.empty(n, np.int64)
-    earlier[np.argsort(before * n + np.arange(n))] = np.arange(n)
-
-    first = words[suffixes]
-    inside = np.where(first > 0, first - 1, -1).astype(np.int64)
-    phrases = np.arange(1, span)[:, None]
-    yield phrases, np.bincount(words, minlength=span)[1:]
-    for _ in range(1, max_words):
-        inside, word, rest, counts = extend_left(before, earlier, inside)
-        phrases = np.column_stack([word, phrases[rest]])
-        yield phrases, counts
-
-
-def _shard_counts(langs: list[str], texts: list[pa.Array], max_words: int) -> Iterator[pa.RecordBatch]:
-    """Counts of all phrases in the texts of each language; the empty phrase stands for all words."""
-    words, spellings, lang_of = [np.zeros(1, np.int64)], [], []
+    suffixes = np.argsort(order_by)
+    del order_by
+    place = np.empty(n, np.int64)
+    place[suffixes] = np.arange(n)
+    before, earlier = words[suffixes - 1], place[suffixes - 1]
+
+    inside = words[suffixes] - 1
+    phrases, counts = np.arange(1, span)[:, None], np.bincount(words, minlength=span)[1:]
+    for size in range(1, max_words + 1):
+        if size > 1:
+            inside, word, rest, counts = extend_left(before, earlier, inside)
+            phrases = np.column_stack([word, phrases[rest]])
+        keep = frequent(phrases)
+        yield phrases[keep], counts[keep]
+        inside[~np.append(keep, False)[inside]] = -1
+
+
+def _split(text: pa.Array) -> tuple[np.ndarray, ...]:
+    """Lower-cased bytes of all texts, start and end of each word, and whether its piece ends with it."""
+    raw, bounds = text_bytes(text)
+    raw = LOWER[raw]
+    starts, ends = word_spans(~_OUTSIDE[raw], bounds)
+    piece = np.cumsum(_BREAKS[raw])[starts] + np.searchsorted(bounds, starts, side="right")
+    return raw, starts, ends, np.append(np.diff(piece) > 0, True)[: len(starts)]
+
+
+def _place(words: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The words with a 0 after the last one of each piece."""
+    placed = np.zeros(len(words) + np.count_nonzero(last), words.dtype)
+    placed[np.arange(len(words)) + np.cumsum(last) - last] = words
+    return placed
+
+
+def _word_hashes(lang: str, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return mix(span_hashes(raw, starts, ends) ^ np.uint64(xxhash.xxh3_64_intdigest(lang))) | np.uint64(1)
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Array]]:
+    """Texts of a task by language, in shards of about SHARD_BYTES."""
+    held: dict[str, list[pa.Array]] = {}
+    size = 0
+    for batch in batches:
+        column = batch.column("lang")
+        for lang in column.unique().to_pylist():
+            texts = batch.filter(pc.equal(column, lang)).column("text").cast(pa.large_binary())
+            held.setdefault(lang, []).append(texts)
+            size += texts.nbytes
+        if size >= SHARD_BYTES:
+            yield {lang: pa.concat_arrays(texts) for lang, texts in held.items()}
+            held, size = {}, 0
+    if held:
+        yield {lang: pa.concat_arrays(texts) for lang, texts in held.items()}
+
+
+def _frequent_cells(texts: DataFrame, max_words: int, min_count: int, bits: int) -> bytes:
+    """One bit for each of 2**bits cells: whether the phrases in it occur ``min_count`` times together."""
+    limit = min(min_count, 255)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros(1 << bits, np.uint8)
+        for shard in _shards(batches):
+            for lang, text in shard.items():
+                raw, starts, ends, last = _split(text)
+                words = _place(_word_hashes(lang, raw, starts, ends), last)
+                sums, whole = np.zeros(len(words), np.uint64), np.ones(len(words), bool)
+                for k in range(max_words):
+                    sums[: len(words) - k] += words[k:] * _PLACES[k]
+                    whole[: len(words) - k] &= words[k:] > 0
+                    found = np.sort((mix(sums[whole]) >> np.uint64(64 - bits)).astype(np.uint32))
+                    heads = np.flatnonzero(np.append(True, found[1:] != found[:-1])[: len(found)])
+                    at = found[heads]
+                    cells[at] = np.minimum(cells[at] + np.diff(np.append(heads, len(found))), limit)
+        pack = zstandard.ZstdCompressor(level=1)
+        for slot in range(0, len(cells), _SLOT * 16):
+            part = cells[slot : slot + _SLOT * 16]
+            if part.any():
+                yield pa.RecordBatch.from_arrays([pa.array([slot]), pa.array([pack.compress(part.tobytes())], pa.binary())], ["slot", "cells"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack, totals = zstandard.ZstdDecompressor(), {}
+        for batch in batches:
+            for slot, cells in zip(batch["slot"].to_pylist(), batch["cells"].to_pylist(), strict=True):
+                part = np.frombuffer(unpack.decompress(cells), np.uint8)
+                totals[slot] = np.minimum(totals[slot] + part.astype(np.uint16), limit).astype(np.uint8) if slot in totals else part
+        for slot, total in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array([slot]), pa.array([np.packbits(total >= limit).tobytes()], pa.binary())], ["slot", "bits"])
+
+    out = np.zeros((1 << bits) // 8, np.uint8)
+    slots = texts.mapInArrow(count, "slot bigint, cells binary").repartition("slot").mapInArrow(add, "slot bigint, bits binary")
+    for row in slots.toLocalIterator():
+        out[row.slot // 8 :][: len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+    return out.tobytes()
+
+
+def _shard_counts(shard: dict[str, pa.Array], max_words: int, marked: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the phrases in marked cells; the empty phrase stands for all words."""
+    words, hash_of, spellings, lang_of = [np.zeros(1, np.int64)], [np.zeros(1, np.uint64)], [], []
     top = 0
-    for code, text in enumerate(texts):
-        raw, bounds = text_bytes(text)
-        raw = LOWER[raw]
-        starts, ends = word_spans(~_OUTSIDE[raw], bounds)
+    for code, (lang, text) in enumerate(shard.items()):
+        raw, starts, ends, last = _split(text)
         if not len(starts):
             continue
-        hashes, at, number = np.unique(span_hashes(raw, starts, ends), return_index=True, return_inverse=True)
-        # A piece ends at a break and at the end of its text.
-        piece = np.cumsum(_BREAKS[raw])[starts] + np.searchsorted(bounds, starts, side="right")
-        gaps = np.append(np.diff(piece) > 0, True)
-        placed = np.zeros(len(starts) + np.count_nonzero(gaps), np.int64)
-        placed[np.arange(len(starts)) + np.cumsum(gaps) - gaps] = number + top + 1
-        words.append(placed)
+        hashes, at, number = np.unique(_word_hashes(lang, raw, starts, ends), return_index=True, return_inverse=True)
+        words.append(_place(number + top + 1, last))
+        hash_of.append(hashes)
         lengths = (ends - starts)[at]
         offsets = np.append(0, np.cumsum(lengths))
         taken = np.arange(offsets[-1]) + np.repeat(starts[at] - offsets[:-1], lengths)
         spellings.append(pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(raw[taken])))
         lang_of.append(np.full(len(hashes), code))
         top += len(hashes)
-        yield _batch([langs[code]], pa.array([""]), np.array([len(starts)]), 0)
+        yield _batch([lang], pa.array([""]), np.array([len(starts)]), 0)
     if not top:
         return
-    spelling = pa.concat_arrays(spellings)
-    lang_of = np.concatenate(lang_of)
-    names = pa.array(langs, pa.string())
-    for phrases, counts in count_phrases(np.concatenate(words), max_words):
+    spelling, names = pa.concat_arrays(spellings), pa.array(list(shard), pa.string())
+    hash_of, lang_of = np.concatenate(hash_of), np.concatenate(lang_of)
+
+    def frequent(phrases: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(phrases), np.uint64)
+        for k, column in enumerate(phrases.T):
+            sums += hash_of[column] * _PLACES[k]
+        cell = (mix(sums) >> np.uint64(64 - bits)).astype(np.int64)
+        return marked[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1 == 1
+
+    for phrases, counts in count_phrases(np.concatenate(words), max_words, frequent):
         for start in range(0, len(counts), ROWS_AT_ONCE):
             part = phrases[start : start + ROWS_AT_ONCE] - 1
             text = pc.binary_join_element_wise(*[spelling.take(pa.array(column)) for column in part.T], " ")
@@ -132,24 +225,19 @@ def phrase_counts(documents: DataFrame, lang_col: str, text_col: str, max_words:
     words and is always there.
     """
 
+    texts = documents.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
+    texts = texts.where("text IS NOT NULL")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = (min(_MOST_CELLS, max(_SLOT, size // 8)) - 1).bit_length()
+    cells = documents.sparkSession.sparkContext.broadcast(_frequent_cells(texts, max_words, min_count, bits))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list[pa.Array]] = {}
-        size = 0
-        for batch in batches:
-            column = batch.column("lang")
-            for lang in column.unique().to_pylist():
-                texts = batch.filter(pc.equal(column, lang)).column("text").cast(pa.large_binary())
-                held.setdefault(lang, []).append(texts)
-                size += texts.nbytes
-            if size >= SHARD_BYTES:
-                yield from _shard_counts(list(held), [pa.concat_arrays(t) for t in held.values()], max_words)
-                held, size = {}, 0
-        yield from _shard_counts(list(held), [pa.concat_arrays(t) for t in held.values()], max_words)
+        marked = np.frombuffer(cells.value, np.uint8)
+        for shard in _shards(batches):
+            yield from _shard_counts(shard, max_words, marked, bits)
 
-    texts = documents.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     return (
-        texts.where("text IS NOT NULL")
-        .mapInArrow(count, "lang string, phrase string, n_words int, f bigint")
+        texts.mapInArrow(count, "lang string, phrase string, n_words int, f bigint")
         .groupBy("lang", "phrase", "n_words")
         .agg(F.sum("f").alias("f"))
         .where((F.col("f") >= min_count) | (F.col("n_words") == 0))
