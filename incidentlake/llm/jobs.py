@@ -13,6 +13,7 @@ from incidentlake.llm.line_dedup import drop_repeated_lines
 from incidentlake.llm.lm_score import lm_scores
 from incidentlake.llm.mixing import mix_plan
 from incidentlake.llm.near_duplicates import near_duplicates
+from incidentlake.llm.neighbour_graph import nearest_neighbours
 from incidentlake.llm.packing import pack
 from incidentlake.llm.periodic_runs import periodic_runs
 from incidentlake.llm.phrases import collocations
@@ -108,3 +109,8 @@ def periodic_passages(documents: DataFrame) -> DataFrame:
 def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 phrases of two or three words that hold together best in each language."""
     return collocations(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), "id % 20 = 0")
