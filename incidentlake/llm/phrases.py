@@ -10,8 +10,8 @@ are the parts of its own interval. Counts are summed across shards by Spark.
 
 Most phrases are rare, so a first pass counts hashes of phrases in a table of cells, one
 byte each. A phrase in a cell that stays below the wanted count is rare for certain and is
-left out, as is every longer phrase around it. The table has a cell for every eight bytes of
-text, up to 2**27 cells (16 MB are sent to the executors). Beyond about a gigabyte
+left out, as is every longer phrase around it. The table has a cell for every 16 bytes of
+text, up to 2**27 cells (16 MB are sent to the executors). Beyond about two gigabytes
 of text more rare phrases travel through the shuffle; the result stays exact.
 """
 
@@ -28,9 +28,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from incidentlake.llm.storage import stored
-from incidentlake.llm.words import LOWER, mix, span_hashes, text_bytes, word_spans
+from incidentlake.llm.words import LOWER, chunks, mix, span_hashes, text_bytes, word_spans
 
-SHARD_BYTES = 24 << 20  # larger shards repeat fewer phrases; a task holds about 20 times as much memory
+SHARD_BYTES = 8 << 20  # larger shards repeat fewer phrases; a task needs about 30 times as much memory
 ROWS_AT_ONCE = 1 << 17
 
 _SLOT = 1 << 16
@@ -97,13 +97,19 @@ def count_phrases(words: np.ndarray, max_words: int, frequent) -> Iterator[tuple
         inside[~np.append(keep, False)[inside]] = -1
 
 
-def _split(text: pa.Array) -> tuple[np.ndarray, ...]:
-    """Lower-cased bytes of all texts, start and end of each word, and whether its piece ends with it."""
-    raw, bounds = text_bytes(text)
-    raw = LOWER[raw]
-    starts, ends = word_spans(~_OUTSIDE[raw], bounds)
-    piece = np.cumsum(_BREAKS[raw])[starts] + np.searchsorted(bounds, starts, side="right")
-    return raw, starts, ends, np.append(np.diff(piece) > 0, True)[: len(starts)]
+def _split(lang: str, texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Lower-cased bytes of all texts; start, end and hash of each word, and whether its piece ends with it."""
+    parts, at = [], 0
+    for first, stop in chunks(texts):
+        raw, bounds = text_bytes(texts.slice(first, stop - first))
+        raw = LOWER[raw]
+        starts, ends = word_spans(~_OUTSIDE[raw], bounds)
+        hashes = mix(span_hashes(raw, starts, ends) ^ np.uint64(xxhash.xxh3_64_intdigest(lang))) | np.uint64(1)
+        piece = np.cumsum(_BREAKS[raw])[starts] + np.searchsorted(bounds, starts, side="right") if len(starts) else starts
+        last = np.append(np.diff(piece) > 0, True)[: len(starts)]
+        parts.append((raw, starts + at, ends + at, hashes, last))
+        at += len(raw)
+    return tuple(np.concatenate(column) for column in zip(*parts, strict=True))
 
 
 def _place(words: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -113,18 +119,15 @@ def _place(words: np.ndarray, last: np.ndarray) -> np.ndarray:
     return placed
 
 
-def _word_hashes(lang: str, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return mix(span_hashes(raw, starts, ends) ^ np.uint64(xxhash.xxh3_64_intdigest(lang))) | np.uint64(1)
-
-
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Array]]:
     """Texts of a task by language, in shards of about SHARD_BYTES."""
     held: dict[str, list[pa.Array]] = {}
     size = 0
-    for batch in batches:
-        column = batch.column("lang")
+    parts = (batch.slice(start, stop - start) for batch in batches for start, stop in chunks(batch.column("text"), SHARD_BYTES))
+    for part in parts:
+        column = part.column("lang")
         for lang in column.unique().to_pylist():
-            texts = batch.filter(pc.equal(column, lang)).column("text").cast(pa.large_binary())
+            texts = part.filter(pc.equal(column, lang)).column("text").cast(pa.large_binary())
             held.setdefault(lang, []).append(texts)
             size += texts.nbytes
         if size >= SHARD_BYTES:
@@ -142,8 +145,8 @@ def _frequent_cells(texts: DataFrame, max_words: int, min_count: int, bits: int)
         cells = np.zeros(1 << bits, np.uint8)
         for shard in _shards(batches):
             for lang, text in shard.items():
-                raw, starts, ends, last = _split(text)
-                words = _place(_word_hashes(lang, raw, starts, ends), last)
+                _, _, _, hashes, last = _split(lang, text)
+                words = _place(hashes, last)
                 sums, whole = np.zeros(len(words), np.uint64), np.ones(len(words), bool)
                 for k in range(max_words):
                     sums[: len(words) - k] += words[k:] * _PLACES[k]
@@ -179,10 +182,10 @@ def _shard_counts(shard: dict[str, pa.Array], max_words: int, marked: np.ndarray
     words, hash_of, spellings, lang_of = [np.zeros(1, np.int64)], [np.zeros(1, np.uint64)], [], []
     top = 0
     for code, (lang, text) in enumerate(shard.items()):
-        raw, starts, ends, last = _split(text)
+        raw, starts, ends, hashes, last = _split(lang, text)
         if not len(starts):
             continue
-        hashes, at, number = np.unique(_word_hashes(lang, raw, starts, ends), return_index=True, return_inverse=True)
+        hashes, at, number = np.unique(hashes, return_index=True, return_inverse=True)
         words.append(_place(number + top + 1, last))
         hash_of.append(hashes)
         lengths = (ends - starts)[at]
@@ -228,7 +231,7 @@ def phrase_counts(documents: DataFrame, lang_col: str, text_col: str, max_words:
     texts = documents.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     texts = texts.where("text IS NOT NULL")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = (min(_MOST_CELLS, max(_SLOT, size // 8)) - 1).bit_length()
+    bits = (min(_MOST_CELLS, max(_SLOT, size // 16)) - 1).bit_length()
     cells = documents.sparkSession.sparkContext.broadcast(_frequent_cells(texts, max_words, min_count, bits))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
