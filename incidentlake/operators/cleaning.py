@@ -105,20 +105,24 @@ def clean_places(rows: DataFrame) -> DataFrame:
     return rows.select(*[exprs[c] for c in PLACE_COLUMNS], *extra)
 
 
-def place_rows(deliveries: Deliveries, files: DataFrame) -> DataFrame:
-    """Cleaned rows of the given street files (member_id, source_month), keyed rows only."""
+def place_rows(deliveries: Deliveries, files: DataFrame, *also: str) -> DataFrame:
+    """Cleaned rows of the given street files (member_id, source_month), keyed rows only.
+
+    ``also`` names further columns of ``files`` to keep.
+    """
     rows = deliveries.street_records.select("member_id", *PLACE_COLUMNS).join(files, "member_id")
     cleaned = clean_places(rows.drop("member_id"))
-    return cleaned.where(F.col("crime_id").isNotNull()).select(*PLACE_COLUMNS, "source_month")
+    return cleaned.where(F.col("crime_id").isNotNull()).select(*PLACE_COLUMNS, "source_month", *also)
 
 
-def outcome_rows(deliveries: Deliveries, files: DataFrame) -> DataFrame:
+def outcome_rows(deliveries: Deliveries, files: DataFrame, *also: str) -> DataFrame:
     """Cleaned rows of the given outcomes files (member_id, source_month), keyed rows only."""
     rows = deliveries.outcome_records.select("member_id", "crime_id", "outcome_type").join(files, "member_id")
     return rows.select(
         null_if_missing("crime_id").alias("crime_id"),
         null_if_missing("outcome_type").alias("outcome_type"),
         "source_month",
+        *also,
     ).where(F.col("crime_id").isNotNull())
 
 

@@ -57,7 +57,7 @@ def applied_archives(spark: SparkSession, out: str) -> DataFrame:
     return applied_verdicts(spark, out).select("archive_id").distinct()
 
 
-def _record(spark: SparkSession, out: str, verdicts: DataFrame) -> None:
+def mark_applied(spark: SparkSession, out: str, verdicts: DataFrame) -> None:
     """Mark archives as applied; rewriting a mark is harmless."""
     verdicts.select("received_at", "accepted", "archive_id").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
@@ -109,10 +109,11 @@ def apply_archives(spark: SparkSession, deliveries: Deliveries, out: str, archiv
         current = current_data_files(deliveries, kind, accepted=seen_accepted).join(
             months, "source_month", "left_semi"
         )
-        kept = staged_files(deliveries, kind, min_rows, current=current)
-        rows = build_rows(deliveries, kept)
+        touched_files = deliveries.only_files(current)
+        kept = staged_files(touched_files, kind, min_rows, current=current)
+        rows = build_rows(touched_files, kept)
         write_staged(rows.unionByName(_placeholders(months, kept, rows)), target, dynamic=True)
-    _record(spark, out, verdicts)
+    mark_applied(spark, out, verdicts)
     verdicts.unpersist()
     return verdicts
 

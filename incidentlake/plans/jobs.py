@@ -16,6 +16,7 @@ from incidentlake.operators import incidents as inc
 from incidentlake.operators import models as md
 from incidentlake.operators import kpis as kp
 from incidentlake.operators import manifest as mf
+from incidentlake.operators import patterns as pt
 from incidentlake.operators import profiling as pr
 from incidentlake.operators import quality as qa
 from incidentlake.operators import redelivery as rd
@@ -363,3 +364,27 @@ def charge_likelihood_model_job(spark: SparkSession, store_dir: str) -> DataFram
     model_dir = new_run_dir(spark, "charge-model")
     model = md.fit_charge_model(examples, model_dir) if md.has_training_data(examples) else None
     return md.charge_likelihood(model, examples)
+
+
+# Patterns in time and place ---------------------------------------------------
+
+
+def outcome_resolution_time_job(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Months from incident to first charge or disposal, per crime type and district."""
+    stages = Stages.load(spark, store_dir)
+    return pt.resolution_times(stages.places, stages.outcomes)
+
+
+def neighbourhood_profile_job(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Incidents, leading crime type and rank of every small area."""
+    return pt.neighbourhood_profile(load_deliveries(spark, store_dir))
+
+
+def near_repeat_patterns_job(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Pairs of incidents close in place and time, against their number by chance."""
+    return pt.near_repeats(Stages.load(spark, store_dir).places)
+
+
+def incident_forecast_job(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Incidents expected in the next three months, per district and crime type."""
+    return pt.incident_forecast(Stages.load(spark, store_dir).places)

@@ -614,3 +614,107 @@ FROM (SELECT month, crime_type AS crimeType, count(*) AS cases,
       FROM (SELECT DISTINCT * FROM joined) d GROUP BY month, crime_type) g
 """
 )
+
+
+APPEND_DELIVERIES_SQL = _with(
+    """
+SELECT archive_id, member_id, member_path, kind,
+       CASE WHEN lag(member_id) OVER w IS NULL THEN 'added' ELSE 'replaced' END AS action,
+       coalesce(lag(stored) OVER w, 0) AS rows_before, stored AS rows_after
+FROM sizes
+WINDOW w AS (PARTITION BY member_path ORDER BY received_at, archive_id)
+""",
+    f"""
+keyed AS (
+  SELECT member_id, count(*) AS n
+  FROM (SELECT member_id, crime_id FROM street_records UNION ALL SELECT member_id, crime_id FROM outcome_records) r
+  WHERE {_clean('crime_id')} IS NOT NULL GROUP BY member_id
+),
+sizes AS (
+  SELECT df.*, acc.received_at, CASE WHEN coalesce(n, 0) >= 2 THEN n ELSE 0 END AS stored
+  FROM df JOIN acc USING (archive_id) LEFT JOIN keyed USING (member_id)
+)
+""",
+)
+
+OUTCOME_RESOLUTION_TIME_SQL = _with(
+    """
+SELECT crime_type, reported_by AS districtName, count(*) AS incidents, count(lag) AS resolved,
+       avg(lag) AS mean_months, median(lag) AS median_months
+FROM (SELECT DISTINCT crime_type, reported_by, crime_id FROM places) p LEFT JOIN lags USING (crime_id)
+GROUP BY crime_type, reported_by
+""",
+    """
+reported AS (
+  SELECT crime_id, min(month) AS month FROM places
+  WHERE regexp_full_match(month, '[0-9]{4}-(0[1-9]|1[0-2])') GROUP BY crime_id
+),
+resolutions AS (
+  SELECT crime_id, min(source_month) AS month FROM outcomes
+  WHERE regexp_full_match(source_month, '[0-9]{4}-(0[1-9]|1[0-2])')
+    AND (starts_with(outcome_type, 'Suspect charged') OR starts_with(outcome_type, 'Offender ')
+         OR starts_with(outcome_type, 'Defendant ') OR outcome_type IN ('Local resolution', 'Court result unavailable'))
+  GROUP BY crime_id
+),
+lags AS (
+  SELECT crime_id, 12 * (left(s.month, 4)::INT - left(r.month, 4)::INT) + right(s.month, 2)::INT - right(r.month, 2)::INT AS lag
+  FROM reported r JOIN resolutions s USING (crime_id)
+)
+""",
+)
+
+NEIGHBOURHOOD_PROFILE_SQL = _with(
+    """
+SELECT reported_by AS districtName, lsoa_code, lsoa_name, incidents, keyless,
+       (SELECT crime_type FROM types t WHERE t.reported_by IS NOT DISTINCT FROM a.reported_by
+          AND t.lsoa_code IS NOT DISTINCT FROM a.lsoa_code ORDER BY n DESC, crime_type LIMIT 1) AS top_crime_type,
+       CASE WHEN lsoa_code IS NOT NULL THEN 1 + (
+         SELECT count(*) FROM areas b WHERE b.reported_by IS NOT DISTINCT FROM a.reported_by
+           AND b.lsoa_code IS NOT NULL AND b.incidents > a.incidents) END AS district_rank
+FROM areas a
+""",
+    f"""
+area_rows AS (
+  SELECT {_clean('s.crime_id')} AS crime_id, {_clean('s.reported_by')} AS reported_by, {_clean('s.lsoa_code')} AS lsoa_code,
+         {_clean('s.lsoa_name')} AS lsoa_name, {_clean('s.crime_type')} AS crime_type
+  FROM street_records s JOIN cur ON s.member_id = cur.member_id AND cur.kind = 'street'
+),
+areas AS (
+  SELECT reported_by, lsoa_code, min(lsoa_name) AS lsoa_name, count(*) - count(crime_id) AS keyless,
+         count(*) - count(crime_id) + count(DISTINCT crime_id) AS incidents
+  FROM area_rows GROUP BY reported_by, lsoa_code
+),
+types AS (
+  SELECT reported_by, lsoa_code, crime_type, count(*) - count(crime_id) + count(DISTINCT crime_id) AS n
+  FROM area_rows WHERE crime_type IS NOT NULL GROUP BY reported_by, lsoa_code, crime_type
+)
+""",
+)
+
+NEAR_REPEAT_PATTERNS_SQL = _with(
+    """
+SELECT crime_type, within_m, lag_months,
+       count(*) FILTER (meters <= within_m AND lag = lag_months) AS pairs,
+       count(*) FILTER (meters <= within_m) * count(*) FILTER (lag = lag_months)::DOUBLE / count(*) AS expected
+FROM pairs, (VALUES (100), (200), (400)) w(within_m), (VALUES (0), (1), (2)) l(lag_months)
+GROUP BY ALL
+""",
+    """
+located AS (
+  SELECT crime_type, crime_id, min({'month': month, 'lon': longitude, 'lat': latitude}) AS place FROM places
+  WHERE crime_type IS NOT NULL AND regexp_full_match(month, '[0-9]{4}-(0[1-9]|1[0-2])')
+    AND abs(longitude) <= 180 AND abs(latitude) <= 90
+  GROUP BY ALL
+),
+spots AS (
+  SELECT crime_type, crime_id, 12 * left(place.month, 4)::INT + right(place.month, 2)::INT AS month,
+         radians(place.lon) AS lon, radians(place.lat) AS lat FROM located
+),
+pairs AS (
+  SELECT a.crime_type, abs(a.month - b.month) AS lag,
+         2 * 6371000 * asin(least(1, sqrt(sin((a.lat - b.lat) / 2) ** 2
+           + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2))) AS meters
+  FROM spots a JOIN spots b ON a.crime_type = b.crime_type AND a.crime_id < b.crime_id
+)
+""",
+)

@@ -6,6 +6,7 @@ with one keyed row and files that are not CSV.
 """
 
 import os
+import re
 import zipfile
 
 import pytest
@@ -16,7 +17,7 @@ from incidentlake.operators.cleaning import staged_outcomes, staged_places
 from incidentlake.operators.kpis import all_kpis, kpi_rows
 from incidentlake.operators.manifest import accepted_archives
 from incidentlake.operators.merge import merge_incidents, stage_row_counts
-from incidentlake.sources.archives import unpack_archives
+from incidentlake.sources.archives import expand_archives, unpack_archives
 
 FILES = {
     "2022-01/2022-01-north-street.csv": (
@@ -164,3 +165,43 @@ def test_a_new_delivery_under_an_old_name_is_added(spark, tmp_path):
     assert stored() == stored() == (1, 1, ["2022-02-1"])
     deliver("2022-03", 1_660_000_000)
     assert stored() == stored() == (2, 2, ["2022-02-1", "2022-03-1"])
+
+
+def test_csv_members_in_any_letter_case_and_broken_downloads(spark, tmp_path):
+    # Made-up incidents. Latin-1 text, an upper-case ending, a file without lines and a cut-off download.
+    with zipfile.ZipFile(tmp_path / "a.zip", "w") as zf:
+        zf.writestr("2022-01/north-street.CSV", "Month,Crime ID\n2022-01, a1 \nNA,\n".encode())
+        zf.writestr("2022-01/north-outcomes.csv", "Crime ID,Outcome type\nx,caf\xe9\n".encode("latin-1"))
+        zf.writestr("2022-01/empty-street.csv", "")
+        zf.writestr("README.txt", "hello")
+    (tmp_path / "b.zip").write_bytes(b"PK\x03\x04 cut off")
+    got = expand_archives(spark, str(tmp_path / "*.zip")).select("member_path", "month", "crime_id", "outcome_type")
+    assert rows_of(tuple(r) for r in got.collect()) == rows_of([
+        ("2022-01/north-street.CSV", "2022-01", " a1 ", None), ("2022-01/north-street.CSV", "NA", None, None),
+        ("2022-01/north-outcomes.csv", None, "x", "caf\xe9")])
+    deliveries = unpack_archives(spark, str(tmp_path / "*.zip"), str(tmp_path / "store"))
+    assert (deliveries.archives.count(), deliveries.members.count()) == (2, 4)
+
+
+def test_archive_and_member_above_two_gib(spark, tmp_path):
+    # Made up: 2,200 lines whose context fills a mebibyte each, stored without compression.
+    with zipfile.ZipFile(tmp_path / "large.zip", "w") as zf, zf.open("2022-01/x-street.csv", "w", force_zip64=True) as member:
+        member.write(b"Crime ID,Context\n")
+        for i in range(2200):
+            member.write(b"%d," % i + b"x" * 2**20 + b"\n")
+    assert os.path.getsize(tmp_path / "large.zip") > 2**31
+    got = expand_archives(spark, str(tmp_path / "large.zip")).agg(F.count("crime_id"), F.sum(F.length("context"))).first()
+    assert tuple(got) == (2200, 2200 * 2**20)
+    os.remove(tmp_path / "large.zip")
+
+
+def test_an_incremental_run_reads_only_the_folders_of_its_archives(spark, tmp_path):
+    for month in ("2022-02", "2022-03"):
+        with zipfile.ZipFile(tmp_path / f"{month}.zip", "w") as zf:
+            zf.writestr(f"{month}/{month}-north-street.csv", f"Crime ID,Month\n{month}-1,{month}\n")
+    deliveries = unpack_archives(spark, str(tmp_path / "*.zip"), str(tmp_path / "store"))
+    march = deliveries.members.where(F.col("member_path").contains("2022-03"))
+    street = deliveries.only_files(march).street_records
+    assert [r.crime_id for r in street.collect()] == ["2022-03-1"]
+    plan = street._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*archive_id", plan), re.findall("PartitionFilters.{0,200}", plan)

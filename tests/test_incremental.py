@@ -43,14 +43,14 @@ def test_stop_in_the_middle_of_a_write(spark, sf001, tmp_path, monkeypatch):
 
 def test_stop_before_the_progress_mark(spark, sf001, tmp_path, monkeypatch):
     out = str(tmp_path / "run")
-    real = inc._record
+    real = inc.mark_applied
 
     def failing(spark_, out_, verdicts):
         raise RuntimeError("stopped before recording")
 
-    monkeypatch.setattr(inc, "_record", failing)
+    monkeypatch.setattr(inc, "mark_applied", failing)
     with pytest.raises(RuntimeError):
         inc.ingest_incrementally(spark, sf001, out, max_archives=3)
-    monkeypatch.setattr(inc, "_record", real)
+    monkeypatch.setattr(inc, "mark_applied", real)
     inc.ingest_incrementally(spark, sf001, out)
     _check(spark, sf001, out)

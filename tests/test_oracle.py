@@ -7,6 +7,7 @@ import pytest
 from helpers import assert_same_rows, duck
 from incidentlake.plans import jobs as J
 from incidentlake.plans import reference_sql as R
+from incidentlake.plans.appending import append_deliveries_job
 
 PAIRS = {
     "validate_archives": (J.validate_archives_job, R.VALIDATE_ARCHIVES_SQL),
@@ -59,13 +60,18 @@ PAIRS = {
     "geo_grid_counts": (J.geo_grid_counts_job, R.GEO_GRID_COUNTS_SQL),
     "distinct_incidents_by_district": (J.distinct_incidents_by_district_job, R.DISTINCT_INCIDENTS_BY_DISTRICT_SQL),
     "kpi_delta_after_redelivery": (J.kpi_delta_after_redelivery_job, R.KPI_DELTA_AFTER_REDELIVERY_SQL),
+    "outcome_resolution_time": (J.outcome_resolution_time_job, R.OUTCOME_RESOLUTION_TIME_SQL),
+    "neighbourhood_profile": (J.neighbourhood_profile_job, R.NEIGHBOURHOOD_PROFILE_SQL),
+    "near_repeat_patterns": (J.near_repeat_patterns_job, R.NEAR_REPEAT_PATTERNS_SQL),
+    "append_deliveries": (append_deliveries_job, R.APPEND_DELIVERIES_SQL),
     "kpi_monthly_trend": (J.kpi_monthly_trend_job, R.KPI_MONTHLY_TREND_SQL),
 }
 
 # The tables with nulls, repeated rows and repeated keys get the core chain.
 ODD = ["validate_archives", "staged_places", "staged_outcomes", "merged", "merged_sentinel", "all_kpis",
        "file_quality_report", "redelivery_diff", "duplicate_joined_rows", "latest_outcome_per_incident",
-       "category_spelling_variants", "geo_grid_counts", "skipped_files_report", "check_percent_sum"]
+       "category_spelling_variants", "geo_grid_counts", "skipped_files_report", "check_percent_sum",
+       "outcome_resolution_time", "neighbourhood_profile", "near_repeat_patterns", "append_deliveries"]
 
 
 @pytest.fixture(scope="module")
