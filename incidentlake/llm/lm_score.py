@@ -20,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from incidentlake.llm.groups import runs
 from incidentlake.llm.words import sequence_hashes, word_hashes
 
 BACKOFF = 0.4
-BLOCK_CHARACTERS = 16_000_000
+BLOCK_CHARACTERS = 12_000_000
 _ALL_WORDS = 0
 
 
@@ -34,9 +35,9 @@ def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     pairs = np.zeros(len(words), np.uint64)
     follows = np.ones(len(words), bool)
     follows[offsets[:-1][counts > 0]] = False
-    runs, run_offsets = sequence_hashes(words, offsets, 2)
+    sequences, run_offsets = sequence_hashes(words, offsets, 2)
     whole = np.repeat(counts > 1, np.diff(run_offsets))
-    pairs[follows] = runs[whole]
+    pairs[follows] = sequences[whole]
     return words, offsets, pairs, np.repeat(np.arange(len(counts)), counts)
 
 
@@ -52,16 +53,11 @@ def _unpacked(packed: Iterable[bytes], kind: type) -> np.ndarray:
 
 
 def _requests(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
-    """Counts of the n-grams of each block, for the blocks of one partition: a row for each range of keys."""
-    held: dict[int, list[pa.Array]] = {}
-    for batch in batches:
-        blocks = batch["block"].to_numpy()
-        for block in np.unique(blocks):
-            held.setdefault(int(block), []).append(batch["text"].filter(pa.array(blocks == block)))
+    """Counts of the n-grams of each block, one block after another: a row for each range of keys."""
     limits = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
-    while held:
-        block, parts = held.popitem()
-        words, _, pairs, _ = _ngrams(pa.concat_arrays(parts))
+    for table in runs(batches, ["block"]):
+        block = table["block"][0].as_py()
+        words, _, pairs, _ = _ngrams(table["text"].combine_chunks())
         keys, counts = np.unique(np.concatenate([words, pairs[pairs != 0]]), return_counts=True)
         keys, counts = np.insert(keys, 0, _ALL_WORDS), np.insert(counts, 0, len(words))
         edges = [0, *np.searchsorted(keys, limits).tolist(), len(keys)]
@@ -147,7 +143,7 @@ def lm_scores(documents: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.col(id_col).alias("id"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
         F.pmod(F.xxhash64(id_col, text_col), F.lit(n_blocks)).cast("int").alias("block"),
-    ).repartition("block")
+    ).repartition("block").sortWithinPartitions("block")
     # The whole rows, so that Spark shuffles the documents once for both uses.
     ranges = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     requests = blocks.mapInArrow(lambda batches: _requests(batches, ranges), "range int, block int, keys binary, counts binary")
