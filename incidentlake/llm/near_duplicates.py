@@ -7,8 +7,9 @@ Each set is summarised by 160 registers: the smallest of exponentially
 distributed hash values, kept on an exponential scale in one byte. Registers
 merge by taking the larger and agree more often the more similar two sets are.
 Documents that agree on all registers of some band are compared: the joint likelihood
-of their registers says whether the similarity can reach the threshold, and the whole
-shingle sets decide. Documents that are already connected are not compared again, so
+of their registers says whether the similarity can reach the threshold. Only documents with
+such a partner are read again, and the whole shingle sets decide. A pair at a similarity of
+0.8 meets in some band with a chance of 99.98%. Documents that are already connected are not compared again, so
 a group gives links that span it, not all of its pairs.
 """
 
@@ -27,7 +28,7 @@ from incidentlake.llm.storage import stored
 from incidentlake.llm.words import chunks, mix, sequence_hashes, word_hashes
 
 REGISTERS = 160
-BAND_REGISTERS = 5
+BAND_REGISTERS = 6
 SCALE = 1.12  # ratio of neighbouring register steps
 BLOCK = 2048
 _HIGHEST = 255
@@ -90,6 +91,35 @@ def plausible(above, below, sizes_a, sizes_b, threshold: float) -> np.ndarray:
     return (most >= threshold) & ((estimate >= threshold) | (values.max(axis=0) - values[0] <= 12))
 
 
+def _fewest_equal(threshold: float) -> float:
+    """Below this many equal registers the threshold lies over five standard errors away."""
+    chance = 1 - 2 * float(_share_above(np.array((1 - threshold) / 2)))
+    return REGISTERS * chance - 5.5 * np.sqrt(REGISTERS * chance * (1 - chance))
+
+
+def _partnered(table: pa.Table, threshold: float) -> np.ndarray:
+    """Rows of one pair of blocks whose registers allow a partner in it."""
+    registers = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
+    sizes, own = table["n_shingles"].to_numpy(), table["own"].to_numpy()
+    across = table["lo"][0].as_py() != table["hi"][0].as_py()
+    fewest, found = _fewest_equal(threshold), np.zeros(len(registers), bool)
+    for i in range(len(registers)):
+        if found[i]:
+            continue
+        near = (registers == registers[i]).sum(axis=1) >= fewest
+        near[i] = False
+        if across:
+            near &= own != own[i]
+        others = np.flatnonzero(near)
+        if len(others):
+            above = (registers[i] > registers[others]).sum(axis=1)
+            below = (registers[i] < registers[others]).sum(axis=1)
+            others = others[plausible(above, below, sizes[i], sizes[others], threshold)]
+            found[others] = True
+            found[i] = len(others) > 0
+    return np.flatnonzero(found)
+
+
 def _links(table: pa.Table, shingle_words: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect all linked members of one pair of blocks, as row numbers."""
     registers = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
@@ -101,9 +131,7 @@ def _links(table: pa.Table, shingle_words: int, threshold: float) -> tuple[np.nd
     numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
     sets = np.split(numbers, np.cumsum(sizes)[:-1])
     marked = np.zeros(len(numbers) + 1, np.int64)
-    # Below this many equal registers the threshold lies over five standard errors away.
-    chance = 1 - 2 * float(_share_above(np.array((1 - threshold) / 2)))
-    fewest = REGISTERS * chance - 5.5 * np.sqrt(REGISTERS * chance * (1 - chance))
+    fewest = _fewest_equal(threshold)
     part, left, right = np.arange(n), [], []
     for i in range(n - 1):
         # Members that are already connected need no further link.
@@ -170,7 +198,23 @@ def near_duplicates(
         .agg(F.min("key").alias("key"))
         .select("key", "n")
     )
-    members = stored(bands.join(buckets, "key"), "buckets")
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in runs(batches, ["key", "lo", "hi"]):
+            rows = _partnered(table, similarity)
+            yield pa.RecordBatch.from_arrays([pa.array(table[c].to_numpy()[rows]) for c in ("key", "node")], ["key", "node"])
+
+    met = deal_into_block_pairs(bands.join(buckets, "key").join(nodes, "node"), ["key"], "n", "node", BLOCK)
+    met = stored(met.select("key", "lo", "hi", "own", "node", "n_shingles", "registers").mapInArrow(meet, "key bigint, node bigint").distinct(), "partners")
+    # The same documents may be left of several buckets.
+    buckets = (
+        met.groupBy("key")
+        .agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(node))").alias("who"))
+        .groupBy("n", "who")
+        .agg(F.min("key").alias("key"))
+        .select("key", "n")
+    )
+    members = stored(met.join(buckets, "key"), "buckets")
     texts = (
         docs.join(members.select(F.col("node").alias("id")).distinct(), "id")
         .groupBy(F.col("id").alias("node"))
