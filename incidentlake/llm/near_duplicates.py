@@ -31,6 +31,7 @@ REGISTERS = 160
 BAND_REGISTERS = 6
 SCALE = 1.12  # ratio of neighbouring register steps
 BLOCK = 2048
+MOST_SENT_IDS = 1 << 21  # 16 MB of ids sent to the executors; with more, all texts are shuffled once
 _HIGHEST = 255
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -215,8 +216,11 @@ def near_duplicates(
         .select("key", "n")
     )
     members = stored(met.join(buckets, "key"), "buckets")
+    wanted = members.select(F.col("node").alias("id")).distinct()
+    if wanted.count() <= MOST_SENT_IDS:
+        wanted = F.broadcast(wanted)  # other texts are dropped before the shuffle
     texts = (
-        docs.join(members.select(F.col("node").alias("id")).distinct(), "id")
+        docs.join(wanted, "id")
         .groupBy(F.col("id").alias("node"))
         .agg(F.min("text").alias("text"))
     )
