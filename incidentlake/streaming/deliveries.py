@@ -22,6 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incidentlake.plans.current_merge import read_current, update_merged
 from incidentlake.plans.incremental import apply_archives
 from incidentlake.operators.kpis import kpi_crime_types
 from incidentlake.plans.pipeline import merge, paths
@@ -115,13 +116,13 @@ def run_until_caught_up(spark: SparkSession, store_dir: str, out: str, checkpoin
 # What depends on the staged tables, refreshed after each archive.
 
 
-def refresh_merged(spark: SparkSession, out: str, batch_id: int) -> None:
-    """Rebuild the merged table from the staged tables, once per micro-batch.
+def keep_merged(store_dir: str) -> Callable[[SparkSession, str, int], None]:
+    """An ``after_batch`` that merges the incidents touched by each micro-batch anew."""
 
-    A late outcome can change the rows of an incident staged long before, in
-    any district, so the merged table is rebuilt rather than patched.
-    """
-    merge(spark, out)
+    def update(spark: SparkSession, out: str, batch_id: int) -> None:
+        update_merged(spark, store_dir, out)
+
+    return update
 
 
 def refresh_crime_type_statistic(spark: SparkSession, out: str, archive_id: int) -> None:
@@ -160,8 +161,8 @@ def stream_ingest_deliveries_job(spark: SparkSession, store_dir: str) -> DataFra
 
 def stream_merge_late_outcomes_job(spark: SparkSession, store_dir: str) -> DataFrame:
     """Keep the merged table current while deliveries stream in; returns the final table."""
-    out = _stream_run(spark, store_dir, "stream-merge", after_batch=refresh_merged)
-    return read_merged(spark, paths(out)["merged"])
+    out = _stream_run(spark, store_dir, "stream-merge", after_batch=keep_merged(store_dir))
+    return read_current(spark, out)
 
 
 def stream_kpi_crime_types_job(spark: SparkSession, store_dir: str) -> DataFrame:

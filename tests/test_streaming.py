@@ -6,8 +6,9 @@ import pytest
 
 from helpers import assert_same_rows, duck
 from incidentlake.plans import reference_sql as R
+from incidentlake.plans.current_merge import read_current
 from incidentlake.plans.pipeline import paths
-from incidentlake.sinks.tables import read_merged, read_staged_places
+from incidentlake.sinks.tables import read_staged_places
 from incidentlake.sources.archives import unpack_archives
 from incidentlake.streaming import deliveries as S
 
@@ -22,15 +23,15 @@ def test_stream_stages_every_delivery_and_restarts_cleanly(spark, sf001, tmp_pat
 
     monkeypatch.setattr(S, "apply_archives", failing)
     with pytest.raises(Exception):
-        S.run_until_caught_up(spark, sf001, out, ckpt, after_batch=S.refresh_merged)
+        S.run_until_caught_up(spark, sf001, out, ckpt, after_batch=S.keep_merged(sf001))
     monkeypatch.setattr(S, "apply_archives", real)
-    S.run_until_caught_up(spark, sf001, out, ckpt, after_batch=S.refresh_merged)
+    S.run_until_caught_up(spark, sf001, out, ckpt, after_batch=S.keep_merged(sf001))
     con = duck(sf001)
     assert_same_rows(read_staged_places(spark, paths(out)["places"]), con, R.STAGED_PLACES_SQL)
-    assert_same_rows(read_merged(spark, paths(out)["merged"]), con, R.MERGED_SQL)
+    assert_same_rows(read_current(spark, out), con, R.MERGED_SQL)
     # Started again with nothing new, the stream changes nothing.
-    S.run_until_caught_up(spark, sf001, out, ckpt, after_batch=S.refresh_merged)
-    assert_same_rows(read_merged(spark, paths(out)["merged"]), con, R.MERGED_SQL)
+    S.run_until_caught_up(spark, sf001, out, ckpt, after_batch=S.keep_merged(sf001))
+    assert_same_rows(read_current(spark, out), con, R.MERGED_SQL)
 
 
 def test_monthly_district_counts(spark, sf001):
@@ -54,7 +55,7 @@ def test_archives_that_arrive_later_are_staged(spark, tmp_path):
         return unpack_archives(spark, str(tmp_path / "*.zip"), store)
 
     deliver("2022-01")
-    query = S.stage_deliveries_stream(spark, store, out, ckpt, available_now=False, interval="1 second", after_batch=S.refresh_merged)
+    query = S.stage_deliveries_stream(spark, store, out, ckpt, available_now=False, interval="1 second", after_batch=S.keep_merged(store))
     try:
         query.processAllAvailable()
         deliver("2022-02")
@@ -62,7 +63,7 @@ def test_archives_that_arrive_later_are_staged(spark, tmp_path):
     finally:
         query.stop()
     assert deliver("2022-03").street_records.count() == 9
-    S.run_until_caught_up(spark, store, out, ckpt, after_batch=S.refresh_merged)
+    S.run_until_caught_up(spark, store, out, ckpt, after_batch=S.keep_merged(store))
     expected = [f"2022-0{m}-{i}" for m in (1, 2, 3) for i in range(3)]
     assert sorted(r.crime_id for r in read_staged_places(spark, paths(out)["places"]).collect()) == expected
-    assert sorted(r.crimeId for r in read_merged(spark, paths(out)["merged"]).collect()) == expected
+    assert sorted(r.crimeId for r in read_current(spark, out).collect()) == expected
