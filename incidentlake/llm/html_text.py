@@ -3,7 +3,9 @@
 A page is cut into blocks at block-level tags. Each block is described by its number
 of words and its link density, those of its neighbours, and where it stands: inside an
 article, inside a frame element such as ``nav`` or ``footer``, or inside an element whose
-class or id names a frame, such as an advert or comments. Such a name may also belong to
+class or id names a frame, such as an advert or comments. Blocks of one section are judged
+together, by the share of the page's text that they hold, so short lines stay with
+the paragraphs around them. A frame's name may also belong to
 a mere wrapper of the main text ("content-sidebar-wrap"); where the page's long unlinked
 blocks stand tells the two apart. A small decision tree, trained on the labelled blocks of
 ``html_blocks.csv``, picks the blocks of the main text.
@@ -14,7 +16,7 @@ from __future__ import annotations
 import csv
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from importlib.resources import files
 
 import numpy as np
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|</?[a-zA-Z][^>]*+>""", re.DOTALL
 )
-_HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_HINT = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 # Words in class names, ids and roles of elements that frame a page's main text.
 _FRAME_NAMES = {
@@ -35,6 +37,15 @@ _FRAME_NAMES = {
     "notices", "pagination", "popup", "promo", "promoted", "recommended", "related", "replies", "responses", "search", "share", "sharing", "sidebar",
     "social", "sponsor", "sponsored", "subscribe", "subscription", "toolbar", "widget", "alert", "contentinfo", "complementary",
 }
+# Names that mean reader comments as a class; as an id they are as often the anchor of a chapter.
+_TALK_CLASSES = {"discussion", "discussions", "thread", "threads"}
+_TALK_IDS = {"comment", "comments", "disqus", "replies", "responses"}
+# Words that may stand beside a frame's name inside an article. With any other word, as in "related-work", the name tells the topic.
+_PLAIN_NAMES = {
+    "area", "article", "articles", "bar", "block", "bottom", "box", "button", "buttons", "container", "content", "entry", "form", "group", "inner",
+    "inline", "item", "items", "left", "link", "links", "list", "main", "outer", "page", "panel", "post", "posts", "right", "section", "signup", "site",
+    "slot", "stories", "story", "text", "top", "unit", "wrap", "wrapper",
+}
 _FRAMES = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "fieldset"}
 _ARTICLES = {"article", "main"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -67,6 +78,11 @@ _END_WITHIN = {
     "p": (*_CELLS, "button"), "div": _CELLS, "li": _LISTS, "dt": _TERMS, "dd": _TERMS,
     "td": ("table",), "th": ("table",), "tr": ("table",), "tbody": ("table",), "thead": ("table",), "tfoot": ("table",),
 }
+# Elements that hold a section of the page; blocks directly inside one, or in its paragraphs, lists and tables, belong together.
+_SECTIONS = {"article", "aside", "body", "div", "footer", "form", "header", "main", "nav", "section"}
+# The line that states a page's copyright.
+_RIGHTS = re.compile(r"(?:copyright\s*)?(?:©|\(c\)\s*\d{4})|copyright\s+\d{4}|.*\ball rights reserved\b", re.IGNORECASE)
+_RIGHTS_WORDS = 30
 _SPACE = re.compile(r"\s+")
 # Blocks of running text: at least so many words, at most so many percent of them in links.
 _RUNNING_WORDS = 20
@@ -77,9 +93,20 @@ _NOTICE_WORDS = 40
 _MAIN_WORDS = 150
 
 
-def _names(attributes: str) -> set[str]:
-    found = " ".join("".join(groups) for groups in _HINT.findall(attributes))
-    return set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", found).lower()))
+def _names_frame(tag: str, attributes: str, in_article: int) -> bool:
+    """Whether an element's class, id or role names a frame of the page."""
+    for kind, *values in _HINT.findall(attributes):
+        is_id = kind.lower() == "id"
+        if is_id and (tag == "p" or tag in _HEADINGS):
+            continue
+        known = _FRAME_NAMES if is_id or tag == "section" else _FRAME_NAMES | _TALK_CLASSES
+        if is_id and in_article and tag == "section":
+            known = _TALK_IDS
+        for name in "".join(values).split():
+            words = set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower()))
+            if not words.isdisjoint(known) and (not in_article or words <= known | _PLAIN_NAMES):
+                return True
+    return False
 
 
 class _Blocks:
@@ -93,6 +120,8 @@ class _Blocks:
         self.places: defaultdict[str, list[int]] = defaultdict(list)  # where in ``open`` each tag stands
         self.parts: list[tuple[str, bool]] = []
         self.links = 0
+        self.sections = [0]  # numbers of the open sections
+        self.n_sections = 0
 
     def state(self) -> tuple[int, int, int, int, int]:
         return self.open[-1][1:] if self.open else (0, 0, 0, 0, 0)
@@ -104,7 +133,10 @@ class _Blocks:
     def close(self, place: int) -> None:
         """Ends the element at a place and all inside it."""
         while len(self.open) > place:
-            self.places[self.open.pop()[0]].pop()
+            tag = self.open.pop()[0]
+            self.places[tag].pop()
+            if tag in _SECTIONS:
+                self.sections.pop()
 
     def close_implied(self, tag: str) -> None:
         """Ends the open elements whose end tags may be missing before this start tag."""
@@ -132,7 +164,8 @@ class _Blocks:
                 linked = sum(len(t.split()) for t, in_link in self.parts if in_link)
                 article, frame, named, _, heading = self.state()
                 n = len(whole.split())
-                self.rows.append((whole, n, min(100.0, 100 * linked / n), article, frame, named, heading))
+                frame |= int(not article and n <= _RIGHTS_WORDS and bool(_RIGHTS.match(whole)))
+                self.rows.append((whole, n, min(100.0, 100 * linked / n), article, frame, named, heading, self.sections[-1]))
             self.parts = []
 
     def start(self, tag: str, attributes: str) -> None:
@@ -147,10 +180,9 @@ class _Blocks:
                 self.text(" ")
             return
         article, frame, named, silent, heading = self.state()
-        names = _names(attributes) if attributes else set()
         # The header of an article holds its title; any other header frames the page.
         frame |= tag in _FRAMES or tag == "header" and not article
-        framing = not names.isdisjoint(_FRAME_NAMES)
+        framing = bool(attributes) and _names_frame(tag, attributes, article)
         if tag == "main" or tag == "h1" or tag == "article" and not framing:
             around = named
             while around:
@@ -162,6 +194,9 @@ class _Blocks:
         silent |= tag in _SILENT or bool(attributes and _HIDDEN.search(attributes))
         if tag not in _INLINE or silent != self.state()[3] or named != self.state()[2]:
             self.places[tag].append(len(self.open))
+            if tag in _SECTIONS:
+                self.n_sections += 1
+                self.sections.append(self.n_sections)
             self.open.append((tag, int(article or tag in _ARTICLES), int(frame), int(named), int(silent), int(heading or tag in _HEADINGS)))
 
     def end(self, tag: str) -> None:
@@ -173,11 +208,9 @@ class _Blocks:
         if place > self.last(_END_WITHIN.get(tag, ())) and (tag not in _INLINE or place == len(self.open) - 1):
             self.close(place)
 
-    def finished(self) -> list[tuple]:
-        """The blocks, with 1 for those in an element that is named like a frame and is one, not a wrapper of the main text."""
-        if len(self.naming) == 1:
-            return self.rows
-        running = [n if n >= _RUNNING_WORDS and links <= _RUNNING_LINKS and not frame else 0 for _, n, links, _, frame, _, _ in self.rows]
+    def named_frames(self) -> list[bool]:
+        """For each element named like a frame, whether it is one, not a wrapper of the main text."""
+        running = [r[1] if r[1] >= _RUNNING_WORDS and r[2] <= _RUNNING_LINKS and not r[4] else 0 for r in self.rows]
         own = [0] * len(self.naming)
         for row, n in zip(self.rows, running, strict=True):
             own[row[5]] += n
@@ -192,11 +225,28 @@ class _Blocks:
             most = inside[i] >= outside and (before <= _NOTICE_WORDS if has_article else before == 0 and inside[i] >= _MAIN_WORDS)
             frames.append(frames[around] or not (has_main or most and inside[i] > 0))
             outside += 0 if frames[i] else own[i]
-        return [(*row[:5], int(frames[row[5]]), row[6]) for row in self.rows]
+        return frames
+
+    def finished(self) -> list[tuple]:
+        """The blocks, each with 1 if a named frame holds it, and with its section's percent of the page's unlinked words.
+
+        The percent is 0 for blocks in frames and for those that stand alone in their section.
+        """
+        frames = self.named_frames()
+        words, blocks = Counter(), Counter()
+        for _, n, links, _, frame, named, _, section in self.rows:
+            if not (frame or frames[named]):
+                words[section] += n * (100 - links) / 100
+                blocks[section] += 1
+        total = max(words.total(), 1)
+        return [
+            (*row[:5], int(frames[row[5]]), row[6], 0 if row[4] or frames[row[5]] or blocks[row[7]] == 1 else 100 * words[row[7]] / total)
+            for row in self.rows
+        ]
 
 
 def page_blocks(page: str | None) -> list[tuple]:
-    """Blocks (text, words, link percent, in article, in frame, in named frame, heading) of a page."""
+    """Blocks (text, words, link percent, in article, in frame, in named frame, heading, section percent) of a page."""
     page = page or ""
     blocks, at = _Blocks(), 0
     while mark := _MARKUP.search(page, at):
@@ -219,7 +269,7 @@ def page_blocks(page: str | None) -> list[tuple]:
 
 
 def _features(rows: list[tuple]) -> np.ndarray:
-    table = np.array([r[1:] for r in rows], float).reshape(-1, 6)
+    table = np.array([r[1:] for r in rows], float).reshape(-1, 7)
     around = np.zeros((len(rows) + 2, 2))
     around[1:-1] = table[:, :2]
     return np.column_stack([table[:, :2], around[:-2], around[2:], table[:, 2:]])

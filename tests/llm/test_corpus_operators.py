@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from incidentlake.llm.chat import INSTRUCTION_TEMPLATE, format_conversations, read_back, segments, valid_order
-from incidentlake.llm.html_text import main_text, trained_tree
+from incidentlake.llm.html_text import extract_pages, main_text, trained_tree
 from incidentlake.llm.line_dedup import drop_repeated_lines
 from incidentlake.llm.lm_score import BACKOFF, lm_scores
 from incidentlake.llm.mixing import mix_plan, mixed
@@ -322,3 +322,41 @@ def test_unlinked_lines_around_the_main_text_are_left_out():
     after = ['<a href="/more">' + "another story " * 12 + "</a>", "Anna K.", "I agree with this " * 7, "Reply", "Copyright Example Ltd. All rights reserved."]
     page = "<body><div><h1>The long title</h1><p>" + "<p>".join(paragraphs) + "</div>" + "".join(f"<div>{t}</div>" for t in after)
     assert main_text(page, trained_tree()) == "\n\n".join(["The long title", *paragraphs])
+
+
+_LONG = " ".join(f"w{i}" for i in range(45)) + "."
+
+
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        # Names inside an article that tell a topic.
+        ('<article><h1>T</h1><p>{0}</p><h2 id="related-work">Related work</h2><p>{0}</p></article>', ["T", _LONG, "Related work", _LONG]),
+        ('<article><h1>T</h1><section id="search-algorithms"><h2>Search</h2><p>{0}</p><p>Short.</p></section></article>', ["T", "Search", _LONG, "Short."]),
+        ('<article><h1>T</h1><section id="discussion"><h2>Discussion</h2><p>{0}</p></section></article>', ["T", "Discussion", _LONG]),
+        ('<main><h1>T</h1><p>{0}</p><p class="social-history">{0}</p></main>', ["T", _LONG, _LONG]),
+        # Short blocks that belong to a text without an article element.
+        (
+            '<div class="nav"><a href=/>Home</a> <a href=/b>B</a></div><div><h1>T</h1><p>{0}</p><ul><li>One thing<li>Another</ul><p>{0}</p><p>End.</p></div>',
+            ["T", _LONG, "One thing", "Another", _LONG, "End."],
+        ),
+        ("<div><h1>T</h1><p>Yes.</p><p>No, why?</p><p>{0}</p><p>Oh.</p><p>Really?</p></div>", ["T", "Yes.", "No, why?", _LONG, "Oh.", "Really?"]),
+        ("<div><h1>T</h1><p>{0}</p><p>{0}</p><p>© 2020 Example Ltd</p></div>", ["T", _LONG, _LONG]),
+        # Reader comments and adverts, in and beside an article.
+        ('<article><h1>T</h1><p>{0}</p></article><div class="discussion"><p>{0}</p><p>Short.</p></div>', ["T", _LONG]),
+        ('<article><h1>T</h1><p>{0}</p><div class="thread"><p>{0}</p><p>Short.</p></div></article>', ["T", _LONG]),
+        ('<article><h1>T</h1><p>{0}</p><section id="comments"><p>{0}</p></section></article>', ["T", _LONG]),
+        ('<article><h1>T</h1><p class="ad">Buy now.</p><div class="related-posts"><p>Another post</p></div><p>{0}</p></article>', ["T", _LONG]),
+    ],
+)
+def test_main_text_of_small_pages(page, expected):
+    assert main_text("<body>" + page.format(_LONG), trained_tree()).split("\n\n") == expected
+
+
+def test_pages_keep_other_columns_and_odd_rows_give_empty_texts(spark):
+    pages = [(1, None, "old"), (2, "", "old"), (3, "<p>", None), (4, f"<article><p>{_LONG} &amp; more</article>", "old")]
+    table = spark.createDataFrame(pages, "page_id long, html string, text string")
+    found = {r.page_id: (r.text, r.n_chars) for r in extract_pages(table).collect()}
+    whole = f"{_LONG} & more"
+    assert found == {1: ("", 0), 2: ("", 0), 3: ("", 0), 4: (whole, len(whole))}
+    assert extract_pages(table.limit(0)).count() == 0
