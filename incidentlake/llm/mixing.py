@@ -67,26 +67,23 @@ def _place(seed: int, columns: list[Column]) -> Column:
     return F.xxhash64(F.lit(seed), *columns)
 
 
-def mix_plan(
-    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-    weights: tuple[int, ...] = (1, 2, 3), most_copies: int = 3, seed: int = 1,
-) -> DataFrame:
-    """Adds to each document how often the mix takes it.
+def _columns(df: DataFrame, without: tuple[str, ...] = ()) -> list[Column]:
+    return [F.col(f"`{c}`") for c in df.columns if c.lower() not in without]
 
-    Sources weigh ``weights`` in turn, ordered by code point with NULL last, and
-    share as many words as all documents have. New columns, which replace others
-    of these names: ``size`` (words), ``source_size``, ``target`` (words to take from its
-    source), ``copies`` and ``taken`` (``copies * size``). NULL and blank texts have
-    size 0. Whole documents are taken, so a source misses its target by
-    at most about half its boundary document. The same input gives the same mix; rows
-    equal in id and text share one place in the queue.
+
+def _with_plan(
+    documents: DataFrame, id_col: str, text_col: str, source_col: str, weights: tuple[int, ...], most_copies: int, seed: int
+) -> tuple[DataFrame, Column]:
+    """The documents beside a struct of their size, copies and source's figures, and that struct's column.
+
+    The struct has a name that no column of ``documents`` has. The figures of the sources
+    are read from a written table, so Spark knows its size and sends it to the
+    documents while it is small; the texts stay where they are.
     """
-    added = ["size", "source_size", "target", "copies", "taken"]
-    base = documents.select([c for c in documents.columns if c not in added])
-    columns = [F.col(id_col), F.col(text_col)]
-    sized = base.withColumn("size", F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("bigint"))
+    spot = _place(seed, [F.col(id_col), F.col(text_col)])
+    size = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("bigint")
     queue = stored(
-        sized.select(F.col(source_col).alias("source"), _place(seed, columns).alias("spot"), "size")
+        documents.select(F.col(source_col).alias("source"), spot.alias("spot"), size.alias("size"))
         .groupBy("source", "spot")
         .agg(F.sum("size").alias("size")),
         "queue",
@@ -108,18 +105,49 @@ def mix_plan(
     front = copies.where(F.col("finish") <= F.col("level"))
     # A source's part of the front ends in one round, at one spot of its queue.
     ends = front.groupBy("place").agg(F.max(F.struct("round", F.pmod("spot", F.lit(SLICES)).alias("slice"), "spot")).alias("end"))
-    plan = sources.join(ends, "place", "left").select(F.col("source").alias("plan_source"), "source_size", "target", "end")
+    name = "mix_plan"
+    while name in [c.lower() for c in documents.columns]:
+        name += "_"
+    figures = F.struct(F.col("source"), "source_size", "target", "end")
+    plan = stored(sources.join(ends, "place", "left").select(figures.alias(name)), "plan")
+
+    here = F.struct(F.pmod(spot, F.lit(SLICES)).alias("slice"), spot.alias("spot"))
+    mine = F.col(name)
+    end = mine["end"]
+    there = F.struct(end["slice"].alias("slice"), end["spot"].alias("spot"))
+    copies = F.coalesce(end["round"] + F.when(here <= there, 1).otherwise(0), F.lit(0)).cast("bigint")
+    joined = documents.join(plan, F.col(source_col).eqNullSafe(mine["source"]), "left")
+    found = F.struct(size.alias("size"), mine["source_size"].alias("source_size"), mine["target"].alias("target"), copies.alias("copies"))
+    return joined.select(*_columns(documents), found.alias(name)), mine
 
-    here = F.struct(F.pmod(_place(seed, columns), F.lit(SLICES)).alias("slice"), _place(seed, columns).alias("spot"))
-    there = F.struct(F.col("end.slice").alias("slice"), F.col("end.spot").alias("spot"))
-    return (
-        sized.join(plan, F.col(source_col).eqNullSafe(F.col("plan_source")), "left")
-        .withColumn("copies", F.coalesce(F.col("end.round") + F.when(here <= there, 1).otherwise(0), F.lit(0)).cast("bigint"))
-        .withColumn("taken", F.col("copies") * F.col("size"))
-        .drop("plan_source", "end")
+
+def mix_plan(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+    weights: tuple[int, ...] = (1, 2, 3), most_copies: int = 3, seed: int = 1,
+) -> DataFrame:
+    """Adds to each document how often the mix takes it.
+
+    Sources weigh ``weights`` in turn, ordered by code point with NULL last, and
+    share as many words as all documents have. New columns, which replace others
+    of these names: ``size`` (words), ``source_size``, ``target`` (words to take from its
+    source), ``copies`` and ``taken`` (``copies * size``). NULL and blank texts have
+    size 0. Whole documents are taken, so a source misses its target by
+    at most about half its boundary document. The same input gives the same mix; rows
+    equal in id and text share one place in the queue.
+    """
+    planned, mine = _with_plan(documents, id_col, text_col, source_col, weights, most_copies, seed)
+    added = ("size", "source_size", "target", "copies")
+    return planned.select(
+        *_columns(documents, without=(*added, "taken")), *[mine[c].alias(c) for c in added], (mine["copies"] * mine["size"]).alias("taken")
     )
 
 
-def mixed(documents: DataFrame, **options) -> DataFrame:
-    """The mix itself: each document as often as ``mix_plan`` takes it, in the input's columns."""
-    return mix_plan(documents, **options).withColumn("copy", F.explode(F.expr("array_repeat(1, cast(copies as int))"))).select(documents.columns)
+def mixed(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+    weights: tuple[int, ...] = (1, 2, 3), most_copies: int = 3, seed: int = 1,
+) -> DataFrame:
+    """The mix itself: each document as often as ``mix_plan`` takes it, in the input's columns, all unchanged."""
+    planned, mine = _with_plan(documents, id_col, text_col, source_col, weights, most_copies, seed)
+    # Expands the plan's column itself, whose name is free.
+    repeated = planned.withColumn(planned.columns[-1], F.explode(F.array_repeat(F.lit(1), mine["copies"].cast("int"))))
+    return repeated.select(_columns(documents))

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from incidentlake.llm.chat import INSTRUCTION_TEMPLATE, format_conversations, read_back, segments, valid_order
 from incidentlake.llm.html_text import extract_pages, main_text, trained_tree
@@ -360,3 +361,20 @@ def test_pages_keep_other_columns_and_odd_rows_give_empty_texts(spark):
     whole = f"{_LONG} & more"
     assert found == {1: ("", 0), 2: ("", 0), 3: ("", 0), 4: (whole, len(whole))}
     assert extract_pages(table.limit(0)).count() == 0
+
+
+def test_mix_keeps_columns_named_like_its_own(docs):
+    names = ["size", "Target", "copy", "end", "plan_source", "mix_plan", "taken", "place.spot"]
+    own = docs.select("doc_id", "text", "source", *[F.concat(F.lit(f"{n} "), F.col("doc_id")).alias(n) for n in names])
+    mix = mixed(own)
+    assert mix.columns == own.columns
+    copies = Counter(tuple(r) for r in mix.collect())
+    taken = {r.doc_id: r.copies for r in mix_plan(docs).collect() if r.copies}
+    assert {row[0]: n for row, n in copies.items()} == taken
+    assert all(list(row[3:]) == [f"{n} {row[0]}" for n in names] for row in copies)
+    assert mix_plan(own).columns == ["doc_id", "text", "source", "copy", "end", "plan_source", "mix_plan", "place.spot", "size", "source_size", "target", "copies", "taken"]
+
+
+def test_mix_leaves_texts_in_place(docs):
+    plan = mixed(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
