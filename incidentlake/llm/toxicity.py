@@ -26,6 +26,8 @@ REJECT_AT = 0.3
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _GRAM = 5
 _CACHED_WORDS = 300_000
+# Ordinary words that show the compressor plain text. Any that resemble toxic ones are kept besides, however many.
+_PLAIN_WORDS = 3000
 # The paddings match the end of each dictionary, so even a short window is stored compressed.
 _HEAD = bytes(range(128, 176))
 _TAIL = bytes(range(244, 256))
@@ -68,7 +70,8 @@ def dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
 
     The toxic one holds the words with a typical character run: one at least
     eight times as frequent in toxic text, and surely so. The ordinary one
-    holds all ordinary words with such a run, after the most frequent words.
+    holds all ordinary words with such a run, after the most frequent words. Both grow
+    with the labelled sample, whose size ``fit_toxicity`` bounds.
     """
     in_toxic, in_ordinary = _contexts(toxic), _contexts(ordinary)
     a, b = _weighted_grams(in_toxic), _weighted_grams(in_ordinary)
@@ -80,10 +83,10 @@ def dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
     telling.sort(key=lambda w: (in_toxic[w], w))
     known = set(telling)
     harmless = sorted(w for w in in_ordinary if w not in known and not typical.isdisjoint(_grams(w)))
-    frequent = sorted(in_ordinary, key=lambda w: (in_ordinary[w], w))[-3000:]
+    frequent = sorted(in_ordinary, key=lambda w: (in_ordinary[w], w))[-_PLAIN_WORDS:]
     return (
         " ".join(["", *frequent, *harmless, ""]).encode(errors="replace"),
-        " ".join(["", *telling[-8000:], ""]).encode(errors="replace"),
+        " ".join(["", *telling, ""]).encode(errors="replace"),
     )
 
 
