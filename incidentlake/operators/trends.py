@@ -22,8 +22,10 @@ def grid_cell(c: str, cells_per_degree: int = 100):
 
     A double such as 0.29 is 0.28999...; the cast to decimal goes through its
     shortest decimal text, so the cell is that of the value written in the file.
+    Numbers too large for the decimal type have no fraction as doubles either.
     """
-    return F.floor(F.col(c).cast("decimal(30,15)") * F.lit(cells_per_degree)).cast("long")
+    exact = F.floor(F.col(c).try_cast("decimal(30,15)") * F.lit(cells_per_degree)).cast("long")
+    return F.coalesce(exact, F.floor(F.col(c) * F.lit(cells_per_degree)))
 
 
 def geo_grid_counts(places: DataFrame, cells_per_degree: int = 100) -> DataFrame:

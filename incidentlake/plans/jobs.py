@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incidentlake.operators import areas as ar
+from incidentlake.operators import histories as hi
 from incidentlake.operators import hotspots as hs
 from incidentlake.operators import incidents as inc
 from incidentlake.operators import models as md
@@ -26,7 +28,7 @@ from incidentlake.operators.merge import id_multiplicity, joined_tuple_counts, m
 from incidentlake.plans.staging import Stages
 from incidentlake.schemas import PLACE_COLUMNS
 from incidentlake.session import new_run_dir
-from incidentlake.sources.deliveries import load_deliveries
+from incidentlake.sources.deliveries import load_deliveries, table_path
 
 # Parameters of the interactive sample of the merged rows.
 SAMPLE_FRACTION = 0.3
@@ -388,3 +390,22 @@ def near_repeat_patterns_job(spark: SparkSession, store_dir: str) -> DataFrame:
 def incident_forecast_job(spark: SparkSession, store_dir: str) -> DataFrame:
     """Incidents expected in the next three months, per district and crime type."""
     return pt.incident_forecast(Stages.load(spark, store_dir).places)
+
+
+# With tables from elsewhere: population estimates, patrol beats, the case system's log ----
+
+
+def annual_crime_rates_job(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Yearly incidents per 1,000 residents and their change, per district and crime type."""
+    population = spark.read.parquet(table_path(store_dir, "area_population"))
+    return ar.annual_crime_rates(Stages.load(spark, store_dir).places, population)
+
+
+def beat_incidents_job(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Incidents located in each patrol beat, and those in none."""
+    return ar.beat_incidents(Stages.load(spark, store_dir).places, spark.read.parquet(table_path(store_dir, "beats")))
+
+
+def case_pathways_job(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Steps from one outcome of an incident to the next, with their share and median duration."""
+    return hi.case_pathways(spark.read.parquet(table_path(store_dir, "outcome_log")))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from incidentlake.operators.cleaning import fill_sentinels, staged_outcomes, staged_places
+from incidentlake.operators.histories import incident_versions
 from incidentlake.operators.kpis import all_kpis, check_percent_sum
 from incidentlake.operators.manifest import current_data_files, validate_archives
 from incidentlake.operators.merge import joined_tuple_counts, project_merged
@@ -38,6 +39,7 @@ from incidentlake.sinks.tables import (
     read_staged_places,
     write_kpis,
     write_merged,
+    write_partitioned,
     write_staged,
 )
 from incidentlake.sources.deliveries import load_deliveries
@@ -163,8 +165,6 @@ def _with_retry(step, name: str, attempts: int = 2):
     for attempt in range(1, attempts + 1):
         try:
             return step()
-        except StatisticsCheckFailed:
-            raise
         except Exception:
             if attempt == attempts:
                 raise
@@ -263,3 +263,11 @@ def district_incidents_job(spark: SparkSession, store_dir: str, district: str =
     """Merged rows of one district, read from its partition of the stored table."""
     out = _staged_and_merged(spark, store_dir, "district")
     return district_incidents(spark, paths(out)["merged"], district)
+
+
+def incident_versions_job(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Writes the version history of the staged incidents, by source month; returns the stored table."""
+    history = incident_versions(load_deliveries(spark, store_dir))
+    path = f"{new_run_dir(spark, 'versions')}/incident_versions"
+    write_partitioned(history, path, "source_month")
+    return spark.read.schema(history.schema).parquet(path).select(*history.columns)

@@ -718,3 +718,98 @@ pairs AS (
 )
 """,
 )
+
+# The state after each arrival, then runs of arrivals that leave a row's number of copies alone.
+INCIDENT_VERSIONS_SQL = _with(
+    """
+SELECT crime_id, month, reported_by, longitude, latitude, crime_type, last_outcome_category, source_month,
+       copies, CAST(min(t) AS TIMESTAMP) AS valid_from,
+       (SELECT CAST(min(m.t) AS TIMESTAMP) FROM moments m WHERE m.i = max(runs.i) + 1) AS valid_to
+FROM runs
+GROUP BY crime_id, month, reported_by, longitude, latitude, crime_type, last_outcome_category, source_month, copies, run
+""",
+    f"""
+moments AS (SELECT t, row_number() OVER (ORDER BY t) AS i FROM (SELECT DISTINCT received_at AS t FROM acc)),
+files_at AS (
+  SELECT t, i, df.member_id, df.folder
+  FROM moments JOIN acc ON acc.received_at <= t JOIN df USING (archive_id) WHERE kind = 'street'
+  QUALIFY row_number() OVER (PARTITION BY t, member_path ORDER BY received_at DESC, archive_id DESC) = 1
+),
+keyed AS (SELECT member_id FROM street_records WHERE {_clean('crime_id')} IS NOT NULL GROUP BY member_id HAVING count(*) >= 2),
+states AS (
+  SELECT t, i, {_clean('crime_id')} AS crime_id, {_clean('month')} AS month, {_clean('reported_by')} AS reported_by,
+         {_coord('longitude')} + 0.0 AS longitude, {_coord('latitude')} + 0.0 AS latitude,
+         {_clean('crime_type')} AS crime_type, {_clean('last_outcome_category')} AS last_outcome_category, folder AS source_month,
+         count(*) AS copies
+  FROM files_at JOIN keyed USING (member_id) JOIN street_records USING (member_id)
+  WHERE {_clean('crime_id')} IS NOT NULL GROUP BY ALL
+),
+runs AS (
+  SELECT *, i - row_number() OVER (
+    PARTITION BY crime_id, month, reported_by, longitude, latitude, crime_type, last_outcome_category, source_month, copies ORDER BY i) AS run
+  FROM states
+)
+""",
+)
+
+CASE_PATHWAYS_SQL = f"""
+WITH entries AS (
+  SELECT DISTINCT {_clean('crime_id')} AS crime_id, {_clean('outcome_type')} AS outcome, outcome_date AS day FROM outcome_log
+),
+steps AS (
+  SELECT outcome AS from_outcome, lead(outcome) OVER w AS to_outcome, lead(day) OVER w - day AS days
+  FROM entries WHERE crime_id IS NOT NULL AND outcome IS NOT NULL AND day IS NOT NULL
+  WINDOW w AS (PARTITION BY crime_id ORDER BY day, outcome)
+)
+SELECT from_outcome, to_outcome, count(*) AS steps,
+       count(*) / (SELECT count(*) FROM steps s WHERE s.from_outcome = steps.from_outcome) AS share, median(days) AS median_days
+FROM steps GROUP BY from_outcome, to_outcome
+"""
+
+ANNUAL_CRIME_RATES_SQL = _with(
+    """
+SELECT reported_by AS districtName, crime_type, year, incidents, residents,
+       CASE WHEN residents > 0 THEN 1000.0 * incidents / residents END AS per_1000,
+       CASE WHEN before > 0 THEN 100.0 * (incidents - before) / before END AS change_percent
+FROM (
+  SELECT p.*, y.year,
+         (SELECT count(DISTINCT crime_id) FROM dated d WHERE d.reported_by IS NOT DISTINCT FROM p.reported_by
+            AND d.crime_type IS NOT DISTINCT FROM p.crime_type AND d.year = y.year) AS incidents,
+         (SELECT count(DISTINCT crime_id) FROM dated d WHERE d.reported_by IS NOT DISTINCT FROM p.reported_by
+            AND d.crime_type IS NOT DISTINCT FROM p.crime_type AND d.year = y.year - 1) AS before,
+         (SELECT CAST(sum(e.residents) AS BIGINT) FROM estimates e WHERE e.district_name = p.reported_by AND e.year = y.year) AS residents
+  FROM (SELECT DISTINCT reported_by, crime_type FROM dated) p, (SELECT DISTINCT year FROM dated) y
+) counted
+""",
+    """
+dated AS (SELECT *, CAST(left(month, 4) AS INT) AS year FROM places WHERE regexp_full_match(month, '[0-9]{4}-(0[1-9]|1[0-2])')),
+estimates AS (
+  SELECT * FROM area_population
+  QUALIFY row_number() OVER (PARTITION BY lsoa_code, year ORDER BY published_on DESC, estimate_id DESC) = 1
+)
+""",
+)
+
+# Every location against every edge of every beat.
+BEAT_INCIDENTS_SQL = _with(
+    """
+SELECT beat_code, district_name, (SELECT count(DISTINCT crime_id) FROM held WHERE held.beat_code = current_beats.beat_code) AS incidents
+FROM current_beats
+UNION ALL
+SELECT NULL, NULL, (SELECT count(DISTINCT crime_id) FROM places WHERE crime_id NOT IN (SELECT crime_id FROM held))
+""",
+    """
+current_beats AS (SELECT * FROM beats QUALIFY row_number() OVER (PARTITION BY beat_code ORDER BY effective_from DESC, beat_id DESC) = 1),
+corners AS (SELECT beat_code, boundary, unnest(range(1, len(boundary) + 1)) AS i FROM current_beats),
+ends AS (SELECT beat_code, boundary[i] AS p, boundary[i % len(boundary) + 1] AS q FROM corners),
+edges AS (
+  SELECT beat_code, p.longitude AS x1, p.latitude AS y1, q.longitude AS x2, q.latitude AS y2 FROM ends
+  WHERE beat_code NOT IN (SELECT beat_code FROM ends WHERE p.longitude IS NULL OR p.latitude IS NULL)
+),
+held AS (
+  SELECT crime_id, beat_code FROM (SELECT DISTINCT crime_id, longitude, latitude FROM places) s
+  JOIN edges ON (y1 > latitude) <> (y2 > latitude) AND x1 + (latitude - y1) * (x2 - x1) / (y2 - y1) > longitude
+  GROUP BY crime_id, longitude, latitude, beat_code HAVING count(*) % 2 = 1
+)
+""",
+)

@@ -1,13 +1,15 @@
 import math
+import os
 
 import duckdb
 
 TABLES = ("archives", "archive_members", "street_records", "outcome_records")
+OTHER_TABLES = ("outcome_log", "area_population", "beats")
 
 
 def duck(store_dir):
     con = duckdb.connect()
-    for t in TABLES:
+    for t in (*TABLES, *(t for t in OTHER_TABLES if os.path.exists(f"{store_dir}/{t}.parquet"))):
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{store_dir}/{t}.parquet'")
     return con
 

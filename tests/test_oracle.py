@@ -8,6 +8,7 @@ from helpers import assert_same_rows, duck
 from incidentlake.plans import jobs as J
 from incidentlake.plans import reference_sql as R
 from incidentlake.plans.appending import append_deliveries_job
+from incidentlake.plans.pipeline import incident_versions_job
 
 PAIRS = {
     "validate_archives": (J.validate_archives_job, R.VALIDATE_ARCHIVES_SQL),
@@ -64,6 +65,10 @@ PAIRS = {
     "neighbourhood_profile": (J.neighbourhood_profile_job, R.NEIGHBOURHOOD_PROFILE_SQL),
     "near_repeat_patterns": (J.near_repeat_patterns_job, R.NEAR_REPEAT_PATTERNS_SQL),
     "append_deliveries": (append_deliveries_job, R.APPEND_DELIVERIES_SQL),
+    "incident_versions": (incident_versions_job, R.INCIDENT_VERSIONS_SQL),
+    "case_pathways": (J.case_pathways_job, R.CASE_PATHWAYS_SQL),
+    "annual_crime_rates": (J.annual_crime_rates_job, R.ANNUAL_CRIME_RATES_SQL),
+    "beat_incidents": (J.beat_incidents_job, R.BEAT_INCIDENTS_SQL),
     "kpi_monthly_trend": (J.kpi_monthly_trend_job, R.KPI_MONTHLY_TREND_SQL),
 }
 
@@ -71,7 +76,8 @@ PAIRS = {
 ODD = ["validate_archives", "staged_places", "staged_outcomes", "merged", "merged_sentinel", "all_kpis",
        "file_quality_report", "redelivery_diff", "duplicate_joined_rows", "latest_outcome_per_incident",
        "category_spelling_variants", "geo_grid_counts", "skipped_files_report", "check_percent_sum",
-       "outcome_resolution_time", "neighbourhood_profile", "near_repeat_patterns", "append_deliveries"]
+       "outcome_resolution_time", "neighbourhood_profile", "near_repeat_patterns", "append_deliveries",
+       "incident_versions", "case_pathways", "annual_crime_rates", "beat_incidents"]
 
 
 @pytest.fixture(scope="module")

@@ -145,3 +145,17 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert [tuple(r) for r in a] == [tuple(r) for r in b]
+
+
+def test_a_failed_check_is_retried_once():
+    results = iter([P.StatisticsCheckFailed("first"), "published", P.StatisticsCheckFailed("second"), P.StatisticsCheckFailed("third")])
+
+    def step():
+        result = next(results)
+        if isinstance(result, Exception):
+            raise result
+        return result
+
+    assert P._with_retry(step, "statistics") == "published"
+    with pytest.raises(P.StatisticsCheckFailed, match="third"):
+        P._with_retry(step, "statistics")
