@@ -1,10 +1,9 @@
-"""Near-duplicate vectors: an exact range join by angle, partitioned by pivots.
+"""Near-duplicate vectors: an exact join of all vectors with equal labels, in large blocks.
 
-Each vector belongs to the cell of its nearest pivot. By the triangle inequality, a
-vector within angle r of a member of another cell is at most 2r farther from that
-cell's pivot than from its own, so it visits exactly the cells where that holds.
-Every member then finds all of its links inside its own cell, and cells are
-compared independently, large ones in blocks.
+A block holds as many vectors as fit a few megabytes, so most labels are one block and
+their vectors travel once. Larger labels are dealt into blocks, and each pair of blocks is
+one comparison. A product in single precision finds the vectors that may have links; only
+those are compared in double precision.
 """
 
 from __future__ import annotations
@@ -20,8 +19,11 @@ from incidentlake.llm.components import connected_components
 from incidentlake.llm.groups import deal_into_block_pairs, runs
 from incidentlake.llm.storage import stored
 
-PIVOTS = 16
-BLOCK = 2048
+# Numbers in the vectors of one block, and pairs compared at a time.
+BLOCK_VALUES = 2**20
+PAIRS = 2**22
+# More than the error of a cosine in single precision.
+SLACK = 1e-4
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -64,9 +66,9 @@ def vector_duplicates(
     non-finite component, or whose label or id is NULL, links with nothing; so do
     vectors of different lengths. Equal vectors are compared once and counted each.
     """
-    cast = vectors.select(
-        F.col(id_col).cast("bigint").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).cast("array<double>").alias("v")
-    )
+    # Single-precision vectors travel as they are, in half the space.
+    kind = "array<float>" if dict(vectors.dtypes)[vector_col] == "array<float>" else "array<double>"
+    cast = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).cast(kind).alias("v"))
     usable = (
         F.col("id").isNotNull()
         & F.col("label").isNotNull()
@@ -78,55 +80,40 @@ def vector_duplicates(
     distinct = stored(
         rows.where("key IS NOT NULL").groupBy(*same).agg(F.min("id").alias("node"), F.count("*").alias("copies")), "vectors"
     )
-    pivots = distinct.select("v").orderBy(F.xxhash64("node"), "node").limit(PIVOTS).collect()
-    by_size = {}
-    for row in pivots:
-        by_size.setdefault(len(row.v), []).append(row.v)
-    centres = {n: _matrix(pa.array(rows_of_size, pa.list_(pa.float64()))) for n, rows_of_size in by_size.items()}
-    reach = np.arccos(min_cosine) + 1e-7
-
-    @F.arrow_udf("struct<home: int, cells: array<int>>")
-    def cells(found: pa.Array) -> pa.Array:
-        homes, visits = np.zeros(len(found), np.int32), [[0]] * len(found)
-        lengths = np.asarray(found.value_lengths())
-        for size in np.unique(lengths):
-            at = np.flatnonzero(lengths == size)
-            if size in centres:
-                angles = np.arccos(np.clip(_matrix(found.take(pa.array(at))) @ centres[size].T, -1, 1))
-                nearest = angles.min(axis=1)
-                homes[at] = angles.argmin(axis=1)
-                for i, near in zip(at, angles <= nearest[:, None] + 2 * reach, strict=True):
-                    visits[i] = np.flatnonzero(near).tolist()
-        return pa.StructArray.from_arrays([pa.array(homes), pa.array(visits, pa.list_(pa.int32()))], ["home", "cells"])
-
-    placed = stored(
-        distinct.withColumn("at", cells("v")).select("key", "v", "node", "copies", "at.home", F.explode("at.cells").alias("cell")), "cells"
-    )
-    sizes = placed.groupBy("key", "cell").agg(F.count("*").alias("n"))
+    sizes = distinct.groupBy("key").agg(F.sum(F.size("v")).alias("values"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in runs(batches, ["key", "cell", "lo", "hi"]):
+        for table in runs(batches, ["key", "lo", "hi"]):
             unit, node = _matrix(table["v"]), table["node"].to_numpy()
             copies, own = table["copies"].to_numpy(), table["own"].to_numpy()
-            at_home = table["home"].to_numpy() == table["cell"].to_numpy()
             lo, hi = table["lo"][0].as_py(), table["hi"][0].as_py()
             left, right = np.flatnonzero(own == lo), np.flatnonzero(own == hi)
-            linked = unit[left] @ unit[right].T >= min_cosine
-            linked &= node[left][:, None] != node[right][None, :]
+            if not len(left) or not len(right):
+                continue
+            single = unit.astype(np.float32)
+            others = single[right].T
             found = np.zeros(len(node), np.int64)
-            found[left] += linked @ copies[right]
-            if lo != hi:
-                found[right] += copies[left] @ linked
-            counted = at_home & (found > 0)
-            a, b = _spanning(linked & (at_home[left][:, None] | at_home[right][None, :]), node[left], node[right])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([node[counted], a])), pa.array(np.concatenate([found[counted], np.zeros(len(a), np.int64)])),
-                 pa.array(np.concatenate([node[counted], b]))],
-                ["a", "n", "b"],
-            )
-
-    dealt = deal_into_block_pairs(placed.join(sizes, ["key", "cell"]), ["key", "cell"], "n", "node", BLOCK)
-    columns = ["key", "cell", "lo", "hi", "own", "home", "node", "copies", "v"]
+            step = max(1, PAIRS // len(right))
+            for start in range(0, len(left), step):
+                part = left[start : start + step]
+                near = single[part] @ others >= min_cosine - SLACK
+                if lo == hi:
+                    near[np.arange(len(part)), start + np.arange(len(part))] = False
+                rows, columns = part[near.any(axis=1)], right[near.any(axis=0)]
+                if not len(rows):
+                    continue
+                linked = unit[rows] @ unit[columns].T >= min_cosine
+                linked &= node[rows][:, None] != node[columns][None, :]
+                found[rows] += linked @ copies[columns]
+                if lo != hi:
+                    found[columns] += copies[rows] @ linked
+                a, b = _spanning(linked, node[rows], node[columns])
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(np.zeros(len(a), np.int64)), pa.array(b)], ["a", "n", "b"])
+            counted = found > 0
+            yield pa.RecordBatch.from_arrays([pa.array(node[counted]), pa.array(found[counted]), pa.array(node[counted])], ["a", "n", "b"])
+
+    dealt = deal_into_block_pairs(distinct.join(sizes, "key"), ["key"], "values", "node", BLOCK_VALUES)
+    columns = ["key", "lo", "hi", "own", "node", "copies", "v"]
     found = stored(dealt.select(*columns).mapInArrow(compare, "a bigint, n bigint, b bigint"), "found")
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("links"))
     parts = connected_components(found.select("a", "b"))

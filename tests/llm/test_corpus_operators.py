@@ -173,6 +173,24 @@ def test_vectors_match_all_pairs(spark):
     assert vector_duplicates(table.limit(0)).count() == 0
 
 
+def test_vectors_travel_once_while_their_label_fits_a_block(spark, monkeypatch):
+    from incidentlake.llm import vectors
+
+    deal, dealt = vectors.deal_into_block_pairs, []
+    monkeypatch.setattr(vectors, "deal_into_block_pairs", lambda *args: dealt.append(deal(*args)) or dealt[-1])
+    rng = random.Random(4)
+    table = spark.createDataFrame([(i, [rng.gauss(0, 1) for _ in range(64)], i % 3) for i in range(900)], "vec_id long, embedding array<float>, label int")
+    table = table.union(table.where("vec_id < 30").selectExpr("vec_id + 900", "transform(embedding, (x, i) -> float(x * if(i = 5, 1.01, 1)))", "label"))
+    expected = sorted((i, int(i < 30 or i >= 900), i % 900) for i in range(930))
+    columns = ["vec_id", "n_links", "component_id"]
+    assert sorted(map(tuple, vector_duplicates(table).select(*columns).collect())) == expected
+    assert dealt[0].count() == 930
+    # Blocks and steps of a few vectors find the same links.
+    monkeypatch.setattr(vectors, "BLOCK_VALUES", 64 * 50)
+    monkeypatch.setattr(vectors, "PAIRS", 500)
+    assert sorted(map(tuple, vector_duplicates(table).select(*columns).collect())) == expected
+
+
 def test_chat_text_reads_back_exactly(spark):
     # Made-up turns that use the template's own control strings, halves of them and backslashes.
     pieces = [*INSTRUCTION_TEMPLATE.control_strings(), "\\", "<", "/", "s>", "[", "INST]", "a", "\n", ""]
