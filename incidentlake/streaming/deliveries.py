@@ -3,14 +3,14 @@
 New deliveries show up as new files of the ``archives`` table. A file-source
 stream over that table yields the newly arrived archives in micro-batches; each
 batch applies its archives to the staged tables with ``apply_archives``, together or,
-for a statistic after each archive, in arrival order. That rewrites
+for an ``after_archive`` callback, in arrival order. That rewrites
 only the source months they touch and retracts the rows of replaced file
 versions by rewriting those months whole.
 
 Restarts are exact: the stream checkpoint records which table files each batch
 consumed, a batch that did not commit is replayed after a restart, and
-applying an archive twice gives the same staged data. After each archive the
-optional ``after_archive`` callback refreshes what depends on the staged
+applying an archive twice gives the same staged data. After each micro-batch the
+optional ``after_batch`` callback refreshes what depends on the staged
 tables: the merged table, a statistic, or running counts.
 """
 
@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentlake.plans.current_merge import read_current, update_merged
-from incidentlake.plans.incremental import apply_archives
+from incidentlake.operators.histories import crime_type_history
 from incidentlake.operators.kpis import kpi_crime_types
+from incidentlake.plans.incremental import applied_archives, applied_verdicts, apply_archives, mark_applied
 from incidentlake.plans.pipeline import merge, paths
 from incidentlake.schemas import ARCHIVES_SCHEMA
 from incidentlake.session import new_run_dir
@@ -35,15 +36,20 @@ from incidentlake.sources.deliveries import load_deliveries, table_path
 log = logging.getLogger(__name__)
 
 
-def arrivals(spark: SparkSession, store_dir: str, files_per_batch: int = 1) -> DataFrame:
+def arrivals(spark: SparkSession, store_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of newly delivered archive rows, read from the archives table.
 
+    A micro-batch takes all files that wait, or ``files_per_batch`` of them. Deliveries mostly
+    touch the same months, so a backlog taken in pieces would rewrite those months for each piece.
+
     The table is a folder of Parquet files that grows with each delivery, or a
     single file; a single file is streamed from its folder through a file-name
     filter, since a file source watches folders.
     """
     path = table_path(store_dir, "archives")
-    reader = spark.readStream.schema(ARCHIVES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(ARCHIVES_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if files.is_dir(spark, path):
         return reader.parquet(path)
     folder, name = path.rsplit("/", 1)
@@ -71,7 +77,7 @@ def stage_deliveries_stream(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # A micro-batch holds the archives of a few newly arrived table files.
+        # A micro-batch holds the archives of the newly arrived table files.
         # A replayed batch applies them again, which changes nothing, and
         # refreshes what depends on them in case the stop came in between.
         arrived = batch.select("archive_id", "received_at").orderBy("received_at", "archive_id")
@@ -113,7 +119,7 @@ def run_until_caught_up(spark: SparkSession, store_dir: str, out: str, checkpoin
         raise query.exception()
 
 
-# What depends on the staged tables, refreshed after each archive.
+# What depends on the staged tables, refreshed after each micro-batch.
 
 
 def keep_merged(store_dir: str) -> Callable[[SparkSession, str, int], None]:
@@ -125,13 +131,23 @@ def keep_merged(store_dir: str) -> Callable[[SparkSession, str, int], None]:
     return update
 
 
-def refresh_crime_type_statistic(spark: SparkSession, out: str, archive_id: int) -> None:
-    """Rebuild merged and emit the crime-type statistic as of this archive."""
-    merge(spark, out)
-    merged = read_merged(spark, paths(out)["merged"])
-    kpi_crime_types(merged).withColumn("archive_id", F.lit(archive_id)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("archive_id").parquet(f"{out}/crime_type_updates")
+def keep_crime_type_statistic(store_dir: str) -> Callable[[SparkSession, str, int], None]:
+    """An ``after_batch`` that rebuilds merged and emits the crime-type statistic as of each new archive.
+
+    The statistics of a batch are computed together, from the changes that each archive made.
+    Archives are marked as reported last, so a stopped batch reports them again.
+    """
+
+    def update(spark: SparkSession, out: str, batch_id: int) -> None:
+        merge(spark, out)
+        verdicts = applied_verdicts(spark, out)
+        new = verdicts.join(applied_archives(spark, f"{out}/reported"), "archive_id", "left_anti")
+        crime_type_history(load_deliveries(spark, store_dir), verdicts, new).coalesce(1).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("archive_id").parquet(f"{out}/crime_type_updates")
+        mark_applied(spark, f"{out}/reported", new)
+
+    return update
 
 
 def refresh_monthly_district_counts(spark: SparkSession, out: str, batch_id: int) -> None:
@@ -167,7 +183,7 @@ def stream_merge_late_outcomes_job(spark: SparkSession, store_dir: str) -> DataF
 
 def stream_kpi_crime_types_job(spark: SparkSession, store_dir: str) -> DataFrame:
     """Emit the crime-type statistic after each archive; returns the final statistic."""
-    out = _stream_run(spark, store_dir, "stream-kpi", refresh_crime_type_statistic)
+    out = _stream_run(spark, store_dir, "stream-kpi", after_batch=keep_crime_type_statistic(store_dir))
     return kpi_crime_types(read_merged(spark, paths(out)["merged"]))
 
 

@@ -4,11 +4,13 @@ import zipfile
 
 import pytest
 
-from helpers import assert_same_rows, duck
+from helpers import assert_same_rows, duck, rows_of
+from incidentlake.operators.kpis import kpi_crime_types
 from incidentlake.plans import reference_sql as R
 from incidentlake.plans.current_merge import read_current
-from incidentlake.plans.pipeline import paths
-from incidentlake.sinks.tables import read_staged_places
+from incidentlake.plans.incremental import ingest_incrementally
+from incidentlake.plans.pipeline import merge, paths
+from incidentlake.sinks.tables import read_merged, read_staged_places
 from incidentlake.sources.archives import unpack_archives
 from incidentlake.streaming import deliveries as S
 
@@ -34,6 +36,22 @@ def test_stream_stages_every_delivery_and_restarts_cleanly(spark, sf001, tmp_pat
     assert_same_rows(read_current(spark, out), con, R.MERGED_SQL)
 
 
+def test_crime_types_after_each_archive_need_no_step_per_archive(spark, sf001, tmp_path, monkeypatch):
+    stepped, out = str(tmp_path / "stepped"), str(tmp_path / "run")
+    expected = {}
+    while ids := ingest_incrementally(spark, sf001, stepped, max_archives=1):
+        merge(spark, stepped)
+        expected[ids[0]] = rows_of(map(tuple, kpi_crime_types(read_merged(spark, paths(stepped)["merged"])).collect()))
+    assert any(expected.values())
+    real, applied = S.apply_archives, []
+    monkeypatch.setattr(S, "apply_archives", lambda *args: applied.append(args[-1]) or real(*args))
+    S.run_until_caught_up(spark, sf001, out, str(tmp_path / "ckpt"), after_batch=S.keep_crime_type_statistic(sf001))
+    emitted = spark.read.parquet(f"{out}/crime_type_updates").collect()
+    for archive_id, rows in expected.items():
+        assert rows_of((r.crimeType, r.cases, r.percent) for r in emitted if r.archive_id == archive_id) == rows
+    assert len(applied) == 1
+
+
 def test_monthly_district_counts(spark, sf001):
     assert_same_rows(S.stream_monthly_district_counts_job(spark, sf001), duck(sf001),
                      R.STREAM_MONTHLY_DISTRICT_COUNTS_SQL)
