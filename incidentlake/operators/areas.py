@@ -99,19 +99,28 @@ def beat_incidents(places: DataFrame, beats: DataFrame) -> DataFrame:
 
     A beat holds a location that has an odd number of its edges to the east. Incidents
     count once in every beat that holds one of their rows. Locations meet only beats of
-    their own grid cell, so the work grows with the incidents, not with incidents times beats.
+    their own grid cell. Incidents with the same locations are counted together, and where
+    beats overlap, only counts are moved, never pairs of an incident and a beat.
     """
     current = latest(beats, ["beat_code"], "effective_from", "beat_id")
     cells = _beat_cells(current)
     # Beats are of similar size, so few levels occur.
     levels = F.coalesce(cells.agg(F.collect_set("level")).scalar(), F.array().cast("array<int>"))
-    located = places.select("crime_id", "longitude", "latitude").withColumn("level", F.explode_outer(levels))
-    located = located.withColumn("x", _cell(F.col("longitude"), F.col("level"))).withColumn("y", _cell(F.col("latitude"), F.col("level")))
-    near = located.join(cells, ["level", "x", "y"], "left")
-    holds = _edges_east(F.col("edges"), F.col("longitude"), F.col("latitude")) % 2 == 1
-    # An incident's set of beats is no larger than the number of beats.
-    beats_of = near.groupBy("crime_id").agg(F.collect_set(F.when(holds, F.col("beat_code"))).alias("beats"))
-    counts = beats_of.select(F.explode_outer("beats").alias("beat_code")).groupBy("beat_code").agg(F.count("*").alias("incidents"))
+    location = F.when(F.col("longitude").isNotNull() & F.col("latitude").isNotNull(), F.struct("longitude", "latitude"))
+    per_incident = places.groupBy("crime_id").agg(F.array_sort(F.collect_set(location)).alias("locations"))
+    spots = per_incident.groupBy("locations").agg(F.count("*").alias("n"))
+    located = spots.select("*", F.posexplode("locations").alias("i", "at")).withColumn("level", F.explode(levels))
+    located = located.withColumn("x", _cell(F.col("at.longitude"), F.col("level"))).withColumn("y", _cell(F.col("at.latitude"), F.col("level")))
+
+    def holds(at: Column) -> Column:
+        return _edges_east(F.col("edges"), at["longitude"], at["latitude"]) % 2 == 1
+
+    inside = located.join(cells, ["level", "x", "y"]).where(holds(F.col("at")))
+    # An incident counts at the first of its locations that the beat holds.
+    first = ~F.exists(F.slice("locations", F.lit(1), F.col("i")), holds)
+    counts = inside.where(first).groupBy("beat_code").agg(F.sum("n").alias("incidents"))
+    outside = spots.join(inside.select("locations").distinct(), "locations", "left_anti").agg(F.sum("n").alias("incidents"))
+    counts = counts.unionByName(outside.withColumn("beat_code", F.lit(None).cast("string")))
     nowhere = beats.sparkSession.range(1).select(F.lit(None).cast("string").alias("beat_code"), F.lit(None).cast("string").alias("district_name"))
     rows = current.select("beat_code", "district_name").unionByName(nowhere)
     return null_safe_join(rows, counts, ["beat_code"], "left").select("beat_code", "district_name", F.coalesce("incidents", F.lit(0)).alias("incidents"))

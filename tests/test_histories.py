@@ -51,6 +51,18 @@ def test_beats_hold_incidents_whatever_the_start_and_direction_of_their_ring(spa
     assert [tuple(r) for r in none.collect()] == [(None, None, 6)]
 
 
+def test_overlapping_beats_share_incidents_without_pairs_of_both(spark):
+    corners = [(0.0, 50.0), (0.02, 50.0), (0.02, 50.02), (0.0, 50.02)]
+    beats = [(i, f"B{i}", "North", date(2022, 1, 1), corners) for i in range(5)] + [(9, "B9", "North", date(2022, 1, 1), [(x + 1, y) for x, y in corners])]
+    spots = {"two rows in one beat": [(0.001, 50.001), (0.015, 50.015)], "two beats": [(0.001, 50.001), (1.01, 50.01)], "outside": [(3.0, 50.0)], "nowhere": [(None, None)]}
+    places = spark.createDataFrame([(i, *at) for i, ats in spots.items() for at in ats], "crime_id string, longitude double, latitude double")
+    found = beat_incidents(places, spark.createDataFrame(beats, BEAT))
+    assert {r.beat_code: r.incidents for r in found.collect()} == {**{f"B{i}": 2 for i in range(5)}, "B9": 1, None: 2}
+    # Sets of beats per incident would grow with incidents times beats.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "collect_set" in line and "beat_code" in line]
+
+
 def test_pathways_take_the_median_of_an_even_number_of_steps(spark):
     log = [(f"i{n}", "Charged", date(2021, 1, 1)) for n in range(4)] + [(f"i{n}", "Fined", date(2021, 1, 1 + days)) for n, days in enumerate([0, 2, 5, 9])]
     log += [("i0", "Charged", date(2021, 1, 1)), (None, "Charged", date(2021, 1, 1)), ("i1", "N/A", date(2021, 1, 1)), ("i1", "Fined", None), ("j", "Charged", date(2021, 1, 1))]
