@@ -52,6 +52,21 @@ def test_crime_types_after_each_archive_need_no_step_per_archive(spark, sf001, t
     assert len(applied) == 1
 
 
+@pytest.mark.parametrize("job, sql", [
+    (S.stream_ingest_deliveries_job, R.STAGED_PLACES_SQL),
+])
+def test_a_backlog_of_many_files_writes_each_month_once(spark, sf001, tmp_path, monkeypatch, job, sql):
+    store = str(tmp_path)
+    for name in ("archive_members", "street_records", "outcome_records"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{store}/{name}.parquet")
+    spark.read.parquet(f"{sf001}/archives.parquet").repartitionByRange(4, "archive_id").write.parquet(f"{store}/archives.parquet")
+    assert len(spark.read.parquet(f"{store}/archives.parquet").inputFiles()) > 2
+    real, applied = S.apply_archives, []
+    monkeypatch.setattr(S, "apply_archives", lambda *args: applied.append(args[-1]) or real(*args))
+    assert_same_rows(job(spark, store), duck(sf001), sql)
+    assert len(applied) == 1
+
+
 def test_monthly_district_counts(spark, sf001):
     assert_same_rows(S.stream_monthly_district_counts_job(spark, sf001), duck(sf001),
                      R.STREAM_MONTHLY_DISTRICT_COUNTS_SQL)
