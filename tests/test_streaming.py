@@ -54,6 +54,7 @@ def test_crime_types_after_each_archive_need_no_step_per_archive(spark, sf001, t
 
 @pytest.mark.parametrize("job, sql", [
     (S.stream_ingest_deliveries_job, R.STAGED_PLACES_SQL),
+    (S.stream_merge_late_outcomes_job, R.MERGED_SQL),
     (S.stream_monthly_district_counts_job, R.STREAM_MONTHLY_DISTRICT_COUNTS_SQL),
 ])
 def test_a_backlog_of_many_files_writes_each_month_once(spark, sf001, tmp_path, monkeypatch, job, sql):
