@@ -71,6 +71,16 @@ def _placeholders(months: DataFrame, kept_files: DataFrame, like: DataFrame) ->
     return empty.select(*fill, "source_month")
 
 
+def _sized(files: DataFrame) -> DataFrame:
+    """A list of files, computed now, so that joins know its size.
+
+    Of a list still to be computed Spark expects the worst, and shuffles all record rows to join it.
+    """
+    files = files.cache()
+    files.count()
+    return files
+
+
 def apply_archives(spark: SparkSession, deliveries: Deliveries, out: str, archive_ids: list[int],
                    min_rows: int = MIN_KEYED_ROWS) -> DataFrame:
     """Apply newly arrived archives to the staged tables under ``out``.
@@ -106,13 +116,15 @@ def apply_archives(spark: SparkSession, deliveries: Deliveries, out: str, archiv
     ):
         months = touched.where(F.col("kind") == kind).select(F.col("folder").alias("source_month")).distinct()
         # Only the files of the touched months are read: a month's rows depend on its files alone.
-        current = current_data_files(deliveries, kind, accepted=seen_accepted).join(
+        current = _sized(current_data_files(deliveries, kind, accepted=seen_accepted).join(
             months, "source_month", "left_semi"
-        )
+        ))
         touched_files = deliveries.only_files(current)
-        kept = staged_files(touched_files, kind, min_rows, current=current)
+        kept = _sized(staged_files(touched_files, kind, min_rows, current=current))
         rows = build_rows(touched_files, kept)
         write_staged(rows.unionByName(_placeholders(months, kept, rows)), target, dynamic=True)
+        kept.unpersist()
+        current.unpersist()
     mark_applied(spark, out, verdicts)
     verdicts.unpersist()
     return verdicts

@@ -6,6 +6,7 @@ import pytest
 
 from helpers import assert_same_rows, duck, rows_of
 from incidentlake.operators.kpis import kpi_crime_types
+from incidentlake.plans import incremental
 from incidentlake.plans import reference_sql as R
 from incidentlake.plans.current_merge import read_current
 from incidentlake.plans.incremental import ingest_incrementally
@@ -69,6 +70,20 @@ def test_a_backlog_of_many_files_writes_each_month_once(spark, sf001, tmp_path,
     assert len(applied) == 1
 
 
+@pytest.mark.parametrize("job", [S.stream_ingest_deliveries_job])
+def test_staging_knows_how_few_files_it_joins(spark, sf001, monkeypatch, job):
+    """Joined to a list of unknown size, all record rows would be shuffled."""
+    real, sizes = incremental.place_rows, []
+
+    def measured(deliveries, files):
+        sizes.append(int(str(files.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())))
+        return real(deliveries, files)
+
+    monkeypatch.setattr(incremental, "place_rows", measured)
+    job(spark, sf001)
+    assert len(sizes) == 1 and sizes[0] < 1 << 20
+
+
 def test_monthly_district_counts(spark, sf001):
     assert_same_rows(S.stream_monthly_district_counts_job(spark, sf001), duck(sf001),
                      R.STREAM_MONTHLY_DISTRICT_COUNTS_SQL)
