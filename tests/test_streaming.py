@@ -70,7 +70,7 @@ def test_a_backlog_of_many_files_writes_each_month_once(spark, sf001, tmp_path,
     assert len(applied) == 1
 
 
-@pytest.mark.parametrize("job", [S.stream_ingest_deliveries_job])
+@pytest.mark.parametrize("job", [S.stream_ingest_deliveries_job, S.stream_monthly_district_counts_job])
 def test_staging_knows_how_few_files_it_joins(spark, sf001, monkeypatch, job):
     """Joined to a list of unknown size, all record rows would be shuffled."""
     real, sizes = incremental.place_rows, []
