@@ -34,8 +34,8 @@ def resolve_last_outcome(outcome_type: str = "outcome_type", fallback: str = "la
     return F.coalesce(o, F.col(fallback))
 
 
-def project_merged(joined: DataFrame, sentinels: bool = False) -> DataFrame:
-    """Joined 8-column rows to the six merged columns."""
+def project_merged(joined: DataFrame, sentinels: bool = False, also: tuple[str, ...] = ()) -> DataFrame:
+    """Joined 8-column rows to the six merged columns; ``also`` names further columns to keep."""
     return joined.select(
         F.col("crime_id").alias("crimeId"),
         F.col("reported_by").alias("districtName"),
@@ -43,6 +43,7 @@ def project_merged(joined: DataFrame, sentinels: bool = False) -> DataFrame:
         "longitude",
         F.col("crime_type").alias("crimeType"),
         resolve_last_outcome(sentinels=sentinels).alias("lastOutcome"),
+        *also,
     )
 
 

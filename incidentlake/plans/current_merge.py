@@ -1,14 +1,14 @@
 """A merged table that follows deliveries without being rebuilt.
 
-The rows of an incident stand in the folder of its home month, the first source month that
-reports it::
+Each row stands in the folder of its home month, the first source month that reports its
+incident with the same details::
 
     out/current/merged/home_month=YYYY-MM/
 
-After archives are staged, only the incidents named by the files they touched are merged
-again, whether those files added, changed or dropped them, and only the months that hold
-such incidents are rewritten. Late outcomes mostly concern recent months, so older ones stay
-as they are.
+The first time, everything staged is merged. After further archives are staged, only the
+incidents named by the files they touched are merged again, whether those files added,
+changed or dropped them, and only the months that hold such incidents are rewritten. Late
+outcomes mostly concern recent months, so older ones stay as they are.
 
 Archives are marked as merged last. After a stop the same incidents are merged again from the
 staged tables, which gives the same rows.
@@ -24,10 +24,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from incidentlake.functions.text import null_if_missing
 from incidentlake.operators.manifest import data_files
-from incidentlake.operators.merge import merge_incidents
+from incidentlake.operators.merge import project_merged
 from incidentlake.plans.incremental import applied_archives, applied_verdicts, mark_applied
 from incidentlake.plans.pipeline import paths
-from incidentlake.schemas import MERGED_COLUMNS, MERGED_SCHEMA
+from incidentlake.schemas import MERGED_COLUMNS, MERGED_SCHEMA, PLACE_COLUMNS
 from incidentlake.sinks import files
 from incidentlake.sinks.tables import read_staged_outcomes, read_staged_places, write_partitioned
 from incidentlake.sources.deliveries import load_deliveries
@@ -61,21 +61,31 @@ def _touched_incidents(spark: SparkSession, store_dir: str, out: str, new: DataF
     return ids.select(null_if_missing("crime_id").alias("crime_id")).where("crime_id IS NOT NULL").distinct()
 
 
+def _merge(places: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The rows of ``merge_incidents`` with their home months."""
+    homes = places.groupBy(*PLACE_COLUMNS).agg(F.min("source_month").alias("home_month"))
+    pairs = outcomes.select("crime_id", "outcome_type").distinct()
+    return project_merged(homes.join(pairs, "crime_id", "left"), also=("home_month",)).select(*_SCHEMA.names)
+
+
 def update_merged(spark: SparkSession, store_dir: str, out: str) -> list[str]:
     """Bring the merged table up to the staged tables; returns the home months that it rewrote."""
     done = f"{out.rstrip('/')}/current"
     verdicts = applied_verdicts(spark, out).join(applied_archives(spark, done), "archive_id", "left_anti")
     if verdicts.isEmpty():
         return []
+    staged = paths(out)
+    places, outcomes = read_staged_places(spark, staged["places"]), read_staged_outcomes(spark, staged["outcomes"])
+    if applied_archives(spark, done).isEmpty():
+        write_partitioned(_merge(places, outcomes), _table(out), "home_month")
+        mark_applied(spark, done, verdicts)
+        return sorted(r.home_month for r in _read(spark, out).select("home_month").distinct().collect())
+
     work = f"{done}/_work-{uuid.uuid4().hex[:12]}"
     _touched_incidents(spark, store_dir, out, verdicts.select("archive_id")).write.parquet(f"{work}/ids")
     ids = spark.read.parquet(f"{work}/ids")
 
-    staged = paths(out)
-    places = read_staged_places(spark, staged["places"]).join(ids, "crime_id", "left_semi")
-    outcomes = read_staged_outcomes(spark, staged["outcomes"]).join(ids, "crime_id", "left_semi")
-    homes = places.groupBy(F.col("crime_id").alias("crimeId")).agg(F.min("source_month").alias("home_month"))
-    merge_incidents(places, outcomes).join(homes, "crimeId").select(*_SCHEMA.names).write.parquet(f"{work}/new")
+    _merge(places.join(ids, "crime_id", "left_semi"), outcomes.join(ids, "crime_id", "left_semi")).write.parquet(f"{work}/new")
     new = spark.read.schema(_SCHEMA).parquet(f"{work}/new")
 
     current, changed = _read(spark, out), ids.withColumnRenamed("crime_id", "crimeId")

@@ -5,6 +5,7 @@ import zipfile
 
 from helpers import assert_same_rows, duck, rows_of
 from incidentlake.operators.merge import merge_incidents
+from incidentlake.plans import current_merge
 from incidentlake.plans import reference_sql as R
 from incidentlake.plans.current_merge import read_current, update_merged
 from incidentlake.plans.incremental import ingest_incrementally
@@ -47,6 +48,15 @@ def test_a_small_delivery_rewrites_only_its_months(spark, tmp_path):
     assert update_merged(spark, store, out) == []
 
 
+def test_the_first_merge_takes_the_staged_tables_whole(spark, sf001, tmp_path, monkeypatch):
+    out = str(tmp_path / "out")
+    ingest_incrementally(spark, sf001, out)
+    # With nothing merged yet, no delivered row is read to look for changed incidents.
+    monkeypatch.delattr(current_merge, "load_deliveries")
+    assert update_merged(spark, sf001, out)
+    assert_same_rows(read_current(spark, out), duck(sf001), R.MERGED_SQL)
+
+
 def test_following_the_stored_deliveries_gives_the_merged_table(spark, sf001, tmp_path):
     out = str(tmp_path / "out")
     while ingest_incrementally(spark, sf001, out, max_archives=2):
