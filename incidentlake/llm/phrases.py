@@ -10,8 +10,8 @@ are the parts of its own interval. Counts are summed across shards by Spark.
 
 Most phrases are rare, so a first pass counts hashes of phrases in a table of cells, one
 byte each. A phrase in a cell that stays below the wanted count is rare for certain and is
-left out, as is every longer phrase around it. The table has a cell for every 16 bytes of
-text, up to 2**27 cells (16 MB are sent to the executors). Beyond about two gigabytes
+left out, as is every longer phrase around it. The table has a cell for every 8 bytes of
+text, up to 2**27 cells (16 MB are sent to the executors). Beyond about one gigabyte
 of text more rare phrases travel through the shuffle; the result stays exact.
 """
 
@@ -51,14 +51,14 @@ def extend_left(before: np.ndarray, earlier: np.ndarray, inside: np.ndarray):
     Returns the same for the longer phrases, and each one's first word, rest and count.
     """
     rows = np.flatnonzero((inside >= 0) & (before > 0))
-    rest = np.full(len(before), -1, np.int64)
-    word = np.zeros(len(before), np.int64)
+    rest = np.full(len(before), -1, np.int32)
+    word = np.zeros(len(before), np.int32)
     rest[earlier[rows]], word[earlier[rows]] = inside[rows], before[rows]
     # Suffixes that begin with the same longer phrase lie side by side.
     places = np.flatnonzero(rest >= 0)
     new = np.append(True, (np.diff(rest[places]) != 0) | (np.diff(word[places]) != 0))[: len(places)]
-    number = np.cumsum(new) - 1
-    longer = np.full(len(before), -1, np.int64)
+    number = np.cumsum(new, dtype=np.int32) - 1
+    longer = np.full(len(before), -1, np.int32)
     longer[places] = number
     heads = places[new]
     return longer, word[heads], rest[heads], np.bincount(number, minlength=len(heads))
@@ -67,12 +67,12 @@ def extend_left(before: np.ndarray, earlier: np.ndarray, inside: np.ndarray):
 def count_phrases(words: np.ndarray, max_words: int, frequent) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Phrases of one word, two words and so on, as word numbers, with their counts.
 
-    ``words`` numbers the words from 1 and holds a 0 between pieces and at both ends.
+    ``words`` (32-bit) numbers the words from 1 and holds a 0 between pieces and at both ends.
     ``frequent`` tells which of some phrases to return and to extend.
     """
     n, span = len(words), int(words.max()) + 1
     # Suffixes are ordered by as many words as the longest phrase has.
-    order_by, size = words.copy(), span
+    order_by, size = words.astype(np.int64), span
     for k in range(1, max_words):
         if size > (1 << 62) // span:
             order_by = np.unique(order_by, return_inverse=True)[1]
@@ -80,14 +80,15 @@ def count_phrases(words: np.ndarray, max_words: int, frequent) -> Iterator[tuple
         order_by *= span
         order_by[: n - k] += words[k:]
         size *= span
-    suffixes = np.argsort(order_by)
+    suffixes = np.argsort(order_by).astype(np.int32)
     del order_by
-    place = np.empty(n, np.int64)
-    place[suffixes] = np.arange(n)
+    place = np.empty(n, np.int32)
+    place[suffixes] = np.arange(n, dtype=np.int32)
     before, earlier = words[suffixes - 1], place[suffixes - 1]
 
     inside = words[suffixes] - 1
-    phrases, counts = np.arange(1, span)[:, None], np.bincount(words, minlength=span)[1:]
+    del suffixes, place
+    phrases, counts = np.arange(1, span, dtype=np.int32)[:, None], np.bincount(words, minlength=span)[1:]
     for size in range(1, max_words + 1):
         if size > 1:
             inside, word, rest, counts = extend_left(before, earlier, inside)
@@ -177,24 +178,32 @@ def _frequent_cells(texts: DataFrame, max_words: int, min_count: int, bits: int)
     return out.tobytes()
 
 
+def _vocabulary(lang: str, text: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray, int]:
+    """Hash and spelling of each different word, the texts as numbers of these words from 1, and how many words they have."""
+    raw, starts, ends, hashes, last = _split(lang, text)
+    hashes, at, number = np.unique(hashes, return_index=True, return_inverse=True)
+    lengths = (ends - starts)[at]
+    offsets = np.append(0, np.cumsum(lengths))
+    taken = np.arange(offsets[-1]) + np.repeat(starts[at] - offsets[:-1], lengths)
+    spelling = pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(raw[taken]))
+    return hashes, spelling, _place((number + 1).astype(np.int32), last), len(starts)
+
+
 def _shard_counts(shard: dict[str, pa.Array], max_words: int, marked: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
     """Counts of the phrases in marked cells; the empty phrase stands for all words."""
-    words, hash_of, spellings, lang_of = [np.zeros(1, np.int64)], [np.zeros(1, np.uint64)], [], []
+    words, hash_of, spellings, lang_of = [np.zeros(1, np.int32)], [np.zeros(1, np.uint64)], [], []
     top = 0
     for code, (lang, text) in enumerate(shard.items()):
-        raw, starts, ends, hashes, last = _split(lang, text)
-        if not len(starts):
+        hashes, spelling, placed, n_words = _vocabulary(lang, text)
+        if not n_words:
             continue
-        hashes, at, number = np.unique(hashes, return_index=True, return_inverse=True)
-        words.append(_place(number + top + 1, last))
+        placed[placed > 0] += top
+        words.append(placed)
         hash_of.append(hashes)
-        lengths = (ends - starts)[at]
-        offsets = np.append(0, np.cumsum(lengths))
-        taken = np.arange(offsets[-1]) + np.repeat(starts[at] - offsets[:-1], lengths)
-        spellings.append(pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(raw[taken])))
+        spellings.append(spelling)
         lang_of.append(np.full(len(hashes), code))
         top += len(hashes)
-        yield _batch([lang], pa.array([""]), np.array([len(starts)]), 0)
+        yield _batch([lang], pa.array([""]), np.array([n_words]), 0)
     if not top:
         return
     spelling, names = pa.concat_arrays(spellings), pa.array(list(shard), pa.string())
@@ -207,7 +216,8 @@ def _shard_counts(shard: dict[str, pa.Array], max_words: int, marked: np.ndarray
         cell = (mix(sums) >> np.uint64(64 - bits)).astype(np.int64)
         return marked[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1 == 1
 
-    for phrases, counts in count_phrases(np.concatenate(words), max_words, frequent):
+    words = np.concatenate(words)
+    for phrases, counts in count_phrases(words, max_words, frequent):
         for start in range(0, len(counts), ROWS_AT_ONCE):
             part = phrases[start : start + ROWS_AT_ONCE] - 1
             text = pc.binary_join_element_wise(*[spelling.take(pa.array(column)) for column in part.T], " ")
@@ -231,7 +241,7 @@ def phrase_counts(documents: DataFrame, lang_col: str, text_col: str, max_words:
     texts = documents.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     texts = texts.where("text IS NOT NULL")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = (min(_MOST_CELLS, max(_SLOT, size // 16)) - 1).bit_length()
+    bits = (min(_MOST_CELLS, max(_SLOT, size // 8)) - 1).bit_length()
     cells = documents.sparkSession.sparkContext.broadcast(_frequent_cells(texts, max_words, min_count, bits))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from incidentlake.llm import phrases
@@ -69,5 +72,20 @@ def test_shards_of_one_task_add_up(spark, monkeypatch):
     assert sorted(map(tuple, collocations(df).collect())) == by_counting(rows, 3, 10, 50, 2000)
 
 
+def test_counting_needs_little_memory_for_its_texts():
+    rng = np.random.default_rng(1)
+    text = " ".join(f"w{n}" for n in rng.zipf(1.3, 400_000) % 50_000)
+    marked = np.full(1 << 13, 255, np.uint8)
+    list(phrases._shard_counts({"en": pa.array(["warm up"])}, 3, marked, 16))
+    tracemalloc.start()
+    try:
+        for _ in phrases._shard_counts({"en": pa.array([text])}, 3, marked, 16):
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 200 * 400_000  # bytes a word
+
+
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).collect() == []
