@@ -1,6 +1,6 @@
 """Packs tokenised documents into training sequences of a fixed length.
 
-Documents are tokenised once; each distinct word of a batch is encoded once.
+Documents are tokenised once; a Python worker encodes each distinct word once while it remembers it.
 Pieces of full length are sequences of their own. The others are dealt at random
 into shards, and each shard is packed by best fit and then improved by local
 search: documents move or change places, up to two for two, between any two underfull
@@ -14,25 +14,31 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incidentlake.llm.storage import stored
 
 SHARD_PIECES = 20_000
-_CACHED_CHARACTERS = 8_000_000
+_CACHED_CHARACTERS = 16_000_000
+_SLICE_BYTES = 4_000_000
+# The tokenizer takes some hundred bytes for each token of a call.
+_PARTS_AT_ONCE = 50_000
 # A space with white space before it, and white space or the end of the text after it.
 _SPACE_IN_RUN = re.compile(r"\s (?:\s|\Z)")
 
 
 class _WordTokens:
-    """Token ids of whole texts, as bytes, from the ids of their space-separated parts.
+    """Token ids of whole texts, from the ids of their space-separated parts.
 
     The tokenizer joins a space to what precedes it only inside a run of white
     space, so the parts can be encoded apart. Texts with such a run are encoded whole.
+    Parts stay in columns, so that a word met before costs a look-up and no Python object.
     """
 
     def __init__(self, path: str):
@@ -45,34 +51,84 @@ class _WordTokens:
         # Byte-level tokens write a space as "Ġ".
         self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
-        self.known: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        # The parts met so far, how many tokens each has, and these tokens one after another.
+        self.known = pa.array([], pa.large_string())
+        self.counts = np.empty(0, np.int64)
+        self.tokens = np.empty(0, "<u4")
         self.held = 0
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_spaced(self, parts: list[str]) -> list[bytes]:
-        """Ids of parts that begin with their only space: encoded as one text, cut at the tokens that begin with a space."""
+    def _encode_apart(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of tokens of each part, and the tokens of all."""
+        encoded = self._encode(parts)
+        return np.array([len(e) // 4 for e in encoded], np.int64), np.frombuffer(b"".join(encoded), "<u4")
+
+    def _encode_spaced(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for parts that begin with their only space: encoded as one text, cut at the tokens that begin with a space."""
         joined = "".join(parts)
-        if not parts or _SPACE_IN_RUN.search(joined):
-            return self._encode(parts)
-        (whole,) = self._encode([joined])
-        cuts = (4 * np.flatnonzero(self.opens[np.frombuffer(whole, "<u4")])).tolist()
-        return [whole[a:b] for a, b in zip(cuts, [*cuts[1:], len(whole)], strict=True)]
+        if not _SPACE_IN_RUN.search(joined):
+            tokens = np.frombuffer(self._encode([joined])[0], "<u4")
+            starts = np.flatnonzero(self.opens[tokens])
+            if len(starts) == len(parts):
+                return np.diff(starts, append=len(tokens)), tokens
+        return self._encode_apart(parts)
+
+    def _places(self, parts: pa.Array) -> np.ndarray:
+        """Place of each of these distinct parts among the known ones, which they join if they are new."""
+        places = pc.index_in(parts, value_set=self.known).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        new = np.flatnonzero(places < 0)
+        characters = pc.sum(pc.utf8_length(parts.take(pa.array(new)))).as_py() or 0
+        if self.held and self.held + characters > _CACHED_CHARACTERS:
+            self._forget()
+            return self._places(parts)
+        spaced = pc.and_(pc.starts_with(parts, " "), pc.equal(pc.count_substring(parts, " "), 1)).to_numpy(zero_copy_only=False)[new]
+        for wanted, encode in ((new[spaced], self._encode_spaced), (new[~spaced], self._encode_apart)):
+            for at in range(0, len(wanted), _PARTS_AT_ONCE):
+                chosen = wanted[at : at + _PARTS_AT_ONCE]
+                words = parts.take(pa.array(chosen))
+                counts, tokens = encode(words.to_pylist())
+                places[chosen] = len(self.known) + np.arange(len(chosen))
+                self.known = pa.concat_arrays([self.known, words])
+                self.counts = np.concatenate([self.counts, counts])
+                self.tokens = np.concatenate([self.tokens, tokens])
+        self.held += characters
+        return places
 
     def ids(self, texts: list[str]) -> list[bytes]:
         # A NUL before each space marks the cuts; a text that has one of its own is not cut.
-        parts = [[t] if "\0" in t or _SPACE_IN_RUN.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
-        needed = set().union(*parts)
-        new = needed - self.known.keys()
-        if self.held + sum(map(len, new)) > _CACHED_CHARACTERS:
-            self.known, self.held, new = {}, 0, needed
-        self.held += sum(map(len, new))
-        spaced = [p for p in new if p.startswith(" ") and " " not in p[1:]]
-        others = list(new.difference(spaced))
-        self.known.update(zip(others, self._encode(others), strict=True))
-        self.known.update(zip(spaced, self._encode_spaced(spaced), strict=True))
-        return [b"".join(map(self.known.__getitem__, text)) for text in parts]
+        column = pa.array(texts, pa.large_string())
+        cut = pc.split_pattern(pc.replace_substring(column, " ", "\0 "), "\0")
+        whole = ["\0" in t or _SPACE_IN_RUN.search(t) is not None for t in texts]
+        if any(whole):
+            cut = pc.if_else(pa.array(whole), pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32), column), cut)
+        parts = cut.flatten().dictionary_encode()
+        part = self._places(parts.dictionary)[parts.indices.to_numpy()]
+        lengths = self.counts[part]
+        ends = np.cumsum(lengths)
+        # Each token's place among the known tokens: its part's start there, and its place in the part.
+        shift = (np.cumsum(self.counts) - self.counts)[part] - (ends - lengths)
+        ids = self.tokens[np.repeat(shift, lengths) + np.arange(lengths.sum())]
+        edges = np.append(0, ends)[np.append(0, np.cumsum(pc.list_value_length(cut).to_numpy()))].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(edges, edges[1:], strict=False)]
+
+
+@lru_cache(maxsize=1)
+def _word_tokens(path: str) -> _WordTokens:
+    """The tokenizer and the words it has met, kept for the next tasks of the same Python worker."""
+    return _WordTokens(path)
+
+
+def _slices(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in order, about ``_SLICE_BYTES`` or one longer text at a time. NULLs are empty."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    starts = np.flatnonzero(np.diff(ends // _SLICE_BYTES, prepend=-1)).tolist()
+    for a, b in zip(starts, [*starts[1:], len(texts)], strict=False):
+        yield [t or "" for t in texts.slice(a, b - a).to_pylist()]
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, length: int, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -85,12 +141,12 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, length: int, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = _WordTokens(tokenizer_path)
+        words = _word_tokens(tokenizer_path)
         kind = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]))
         for batch in batches:
             out = []
-            for at in range(0, len(batch), 200):
-                for ids in words.ids([t or "" for t in batch.slice(at, 200).to_pylist()]):
+            for texts in _slices(batch):
+                for ids in words.ids(texts):
                     ids += end
                     total = len(ids) // 4
                     edges = [0, *range((total - 1) % length + 1, total + 1, length)]

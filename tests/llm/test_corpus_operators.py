@@ -16,7 +16,7 @@ from incidentlake.llm.line_dedup import drop_repeated_lines
 from incidentlake.llm.lm_score import BACKOFF, lm_scores
 from incidentlake.llm.mixing import mix_plan, mixed
 from incidentlake.llm.near_duplicates import near_duplicates
-from incidentlake.llm.packing import _WordTokens, best_fit, empty_bins, pack
+from incidentlake.llm.packing import _word_tokens, _WordTokens, best_fit, empty_bins, pack
 from incidentlake.llm.quality import quality_rules
 from incidentlake.llm.toxicity import dictionaries, train
 from incidentlake.llm.vectors import vector_duplicates
@@ -232,6 +232,20 @@ def test_word_wise_ids_are_those_of_the_whole_text():
     assert words.ids(texts) == words._encode(texts)
 
 
+def test_words_are_encoded_once_for_all_tasks_of_a_worker(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["the sun and the moon", "a  run \n of spaces", ""]
+    expected = _WordTokens(path)._encode(texts)
+    assert _word_tokens(path).ids(texts) == expected
+    later = _word_tokens(path)
+    with monkeypatch.context() as m:
+        m.setattr(later, "_encode", None)
+        assert later.ids(texts[::-1]) == expected[::-1]
+    # Words that make room for others are encoded again.
+    monkeypatch.setattr("incidentlake.llm.packing._CACHED_CHARACTERS", 30)
+    assert [later.ids([t])[0] for t in texts * 2] == expected * 2 and later.held <= 30
+
+
 def test_scores_do_not_depend_on_blocks(docs, monkeypatch):
     whole = {r.doc_id: r.log_score for r in lm_scores(docs).collect()}
     monkeypatch.setattr("incidentlake.llm.lm_score.BLOCK_CHARACTERS", 5000)
