@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from incidentlake.llm.storage import stored
 
 SHARD_PIECES = 20_000
-_CACHED_CHARACTERS = 16_000_000
+_CACHED_CHARACTERS = 6_000_000
 _SLICE_BYTES = 4_000_000
 # The tokenizer takes some hundred bytes for each token of a call.
-_PARTS_AT_ONCE = 50_000
+_PARTS_AT_ONCE = 20_000
 # A space with white space before it, and white space or the end of the text after it.
 _SPACE_IN_RUN = re.compile(r"\s (?:\s|\Z)")
 
