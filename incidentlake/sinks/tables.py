@@ -30,6 +30,7 @@ from incidentlake.schemas import (
     kpi_schema,
 )
 from incidentlake.sinks import files
+from incidentlake.sinks.packed import pack, unpack
 
 # Marker file of a complete version of the statistics.
 PUBLISHED = "_PUBLISHED"
@@ -140,11 +141,13 @@ def export_merged(spark: SparkSession, merged_path: str, out_path: str, n_files:
 
     The district becomes an ordinary text column. ``n_files=1`` gives the single
     downloadable file; raise it for large tables, since one file means one
-    writer task. ``repartition`` rather than ``coalesce`` keeps the scan of
+    writer task. That task receives the whole table, so the rows are packed
+    on their way to it. ``repartition`` rather than ``coalesce`` keeps the scan of
     the partitioned table parallel; only the write is narrowed.
     """
     merged = read_merged(spark, merged_path)
-    merged.repartition(n_files).write.mode("overwrite").parquet(out_path)
+    rows = unpack(pack(merged).repartition(1)) if n_files == 1 else merged.repartition(n_files)
+    rows.write.mode("overwrite").parquet(out_path)
     return spark.read.schema(MERGED_SCHEMA).parquet(out_path)
 
 

@@ -85,6 +85,48 @@ def test_export_is_one_file_with_the_district_column(spark, sf001, run, tmp_path
     assert_same_rows(df, duck(sf001), R.MERGED_SQL)
 
 
+def test_export_keeps_values_of_any_form(spark, tmp_path):
+    from incidentlake.sinks.tables import export_merged
+
+    digest = "fb334918f078514d6ca953755b3a36b4"
+    ids = [digest, digest.upper(), digest + "\n", digest[1:], "", None, "x1"]
+    numbers = [54.25689, -3.39581, 0.1 + 0.2, -0.0, 0.0, None, float("nan"), float("inf"), 1e300, 5e-324, 179.999999, 2147.483648]
+    rows = [(i, "007", n, m, None, "O") for i in ids for n, m in zip(numbers, reversed(numbers))]
+    write_merged(spark.createDataFrame(rows + rows[:5], MERGED_SCHEMA), str(tmp_path / "m"))
+    back = export_merged(spark, str(tmp_path / "m"), str(tmp_path / "e")).collect()
+    # repr tells -0.0 from 0.0 and shows every digit.
+    assert sorted(repr(tuple(r)) for r in back) == sorted(map(repr, rows + rows[:5]))
+
+
+def test_export_of_an_empty_table(spark, tmp_path):
+    from incidentlake.sinks.tables import export_merged
+
+    spark.createDataFrame([], MERGED_SCHEMA).write.parquet(str(tmp_path / "m"))
+    assert export_merged(spark, str(tmp_path / "m"), str(tmp_path / "e")).collect() == []
+
+
+def test_export_sends_the_single_writer_little_data(spark, tmp_path, monkeypatch):
+    from incidentlake.sinks import tables
+
+    step = F.pmod(F.hash("id"), F.lit(300000))
+    merged = spark.range(50000).select(
+        F.sha2(F.col("id").cast("string"), 256).alias("crimeId"),
+        F.lit("D").alias("districtName"),
+        ((step + 54000000) / F.lit(1e6)).alias("latitude"),
+        (-step / F.lit(1e6)).alias("longitude"),
+        F.lit("T").alias("crimeType"),
+        F.lit("O").alias("lastOutcome"),
+    )
+    write_merged(merged, str(tmp_path / "m"))
+    received = []
+    unpack = tables.unpack
+    monkeypatch.setattr(tables, "unpack", lambda blocks: received.append(blocks) or unpack(blocks))
+    assert tables.export_merged(spark, str(tmp_path / "m"), str(tmp_path / "e")).count() == 50000
+    size = received[0].agg(F.sum(F.length("block"))).first()[0]
+    # An id of 64 digits is 32 random bytes, two coordinates are under 8; as text and doubles they are 80.
+    assert size < 50000 * 45
+
+
 def test_statistics_are_one_scan_and_stay_in_the_jvm(spark, run):
     out, _ = run
     plan = all_kpis(read_merged(spark, P.paths(out)["merged"]))._jdf.queryExecution().executedPlan().toString()
